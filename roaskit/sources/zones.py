@@ -6,8 +6,12 @@ table's plain name pointed at it. A failed write leaves the view on the old
 version, which stays readable. The previous version is kept so that readers
 holding it finish; older ones are dropped.
 
-Appended loads are written as partitions named by a load id. Writing the same
-load again overwrites its own partition only, so a rerun adds nothing.
+Only versions written by this process are ever dropped; versions left by
+earlier runs stay until an operator removes them.
+
+Appended loads are written as partitions named by a load id derived from the
+load's content. A load that is already committed is not written again, so a
+rerun adds nothing and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from roaskit.session import list_dir, warehouse_dir
 
 ZONE_PREFIX_CONF = "spark.roaskit.zonePrefix"
 _VERSION = re.compile(r"^(?P<name>.+)__v(?P<stamp>\d{13})[0-9a-f]{6}$")
+_WRITTEN_HERE: set[str] = set()
 
 
 class Zones:
@@ -52,6 +57,7 @@ class Zones:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{db}.{version}")
+        _WRITTEN_HERE.add(f"{db}.{version}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {db}.{table} AS SELECT * FROM {db}.{version}")
         self._drop_old_versions(db, table)
         return self.spark.table(f"{db}.{version}")
@@ -63,7 +69,9 @@ class Zones:
             if m and m.group("name") == table:
                 versions.append(t.name)
         for old in sorted(versions)[: -self.keep_versions]:
-            self.spark.sql(f"DROP TABLE IF EXISTS {db}.{old}")
+            if f"{db}.{old}" in _WRITTEN_HERE:
+                self.spark.sql(f"DROP TABLE IF EXISTS {db}.{old}")
+                _WRITTEN_HERE.discard(f"{db}.{old}")
 
     def read(self, zone: str, table: str) -> DataFrame:
         return self.spark.table(self.name(zone, table))
@@ -75,15 +83,36 @@ class Zones:
         return os.path.join(warehouse_dir(self.spark), f"{self.database(zone)}.db", f"{table}__loads")
 
     def write_load(self, df: DataFrame, zone: str, table: str, load_id: str) -> str:
-        """Write one load of rows as its own partition; rewriting a load replaces only it."""
+        """Write one load of rows as its own partition, once.
+
+        Spark's committer writes ``_SUCCESS`` last; a partition that has it is
+        complete and is left as it is. A partial write from a stopped run has
+        no ``_SUCCESS`` and is written again in a new attempt folder.
+        """
         self._ensure(zone)
-        path = os.path.join(self.loads_path(zone, table), f"load_id={load_id}")
-        df.write.mode("overwrite").parquet(path)
+        base = os.path.join(self.loads_path(zone, table), f"load_id={load_id}")
+        for attempt in sorted(list_dir(self.spark, base)):
+            if "_SUCCESS" in list_dir(self.spark, os.path.join(base, attempt)):
+                return os.path.join(base, attempt)
+        path = os.path.join(base, f"attempt={uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(path)
         return path
 
-    def read_loads(self, zone: str, table: str) -> DataFrame | None:
-        """All loads written to ``zone.table`` so far, with their load_id, or None."""
-        path = self.loads_path(zone, table)
-        if not any(p.startswith("load_id=") for p in list_dir(self.spark, path)):
-            return None
-        return self.spark.read.parquet(path)
+    def committed_loads(self, zone: str, table: str) -> list[str]:
+        """Folders of the complete loads of ``zone.table``, one per load id."""
+        root = self.loads_path(zone, table)
+        out = []
+        for load in sorted(p for p in list_dir(self.spark, root) if p.startswith("load_id=")):
+            base = os.path.join(root, load)
+            for attempt in sorted(list_dir(self.spark, base)):
+                if "_SUCCESS" in list_dir(self.spark, os.path.join(base, attempt)):
+                    out.append(os.path.join(base, attempt))
+                    break
+        return out
+
+    def read_loads(self, zone: str, table: str, schema) -> DataFrame:
+        """All complete loads of ``zone.table`` (empty with ``schema`` when there are none)."""
+        paths = self.committed_loads(zone, table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
