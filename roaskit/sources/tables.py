@@ -32,3 +32,13 @@ def read_campaign_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV files as text lines: file_path, line_no, line."""
     return read_table(spark, tables_dir, "landing_lines")
+
+
+def with_row_identity(scan: DataFrame) -> DataFrame:
+    """Add ``_row_file`` and ``_row_index``: the Parquet file name and the row's
+    position in it. Together they identify a row whatever the partitioning, and
+    stay the same when a task is retried. Call on a DataFrame read straight
+    from Parquet."""
+    from pyspark.sql import functions as F
+
+    return scan.select("*", F.col("_metadata.file_name").alias("_row_file"), F.col("_metadata.row_index").alias("_row_index"))
