@@ -79,7 +79,7 @@ def gold_as_of_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_as_of(spark, tables_dir, GOLD_CUTOFF)
 
 
-# Reference SQL (DuckDB dialect).
+# DuckDB SQL stating what each job above returns; tests compare the two.
 
 TRANSACTIONS_QUALITY_SUMMARY_SQL = """
 WITH c AS (

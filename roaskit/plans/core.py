@@ -113,8 +113,8 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, raw tables registered as views under their
-# names). Tests compare each job above with the statement of the same meaning.
+# DuckDB SQL stating what each job above returns, over the raw tables registered
+# as views under their names. Tests compare each job with its statement.
 
 RANKED_ORDER_ROWS_SQL = """
 SELECT order_id, customer_email, amount, transaction_date,

@@ -116,7 +116,7 @@ def top_days_by_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.top_days_by_roas(gold_rows(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) for the reports above.
+# DuckDB SQL stating what each report above returns; tests compare the two.
 
 CAMPAIGN_DAILY_TOTALS_SQL = """
 SELECT campaign_id, CAST(strptime(trim(date), '%Y-%m-%d') AS DATE) AS date,

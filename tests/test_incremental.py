@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from roaskit.plans import core, incremental
-from tests import landing_reference as ref
+from tests import landing_rules as ref
 from tests.frames import assert_matches_sql, assert_same_rows, duck, rows_of_spark
 
 

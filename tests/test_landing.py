@@ -7,7 +7,7 @@ import pytest
 
 from roaskit.plans import core, loads
 from roaskit.sources import landing
-from tests import landing_reference as ref
+from tests import landing_rules as ref
 from tests.frames import _norm, assert_same_rows, rows_of_spark
 
 LINES = "file_path string, line_no bigint, line string"

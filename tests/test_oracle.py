@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run by DuckDB over the same tables."""
+"""Each job against DuckDB SQL stating its result, over the same tables."""
 
 import os
 
@@ -59,7 +59,7 @@ def con(tables_dir):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_matches_reference_sql(spark, tables_dir, con, job, sql):
+def test_matches_sql(spark, tables_dir, con, job, sql):
     assert_matches_sql(job(spark, tables_dir), con, sql)
 
 
