@@ -8,13 +8,14 @@ date text fails the job, while text on dropped rows is never parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roaskit.functions.checks import is_valid_order, positive_amount, rejection_reason
 from roaskit.functions.dates import parse_ymd
 from roaskit.functions.ordering import latest_first_order
 from roaskit.operators.dedup import ORDER_COLUMNS, dedup_latest
+from roaskit.operators.numbering import number_rows
 
 
 def normalize_orders(valid: DataFrame) -> DataFrame:
@@ -33,14 +34,13 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return normalize_orders(latest.where(is_valid_order()))
 
 
-def quarantine_orders(raw: DataFrame) -> DataFrame:
+def quarantine_orders(raw: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Every raw row that does not become a staging order, with its reason.
 
     Rows below the first of their order are 'superseded'; a first row that fails
     validation gets 'bad_amount' or 'bad_email'.
     """
-    w = Window.partitionBy("order_id").orderBy(*latest_first_order())
-    ranked = raw.select(*ORDER_COLUMNS).withColumn("_rn", F.row_number().over(w))
+    ranked = number_rows(raw.select(*ORDER_COLUMNS), "order_id", latest_first_order(), "_rn", hot_rows)
     reason = F.when(F.col("_rn") > 1, F.lit("superseded")).otherwise(rejection_reason())
     return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_rn")
 

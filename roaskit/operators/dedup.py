@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roaskit.functions.ordering import latest_first_order
+from roaskit.operators.numbering import number_rows
 
 ORDER_COLUMNS = ["order_id", "customer_email", "amount", "transaction_date"]
 
@@ -23,16 +24,16 @@ def _latest_window(key: str):
     return Window.partitionBy(key).orderBy(*latest_first_order())
 
 
-def rank_rows(raw: DataFrame, key: str = "order_id", columns: list[str] | None = None) -> DataFrame:
+def rank_rows(raw: DataFrame, key: str = "order_id", columns: list[str] | None = None,
+              hot_rows: int | None = None) -> DataFrame:
     """Number every raw row within its key from latest (1) to oldest.
 
-    Rows equal on the three sort columns take their numbers in any order. The
-    numbering needs every row of a key in one window partition, so it is the
-    one order-level step whose cost follows the largest key; use
-    ``dedup_latest`` where only the first row matters.
+    Rows equal on the three sort columns take their numbers in any order.
+    Keys with very many rows are numbered across many tasks (see
+    ``operators.numbering``).
     """
     cols = columns or ORDER_COLUMNS
-    return raw.select(*cols).withColumn("row_num", F.row_number().over(_latest_window(key)))
+    return number_rows(raw.select(*cols), key, latest_first_order(), "row_num", hot_rows)
 
 
 def dedup_latest(raw: DataFrame, key: str = "order_id", columns: list[str] | None = None) -> DataFrame:
