@@ -70,6 +70,24 @@ def refresh_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.replace(daily.gold_daily(staging, raw_campaigns), *GOLD)
 
 
+def load_table(df: DataFrame, zone_table: tuple[str, str], zones: Zones | None = None) -> DataFrame:
+    """Replace a raw table with the rows of landed files.
+
+    Writing the whole table reads every column, so a malformed record or a
+    null required key fails the load, and the previous version stays current.
+    """
+    return (zones or Zones(df.sparkSession)).replace(df, *zone_table)
+
+
+def refresh_from_csv(spark: SparkSession, transactions_path: str, marketing_path: str) -> DataFrame:
+    """Daily full refresh from landed CSV files on storage: raw, staging, then gold."""
+    zones = Zones(spark)
+    raw_orders = load_table(csv_files.read_transactions_csv(spark, transactions_path), RAW_ORDERS, zones)
+    raw_campaigns = load_table(csv_files.read_marketing_csv(spark, marketing_path), RAW_CAMPAIGNS, zones)
+    staging = zones.replace(cleaning.clean_transactions(raw_orders), *STAGING)
+    return zones.replace(daily.gold_daily(staging, raw_campaigns), *GOLD)
+
+
 def export_folder(spark: SparkSession, name: str) -> str:
     """The shared folder an export is written to, under the warehouse."""
     return os.path.join(warehouse_dir(spark), "exports", name)

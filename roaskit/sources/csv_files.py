@@ -37,6 +37,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").option("enforceSchema", "true").csv(path)
 
 
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landed order CSV files (a file, folder or glob) with the declared four-field schema."""
+    from roaskit.schemas import RAW_ORDER_FIELDS
+
+    return require_not_null(read_csv(spark, path, RAW_ORDER_FIELDS), ["order_id"])
+
+
+def read_marketing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landed campaign CSV files with the declared five-field schema."""
+    from roaskit.schemas import RAW_MARKETING_FIELDS
+
+    return require_not_null(read_csv(spark, path, RAW_MARKETING_FIELDS), ["campaign_id"])
+
+
 def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fail the job when a required column is null (checked as rows are read)."""
     out = df
