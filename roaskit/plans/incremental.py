@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roaskit import schemas
+from roaskit.functions.dates import parse_ymd
 from roaskit.operators import cleaning, daily, dedup
 from roaskit.plans.loads import GOLD, STAGING, load_id
 from roaskit.sources import landing, tables
@@ -101,9 +102,53 @@ def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.replace(staging_changes(before, after, touched), *CHANGE_LOG)
 
 
+def touched_dates(before: DataFrame, after: DataFrame, touched_orders: DataFrame, new_campaigns: DataFrame) -> DataFrame:
+    """Non-null dates whose gold row can change: old and new dates of orders with new
+    rows, and report dates of new campaign rows. Bounded by the calendar."""
+    old = before.join(touched_orders, "order_id", "left_semi").select(F.col("transaction_date").alias("date"))
+    new = after.join(touched_orders, "order_id", "left_semi").select(F.col("transaction_date").alias("date"))
+    spend = new_campaigns.select(parse_ymd("date", "campaign date").alias("date"))
+    return old.unionByName(new).unionByName(spend).where(F.col("date").isNotNull()).distinct()
+
+
+def _add_nullable(a: str, b: str) -> Column:
+    """a + b where a missing side adds nothing and two nulls stay null."""
+    return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
+
+
+def refresh_gold(gold_before: DataFrame, marketing_before: DataFrame, staging_after: DataFrame,
+                 new_campaigns: DataFrame, dates: DataFrame) -> DataFrame:
+    """Gold after new rows: rows of untouched dates are kept, touched dates are recomputed.
+
+    Daily sales of a touched date are totalled again from the merged staging;
+    its daily marketing is the previous total plus the new rows' total.
+    """
+    dates = F.broadcast(dates)
+    sales = daily.daily_sales(staging_after.join(dates, staging_after["transaction_date"] == dates["date"], "left_semi"))
+    old = marketing_before.join(dates, "date", "left_semi")
+    add = daily.daily_marketing(new_campaigns).join(dates, "date", "left_semi")
+    cols = ["total_spend", "total_clicks", "total_conversions"]
+    merged = old.join(add.select("date", *[F.col(c).alias(f"new_{c}") for c in cols]), "date", "full_outer")
+    marketing = merged.select("date", *[_add_nullable(c, f"new_{c}").alias(c) for c in cols])
+    kept = gold_before.join(dates, "date", "left_anti")
+    return kept.unionByName(daily.marketing_roi(sales, marketing))
+
+
 def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold after the landed files arrive: merged staging and appended campaign rows."""
+    """Gold after the landed files arrive, recomputing only the dates they touch.
+
+    The gold table and daily marketing totals before the files arrived are
+    built from the raw tables; the merged staging comes from the order merge
+    and the new campaign rows from the appended load.
+    """
     zones = Zones(spark)
-    _, _, staging = _merged(spark, tables_dir, zones)
+    raw, new_rows, staging_after = _merged(spark, tables_dir, zones)
+    staging_before = cleaning.clean_transactions(raw)
+    base_campaigns = tables.read_campaign_results(spark, tables_dir)
+    marketing_before = daily.daily_marketing(base_campaigns)
+    gold_before = daily.marketing_roi(daily.daily_sales(staging_before), marketing_before)
     campaigns = appended_campaigns(spark, tables_dir, zones)
-    return zones.replace(daily.gold_daily(staging, campaigns), *GOLD)
+    new_campaigns = campaigns.where(F.col("origin") == "landing").drop("origin")
+    dates = touched_dates(staging_before, staging_after, new_rows.select("order_id").distinct(), new_campaigns)
+    return zones.replace(refresh_gold(gold_before, marketing_before, staging_after, new_campaigns, dates), *GOLD)
