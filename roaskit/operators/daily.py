@@ -8,14 +8,30 @@ sales, only spend, or a null date do not reach gold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roaskit.functions.dates import parse_ymd
 from roaskit.functions.ratios import safe_divide
 
 
-def daily_sales(staging: DataFrame, distinct_orders: bool = False) -> DataFrame:
+def money_sum(column: str, exact_scale: int | None = None) -> Column:
+    """Sum of a money column.
+
+    By default doubles are summed, so the last bits can depend on the order in
+    which tasks combine their partial sums. With ``exact_scale`` each value is
+    rounded to that many decimals and summed as a decimal, which is exact and
+    therefore the same for any partitioning; NaN and infinite values count as
+    null in that mode.
+    """
+    if exact_scale is None:
+        return F.sum(column)
+    c = F.col(column)
+    finite = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    return F.sum(F.round(finite, exact_scale).cast(f"decimal(38,{exact_scale})")).cast("double")
+
+
+def daily_sales(staging: DataFrame, distinct_orders: bool = False, exact_scale: int | None = None) -> DataFrame:
     """date, total_revenue, total_orders per staging transaction_date (null is a group).
 
     Staging keys are unique, so counting order_id equals counting distinct
@@ -24,19 +40,19 @@ def daily_sales(staging: DataFrame, distinct_orders: bool = False) -> DataFrame:
     """
     orders = F.count_distinct("order_id") if distinct_orders else F.count("order_id")
     return staging.groupBy(F.col("transaction_date").alias("date")).agg(
-        F.sum("amount").alias("total_revenue"),
+        money_sum("amount", exact_scale).alias("total_revenue"),
         orders.alias("total_orders"),
     )
 
 
-def daily_marketing(campaigns: DataFrame) -> DataFrame:
+def daily_marketing(campaigns: DataFrame, exact_scale: int | None = None) -> DataFrame:
     """date, total_spend, total_clicks, total_conversions over all raw campaign rows.
 
     Nothing is cleaned: copies count each time, negative spend is added, and
     campaign_id is ignored. Date text is parsed strictly (one null group).
     """
     return campaigns.groupBy(parse_ymd("date", "campaign date").alias("date")).agg(
-        F.sum("ad_spend").alias("total_spend"),
+        money_sum("ad_spend", exact_scale).alias("total_spend"),
         F.sum("clicks").alias("total_clicks"),
         F.sum("conversions").alias("total_conversions"),
     )
@@ -54,9 +70,10 @@ def marketing_roi(sales: DataFrame, marketing: DataFrame, include_cpa: bool = Tr
     return joined.select(*cols)
 
 
-def gold_daily(staging: DataFrame, campaigns: DataFrame, include_cpa: bool = True) -> DataFrame:
+def gold_daily(staging: DataFrame, campaigns: DataFrame, include_cpa: bool = True,
+               distinct_orders: bool = False, exact_scale: int | None = None) -> DataFrame:
     """The gold table from staging orders and raw campaign rows."""
-    return marketing_roi(daily_sales(staging), daily_marketing(campaigns), include_cpa)
+    return marketing_roi(daily_sales(staging, distinct_orders, exact_scale), daily_marketing(campaigns, exact_scale), include_cpa)
 
 
 def unmatched_days(sales: DataFrame, marketing: DataFrame) -> DataFrame:

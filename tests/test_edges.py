@@ -93,3 +93,20 @@ def test_failed_replace_keeps_previous_table(spark):
     assert [r.x for r in zones.read("staging", "t").collect()] == [1]
     zones.replace(spark.createDataFrame([(2,)], "x int"), "staging", "t")
     assert [r.x for r in zones.read("staging", "t").collect()] == [2]
+
+
+def test_exact_scale_sums_do_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    d = os.path.join(data_root, "sf0.1")
+    raw = spark.read.parquet(os.path.join(d, "transactions.parquet"))
+    campaigns = spark.read.parquet(os.path.join(d, "campaign_results.parquet"))
+    staging = cleaning.clean_transactions(raw)
+    one = daily.gold_daily(staging.coalesce(1), campaigns.coalesce(1), exact_scale=2)
+    many = daily.gold_daily(staging.repartition(37), campaigns.repartition(23), exact_scale=2)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    plain = {r.date: r.total_revenue for r in daily.gold_daily(staging, campaigns).collect()}
+    exact = {r.date: r.total_revenue for r in one.collect()}
+    assert all(abs(plain[k] - exact[k]) <= 1e-9 * abs(exact[k]) for k in exact)
+    distinct = daily.gold_daily(staging, campaigns, distinct_orders=True)
+    assert sorted(r.total_orders for r in distinct.collect()) == sorted(r.total_orders for r in one.collect())
