@@ -32,3 +32,8 @@ def rejection_reason(amount: Column | str = "amount", email: Column | str = "cus
         F.when(~positive_amount(amount), F.lit("bad_amount"))
         .when(~has_at_sign(email), F.lit("bad_email"))
     )
+
+
+def strip_white_space(text: Column | str) -> Column:
+    """Text with leading and trailing white space removed (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roaskit.functions.checks import strip_white_space
 from roaskit.functions.dates import month_start
 from roaskit.functions.ratios import safe_divide
 
@@ -62,7 +63,7 @@ def customer_monthly_cohorts(staging: DataFrame) -> DataFrame:
 
 def email_domain_revenue(staging: DataFrame) -> DataFrame:
     """Revenue, orders and distinct customers per email domain (text after the last '@')."""
-    domain = F.trim(F.substring_index("customer_email", "@", -1))
+    domain = strip_white_space(F.substring_index("customer_email", "@", -1))
     per_customer = staging.groupBy(domain.alias("domain"), "customer_email").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roaskit.functions.checks import is_valid_order
+from roaskit.functions.checks import is_valid_order, strip_white_space
 from roaskit.functions.dates import is_standard_date_text
 from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators.combine import single_row
@@ -137,7 +137,7 @@ def orders_voided_by_latest_row(raw: DataFrame) -> DataFrame:
 def email_spelling_variants(raw: DataFrame) -> DataFrame:
     """Addresses typed in several spellings that differ only in case or surrounding white space."""
     emails = raw.where(F.col("customer_email").isNotNull())
-    normalized = F.lower(F.regexp_replace("customer_email", r"^\s+|\s+$", ""))
+    normalized = F.lower(strip_white_space("customer_email"))
     per = emails.groupBy(normalized.alias("normalized")).agg(
         F.count_distinct("customer_email").alias("spellings"),
         F.count(F.lit(1)).alias("rows"),
