@@ -59,8 +59,12 @@ def number_rows(df: DataFrame, key: str, order: list[Column], name: str = "row_n
     )
     segments = placed.groupBy("_task", key).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_len"))
     before = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    segments = segments.withColumn("_offset", F.coalesce(F.sum("_len").over(before), F.lit(0)))
-    numbered = placed.join(F.broadcast(segments.select("_task", key, "_first", "_offset")), ["_task", key])
+    segments = segments.withColumn("_offset", F.coalesce(F.sum("_len").over(before), F.lit(0))).select(
+        "_task", key, "_first", "_offset")
+    # A task's range holds whole runs of keys, so there are at most tasks + hot keys segments.
+    if tasks + stats["keys"] <= MAX_BROADCAST_KEYS:
+        segments = F.broadcast(segments)
+    numbered = placed.join(segments, ["_task", key])
     hot_numbered = numbered.withColumn(
         name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     ).drop("_task", "_pos", "_first", "_offset", "_tie")

@@ -9,9 +9,11 @@ count from its old date. Campaign rows are additive: each micro-batch is
 totalled per date with counts of non-null values, so an all-null total stays
 null.
 
-Both delta logs are written once per batch id. Gold is the join of the summed
-deltas per date; each micro-batch also writes the gold rows of the dates it
-touched.
+Each side keeps a snapshot of its per-date totals: a micro-batch adds its
+deltas to the previous snapshot and writes the result once under its batch
+id, so its cost is the batch plus one row per day, however long the stream
+has run. Gold is the join of the newest snapshots of both sides; each
+micro-batch also writes the gold rows of the dates it touched.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from roaskit import schemas
 from roaskit.functions.dates import parse_ymd
 from roaskit.functions.ratios import safe_divide
-from roaskit.streaming.batches import read_batches, write_once
+from roaskit.streaming.batches import committed_paths, write_once
 
 # The per-order state function runs in Python workers; ship this module's
 # functions by value so executors need not have the package installed.
@@ -116,20 +118,54 @@ def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         yield pd.DataFrame(out, columns=["date_text", "revenue", "orders"])
 
 
+SALES_TOTALS = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("total_revenue", T.DoubleType()),
+    T.StructField("total_orders", T.LongType()),
+])
+
+
+def _latest_snapshot(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest committed per-date snapshot (below batch ``before``), or an empty frame."""
+    paths = committed_paths(spark, root)
+    if before is not None:
+        paths = [p for p in paths if _batch_of(p) < before]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths[-1])
+
+
+def _batch_of(path: str) -> int:
+    return int(path.split("batch_id=")[1].split("/")[0])
+
+
 def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep daily sales current from raw order rows landing in ``source_dir``.
+
+    Each micro-batch adds its (date, revenue, orders) deltas to the previous
+    per-date snapshot and writes the new snapshot once under its batch id, so a
+    batch costs the size of the batch plus one row per day.
+    """
     raw = spark.readStream.schema(schemas.TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     rows = raw.select("order_id", "customer_email", "amount", F.col("amount").isNull().alias("amount_is_null"), "transaction_date")
     deltas = rows.groupBy("order_id").applyInPandasWithState(
         _order_deltas, SALES_DELTA, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
+    root = os.path.join(out_dir, "sales_totals")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        session = batch.sparkSession
+        batch_totals = batch.groupBy(parse_ymd("date_text").alias("date")).agg(
+            F.sum("revenue").alias("total_revenue"), F.sum("orders").alias("total_orders"))
+        previous = _latest_snapshot(session, root, SALES_TOTALS, before=batch_id)
+        totals = previous.unionByName(batch_totals).groupBy("date").agg(
+            F.sum("total_revenue").alias("total_revenue"), F.sum("total_orders").alias("total_orders"))
+        totals.persist()
         try:
-            write_once(batch, os.path.join(out_dir, "sales_deltas"), batch_id)
-            _write_touched_gold(batch.sparkSession, out_dir, batch.select(parse_ymd("date_text").alias("date")), "sales", batch_id)
+            write_once(totals, root, batch_id)
+            _write_touched_gold(session, out_dir, batch_totals.select("date"), "sales", batch_id)
         finally:
-            batch.unpersist()
+            totals.unpersist()
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -138,20 +174,30 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
 
 def start_spend_deltas(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep daily marketing totals current from raw campaign rows landing in ``source_dir``.
+
+    Spend, clicks and conversions are carried with counts of non-null values,
+    so a day whose values are all null keeps a null total.
+    """
     raw = spark.readStream.schema(schemas.CAMPAIGN_RESULTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    root = os.path.join(out_dir, "spend_totals")
+    measures = SPEND_DELTA.fieldNames()[1:]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         per_day = batch.groupBy(parse_ymd("date", "campaign date").alias("date")).agg(
             F.coalesce(F.sum("ad_spend"), F.lit(0.0)).alias("spend"), F.count("ad_spend").alias("spend_n"),
             F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"), F.count("clicks").alias("clicks_n"),
             F.coalesce(F.sum("conversions"), F.lit(0)).alias("conversions"), F.count("conversions").alias("conversions_n"),
         )
-        per_day.persist()
+        previous = _latest_snapshot(session, root, SPEND_DELTA, before=batch_id)
+        totals = previous.unionByName(per_day).groupBy("date").agg(*[F.sum(c).alias(c) for c in measures])
+        totals.persist()
         try:
-            write_once(per_day, os.path.join(out_dir, "spend_deltas"), batch_id)
-            _write_touched_gold(batch.sparkSession, out_dir, per_day.select("date"), "marketing", batch_id)
+            write_once(totals, root, batch_id)
+            _write_touched_gold(session, out_dir, per_day.select("date"), "marketing", batch_id)
         finally:
-            per_day.unpersist()
+            totals.unpersist()
 
     writer = raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -159,16 +205,15 @@ def start_spend_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = read_batches(spark, os.path.join(out_dir, "sales_deltas"), SALES_DELTA)
-    per = deltas.groupBy(parse_ymd("date_text").alias("date")).agg(
-        F.sum("revenue").alias("total_revenue"), F.sum("orders").alias("total_orders"))
-    return per.where(F.col("total_orders") > 0)
+    """Current daily sales: the newest snapshot, dates with at least one valid order."""
+    totals = _latest_snapshot(spark, os.path.join(out_dir, "sales_totals"), SALES_TOTALS)
+    return totals.where(F.col("total_orders") > 0)
 
 
 def daily_marketing(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = read_batches(spark, os.path.join(out_dir, "spend_deltas"), SPEND_DELTA)
-    per = deltas.groupBy("date").agg(*[F.sum(c).alias(c) for c in SPEND_DELTA.fieldNames()[1:]])
-    return per.select(
+    """Current daily marketing totals from the newest snapshot."""
+    totals = _latest_snapshot(spark, os.path.join(out_dir, "spend_totals"), SPEND_DELTA)
+    return totals.select(
         "date",
         F.when(F.col("spend_n") > 0, F.col("spend")).alias("total_spend"),
         F.when(F.col("clicks_n") > 0, F.col("clicks")).alias("total_clicks"),
@@ -177,7 +222,7 @@ def daily_marketing(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def gold(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The gold daily table from both delta logs."""
+    """The gold daily table from the newest snapshots of both sides."""
     joined = daily_sales(spark, out_dir).join(daily_marketing(spark, out_dir), "date", "inner")
     return joined.select(
         "date", "total_revenue", "total_orders", "total_spend", "total_clicks", "total_conversions",
