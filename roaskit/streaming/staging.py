@@ -20,12 +20,20 @@ from roaskit import schemas
 from roaskit.functions.checks import is_valid_order
 from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators.cleaning import normalize_orders
-from roaskit.streaming.batches import read_batches, write_once
+from roaskit.streaming.batches import committed_paths, read_batches, write_once
+
+
+COMPACT_EVERY = 20
 
 
 def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start maintaining the latest raw row per order from raw rows landing in ``source_dir``."""
+                        files_per_batch: int = 1, available_now: bool = True,
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Start maintaining the latest raw row per order from raw rows landing in ``source_dir``.
+
+    Every ``compact_every`` batches the current latest rows are written as a
+    compacted snapshot, so reads merge one snapshot and the few batches after it.
+    """
     raw = spark.readStream.schema(schemas.TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     latest = raw.groupBy("order_id").agg(
         F.max(F.struct(latest_rank_key().alias("k"), "customer_email", "amount", "transaction_date")).alias("m")
@@ -33,15 +41,42 @@ def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, chec
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, os.path.join(out_dir, "latest"), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, out_dir, batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current latest raw row per order: the row emitted by the newest batch."""
+def _snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last batch it covers (-1 when none)."""
+    paths = committed_paths(spark, os.path.join(out_dir, "compacted"))
+    if not paths:
+        return None, -1
+    upto = int(paths[-1].split("batch_id=")[1].split("/")[0])
+    return spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(paths[-1]), upto
+
+
+def compact(spark: SparkSession, out_dir: str, upto_batch: int) -> None:
+    """Write the latest rows as of ``upto_batch`` as a snapshot (once per batch id)."""
+    write_once(latest_orders(spark, out_dir, upto_batch), os.path.join(out_dir, "compacted"), upto_batch)
+
+
+def latest_orders(spark: SparkSession, out_dir: str, upto_batch: int | None = None) -> DataFrame:
+    """The current latest raw row per order: the row emitted by the newest batch.
+
+    Reads the newest compacted snapshot plus the batches written after it.
+    """
     updates = read_batches(spark, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS)
+    snapshot, covered = _snapshot(spark, out_dir)
+    if upto_batch is not None:
+        updates = updates.where(F.col("batch_id") <= upto_batch)
+        if covered > upto_batch:
+            snapshot, covered = None, -1
+    if snapshot is not None:
+        updates = updates.where(F.col("batch_id") > covered).unionByName(
+            snapshot.withColumn("batch_id", F.lit(covered).cast("long")))
     newest = updates.groupBy("order_id").agg(
         F.max_by(F.struct("customer_email", "amount", "transaction_date"), "batch_id").alias("r"))
     return newest.select("order_id", "r.customer_email", "r.amount", "r.transaction_date")
