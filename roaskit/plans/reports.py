@@ -39,6 +39,11 @@ def campaign_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return camp.campaign_spend_share(_campaign_daily(spark, tables_dir))
 
 
+def campaign_attributed_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue attributed to each campaign by daily spend share, and its ROAS."""
+    return camp.campaign_attributed_roas(_campaign_daily(spark, tables_dir), gold_rows(spark, tables_dir))
+
+
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, revenue, average order and first and last order date per customer."""
     return cust.customer_order_summary(staging_rows(spark, tables_dir))
@@ -154,6 +159,14 @@ FROM (SELECT date, campaign_id, total_spend,
       WHERE date IS NOT NULL AND total_spend IS NOT NULL) x
 """
 
+CAMPAIGN_ATTRIBUTED_ROAS_SQL = f"""
+SELECT s.campaign_id, count(*) AS days, sum(s.total_spend) AS total_spend,
+       sum(s.share * g.total_revenue) AS attributed_revenue,
+       CASE WHEN sum(s.total_spend) = 0 THEN NULL ELSE sum(s.share * g.total_revenue) / sum(s.total_spend) END AS ROAS
+FROM ({CAMPAIGN_SPEND_SHARE_SQL}) s JOIN ({GOLD_DAILY_SQL}) g ON s.date = g.date
+GROUP BY s.campaign_id
+"""
+
 CUSTOMER_ORDER_SUMMARY_SQL = f"""
 SELECT customer_email, count(*) AS orders, sum(amount) AS revenue, sum(amount) / count(*) AS avg_order,
        min(transaction_date) AS first_order, max(transaction_date) AS last_order

@@ -22,6 +22,7 @@ PAIRS = [
     (reports.campaign_efficiency, reports.CAMPAIGN_EFFICIENCY_SQL),
     (reports.top_campaigns_by_spend, reports.TOP_CAMPAIGNS_BY_SPEND_SQL),
     (reports.campaign_spend_share, reports.CAMPAIGN_SPEND_SHARE_SQL),
+    (reports.campaign_attributed_roas, reports.CAMPAIGN_ATTRIBUTED_ROAS_SQL),
     (reports.customer_order_summary, reports.CUSTOMER_ORDER_SUMMARY_SQL),
     (reports.top_customers_by_revenue, reports.TOP_CUSTOMERS_BY_REVENUE_SQL),
     (reports.customer_monthly_cohorts, reports.CUSTOMER_MONTHLY_COHORTS_SQL),
