@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roaskit import schemas
@@ -21,15 +22,14 @@ from roaskit.sources import landing
 from roaskit.streaming.batches import read_batches, write_once
 
 
-def _feed_schema(feed: landing.Feed):
-    from pyspark.sql import types as T
-
+def _feed_schema(feed: landing.Feed) -> T.StructType:
+    """Loaded rows of a feed: its typed fields, then source_file and line_no."""
     fields = schemas.RAW_ORDER_FIELDS if feed is landing.ORDERS else schemas.RAW_MARKETING_FIELDS
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields.fields] + [
         T.StructField("source_file", T.StringType(), True), T.StructField("line_no", T.LongType(), True)])
 
 
-def feed_filter(feed: landing.Feed):
+def feed_filter(feed: landing.Feed) -> Column:
     """Lines of the feed's files only."""
     return F.col("file_path").startswith(feed.prefix)
 
@@ -49,10 +49,14 @@ def start_file_ingest(spark: SparkSession, source_dir: str, feed: landing.Feed,
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = landing.load_feed(batch, feed)
-        write_once(rows, os.path.join(out_dir, "rows"), batch_id)
-        rejected_lines = batch.join(rejected.select("file_path", "first_bad_line"), "file_path", "left_semi")
-        write_once(rejected_lines, os.path.join(out_dir, "quarantine"), batch_id)
+        batch.persist()
+        try:
+            rows, rejected = landing.load_feed(batch, feed)
+            write_once(rows, os.path.join(out_dir, "rows"), batch_id)
+            rejected_lines = batch.join(rejected.select("file_path"), "file_path", "left_semi")
+            write_once(rejected_lines, os.path.join(out_dir, "quarantine"), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
