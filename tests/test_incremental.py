@@ -68,3 +68,12 @@ def test_incremental_gold_equals_full_recomputation(spark, tables_dir, con):
     sql = (core.GOLD_DAILY_SQL.replace("FROM transactions", f"FROM {MERGED_RAW} t")
            .replace("FROM campaign_results", f"FROM {ALL_CAMPAIGNS} c"))
     assert_matches_sql(incremental.incremental_gold_refresh(spark, tables_dir), con, sql)
+
+
+def test_full_refresh_from_landed_files_alone(spark, tables_dir, con):
+    from roaskit.plans import loads
+
+    sql = (core.GOLD_DAILY_SQL.replace("FROM transactions", "FROM landed_orders")
+           .replace("FROM campaign_results", "FROM (SELECT campaign_id, ad_spend, CAST(clicks AS BIGINT) AS clicks, "
+                    "CAST(conversions AS BIGINT) AS conversions, date FROM landed_campaigns) c"))
+    assert_matches_sql(loads.refresh_all_zones(spark, tables_dir), con, sql)

@@ -52,3 +52,24 @@ def test_matches_least_squares_on_gold(spark, data_root):
     assert pred.count() == duck(d).sql(f"SELECT count(*) FROM ({core.GOLD_DAILY_SQL})").fetchall()[0][0]
     hold = {r.split: r for r in modeling.roas_model_holdout(spark, d).collect()}
     assert hold["train"].rows + hold["test"].rows == len(g)
+
+
+def test_holdout_matches_least_squares(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    g = duck(d).sql(f"SELECT * FROM ({core.GOLD_DAILY_SQL}) WHERE ROAS IS NOT NULL AND total_spend IS NOT NULL "
+                    "AND total_clicks IS NOT NULL AND total_conversions IS NOT NULL").df()
+    train = g[g.date < np.datetime64("2026-01-01")]
+    test = g[g.date >= np.datetime64("2026-01-01")]
+
+    def design(df):
+        return np.column_stack([np.ones(len(df)), df.total_spend, df.total_clicks, df.total_conversions])
+
+    beta = np.linalg.lstsq(design(train), train.ROAS.values, rcond=None)[0]
+    rows = {r.split: r for r in modeling.roas_model_holdout(spark, d).collect()}
+    for split, df in (("train", train), ("test", test)):
+        res = df.ROAS.values - design(df) @ beta
+        assert rows[split].rows == len(df)
+        assert rows[split].rmse == pytest.approx(np.sqrt((res ** 2).mean()), rel=1e-7)
+        assert rows[split].r2 == pytest.approx(1 - (res ** 2).sum() / ((df.ROAS - df.ROAS.mean()) ** 2).sum(), rel=1e-6)
+    got = [rows["train"].intercept, rows["train"].b_spend, rows["train"].b_clicks, rows["train"].b_conversions]
+    assert np.allclose(got, beta, rtol=1e-7, atol=1e-12)
