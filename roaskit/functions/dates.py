@@ -37,12 +37,6 @@ def parse_ymd(text: Column | str, what: str = "date") -> Column:
     )
 
 
-def parse_ymd_or_null(text: Column | str) -> Column:
-    """Parse year-month-day text to a date, giving null for text that is not one."""
-    trimmed = F.trim(_col(text))
-    return F.when(trimmed.rlike(YMD_TEXT), F.try_to_date(trimmed, "yyyy-M-d"))
-
-
 def is_standard_date_text(text: Column | str) -> Column:
     """True when the stored text is exactly ``YYYY-MM-DD`` with no spaces."""
     return _col(text).rlike(STANDARD_DATE_TEXT)

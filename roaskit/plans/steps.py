@@ -19,7 +19,7 @@ from roaskit.operators import daily, dedup, synthetic
 from roaskit.operators.combine import single_row
 from roaskit.operators.numbering import number_rows
 from roaskit.plans import loads
-from roaskit.plans.core import DAILY_MARKETING_SQL, DAILY_SALES_SQL, LATEST_ORDER_ROWS_SQL, STAGING_ORDERS_SQL, gold_rows, staging_rows
+from roaskit.plans.core import DAILY_MARKETING_SQL, DAILY_SALES_SQL, LATEST_ORDER_ROWS_SQL, STAGING_ORDERS_SQL, staging_rows
 from roaskit.sources import csv_files, landing, tables
 from roaskit.sources.zones import Zones
 

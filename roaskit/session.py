@@ -67,12 +67,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system (local, HDFS or object store)."""
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder on the cluster file system; empty if absent."""
     p, fs = _fs_path(spark, path)

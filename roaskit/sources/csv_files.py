@@ -14,7 +14,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,9 +73,4 @@ def current_csv_version(spark: SparkSession, folder: str) -> str | None:
         path = os.path.join(folder, name)
         if "_SUCCESS" in list_dir(spark, path):
             return path
-    return None
-
-
-def csv_number(c: Column) -> Column:
-    """A double rendered so that reading it back gives the same value."""
-    return c.cast("string")
+    return None
\ No newline at end of file

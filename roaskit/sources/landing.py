@@ -52,11 +52,6 @@ MARKETING = Feed(
 FEEDS = (ORDERS, MARKETING)
 
 
-def feed_of(path: Column) -> Column:
-    """The path segment after 'landing/'."""
-    return F.regexp_extract(path, r"^landing/([^/]+)/", 1)
-
-
 def landing_date_of(path: Column) -> Column:
     """The date in the path's 'dt=YYYY-MM-DD' segment."""
     return F.try_to_date(F.regexp_extract(path, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")

@@ -26,11 +26,3 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf01(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf001(data_root):
-    return os.path.join(data_root, "sf0.001")
