@@ -75,3 +75,31 @@ def test_exact_copies_change_nothing(spark, raw):
     doubled = synthetic.inject_duplicates(df, 0.5, seed=11)
     assert sorted(map(tuple, cleaning.clean_transactions(doubled).collect()), key=repr) == sorted(
         map(tuple, cleaning.clean_transactions(df).collect()), key=repr)
+
+
+# Generated landed lines: fields drawn from quoted and unquoted pieces, commas
+# inside quotes, doubled quotes, stray quotes and number spellings.
+FIELD = st.sampled_from(['', 'a', 'x@y.z', '"a,b"', '"a""b"', '""', '"', ' 1', '1.5', '-2e3', 'NaN', 'Infinity',
+                         'abc', '12', '-7', '12.5', '+3', '99999999999999999999', '2026-1-5', 'a"b'])
+LINE = st.lists(FIELD, min_size=1, max_size=6).map(",".join)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(order_lines=st.lists(LINE, max_size=5), marketing_lines=st.lists(LINE, max_size=5))
+def test_landing_matches_line_rules(spark, order_lines, marketing_lines):
+    from roaskit.sources import landing
+    from tests import landing_rules
+    from tests.frames import _norm, assert_same_rows
+
+    rows = [("landing/transactions/dt=2026-07-01/o.csv", 1, "h")]
+    rows += [("landing/transactions/dt=2026-07-01/o.csv", i + 2, t) for i, t in enumerate(order_lines)]
+    rows += [("landing/marketing/dt=2026-07-02/m.csv", 1, "h")]
+    rows += [("landing/marketing/dt=2026-07-02/m.csv", i + 2, t) for i, t in enumerate(marketing_lines)]
+    df = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    expected = landing_rules.verdicts(rows)
+    got = {r.file_path: (r.feed, r.data_lines, r.bad_lines, r.first_bad_line) for r in landing.validate_files(df).collect()}
+    assert got == expected
+    for feed, load in (("transactions", landing.load_orders), ("marketing", landing.load_marketing)):
+        loaded, _ = load(df)
+        assert_same_rows([tuple(_norm(v) for v in r) for r in loaded.collect()],
+                         [tuple(_norm(v) for v in r) for r in landing_rules.loaded(rows, feed)])
