@@ -18,6 +18,11 @@ from pyspark.sql.types import StructType
 from roaskit.session import list_dir
 
 
+def per_trigger_options(files_per_batch: int | None) -> dict[str, str]:
+    """File-source options: all new files per trigger unless a limit is given."""
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+
+
 def _committed(spark: SparkSession, batch_dir: str) -> str | None:
     for attempt in sorted(list_dir(spark, batch_dir)):
         if "_SUCCESS" in list_dir(spark, os.path.join(batch_dir, attempt)):

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roaskit import schemas
 from roaskit.operators.campaigns import campaign_daily_totals
-from roaskit.streaming.batches import read_batches, write_once
+from roaskit.streaming.batches import per_trigger_options, read_batches, write_once
 
 TOTALS = T.StructType([
     T.StructField("campaign_id", T.StringType()),
@@ -30,8 +30,8 @@ TOTALS = T.StructType([
 
 
 def start_campaign_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                                files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    raw = spark.readStream.schema(schemas.CAMPAIGN_RESULTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+                                files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    raw = spark.readStream.schema(schemas.CAMPAIGN_RESULTS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, os.path.join(out_dir, "totals"), batch_id)

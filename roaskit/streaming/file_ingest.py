@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roaskit import schemas
 from roaskit.sources import landing
-from roaskit.streaming.batches import read_batches, write_once
+from roaskit.streaming.batches import per_trigger_options, read_batches, write_once
 
 
 def _feed_schema(feed: landing.Feed) -> T.StructType:
@@ -35,7 +35,7 @@ def feed_filter(feed: landing.Feed) -> Column:
 
 
 def start_file_ingest(spark: SparkSession, source_dir: str, feed: landing.Feed, out_dir: str, checkpoint: str,
-                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start ingesting landed files of one feed from ``source_dir``.
 
     ``available_now`` processes every file present and stops (a scheduled
@@ -43,7 +43,7 @@ def start_file_ingest(spark: SparkSession, source_dir: str, feed: landing.Feed,
     """
     lines = (
         spark.readStream.schema(schemas.LANDING_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**per_trigger_options(files_per_batch))
         .parquet(source_dir)
         .where(feed_filter(feed))
     )

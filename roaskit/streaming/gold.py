@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from roaskit import schemas
 from roaskit.functions.dates import parse_ymd
 from roaskit.functions.ratios import safe_divide
-from roaskit.streaming.batches import committed_paths, write_once
+from roaskit.streaming.batches import per_trigger_options, committed_paths, write_once
 
 # The per-order state function runs in Python workers; ship this module's
 # functions by value so executors need not have the package installed.
@@ -140,14 +140,14 @@ def _batch_of(path: str) -> int:
 
 
 def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep daily sales current from raw order rows landing in ``source_dir``.
 
     Each micro-batch adds its (date, revenue, orders) deltas to the previous
     per-date snapshot and writes the new snapshot once under its batch id, so a
     batch costs the size of the batch plus one row per day.
     """
-    raw = spark.readStream.schema(schemas.TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    raw = spark.readStream.schema(schemas.TRANSACTIONS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
     rows = raw.select("order_id", "customer_email", "amount", F.col("amount").isNull().alias("amount_is_null"), "transaction_date")
     deltas = rows.groupBy("order_id").applyInPandasWithState(
         _order_deltas, SALES_DELTA, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -173,13 +173,13 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def start_spend_deltas(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep daily marketing totals current from raw campaign rows landing in ``source_dir``.
 
     Spend, clicks and conversions are carried with counts of non-null values,
     so a day whose values are all null keeps a null total.
     """
-    raw = spark.readStream.schema(schemas.CAMPAIGN_RESULTS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    raw = spark.readStream.schema(schemas.CAMPAIGN_RESULTS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
     root = os.path.join(out_dir, "spend_totals")
     measures = SPEND_DELTA.fieldNames()[1:]
 

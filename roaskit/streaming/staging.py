@@ -20,21 +20,21 @@ from roaskit import schemas
 from roaskit.functions.checks import is_valid_order
 from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators.cleaning import normalize_orders
-from roaskit.streaming.batches import committed_paths, read_batches, write_once
+from roaskit.streaming.batches import per_trigger_options, committed_paths, read_batches, write_once
 
 
 COMPACT_EVERY = 20
 
 
 def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                        files_per_batch: int = 1, available_now: bool = True,
+                        files_per_batch: int | None = None, available_now: bool = True,
                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start maintaining the latest raw row per order from raw rows landing in ``source_dir``.
 
     Every ``compact_every`` batches the current latest rows are written as a
     compacted snapshot, so reads merge one snapshot and the few batches after it.
     """
-    raw = spark.readStream.schema(schemas.TRANSACTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    raw = spark.readStream.schema(schemas.TRANSACTIONS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
     latest = raw.groupBy("order_id").agg(
         F.max(F.struct(latest_rank_key().alias("k"), "customer_email", "amount", "transaction_date")).alias("m")
     ).select("order_id", "m.customer_email", "m.amount", "m.transaction_date")
