@@ -32,6 +32,7 @@ def gold_rows(spark: SparkSession, tables_dir: str, include_cpa: bool = True) ->
 
 
 def write_staging(spark: SparkSession, tables_dir: str, zones: Zones | None = None) -> DataFrame:
+    """Replace the staging orders table from the raw orders and return the rows as written."""
     zones = zones or Zones(spark)
     return zones.replace(staging_rows(spark, tables_dir), *STAGING_TABLE)
 
