@@ -31,3 +31,18 @@ def test_quarantine_with_hot_keys(spark, data_root):
     a = cleaning.quarantine_orders(raw, hot_rows=2)
     b = cleaning.quarantine_orders(raw)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hot_key_found_from_a_sample(spark, data_root):
+    from roaskit.functions.ordering import latest_first_order
+    from roaskit.operators.numbering import hot_keys, number_rows
+
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "transactions.parquet")).select(
+        "order_id", "customer_email", "amount", "transaction_date")
+    # A made-up order id given to about a third of the rows.
+    hot = raw.withColumn("order_id", F.when(F.xxhash64("order_id", "amount") % 3 == 0, F.lit("HOT")).otherwise(F.col("order_id")))
+    found = {r.order_id: r._n for r in hot_keys(hot, "order_id", 500, sample_rows=1000).collect()}
+    assert found == {"HOT": hot.where("order_id = 'HOT'").count()}
+    split = number_rows(hot, "order_id", latest_first_order(), hot_rows=500, sample_rows=1000)
+    plain = number_rows(hot, "order_id", latest_first_order(), hot_rows=10**9)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
