@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files roaskit.zip -m roaskit.cli roas_cpa_daily /data/shop --output /data/out/gold
+    spark-submit --py-files roaskit.zip roaskit/cli.py roas_cpa_daily /data/shop --output /data/out/gold
     python -m roaskit.cli --list
 
 The session comes from ``spark-submit`` (or a local one when run with plain
