@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roaskit.schemas import RAW_MARKETING_FIELDS, RAW_ORDER_FIELDS
 from roaskit.session import list_dir
 
 CSV_OPTIONS = {
@@ -39,15 +40,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed order CSV files (a file, folder or glob) with the declared four-field schema."""
-    from roaskit.schemas import RAW_ORDER_FIELDS
-
     return require_not_null(read_csv(spark, path, RAW_ORDER_FIELDS), ["order_id"])
 
 
 def read_marketing_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed campaign CSV files with the declared five-field schema."""
-    from roaskit.schemas import RAW_MARKETING_FIELDS
-
     return require_not_null(read_csv(spark, path, RAW_MARKETING_FIELDS), ["campaign_id"])
 
 
