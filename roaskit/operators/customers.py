@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roaskit.functions.checks import strip_white_space
 from roaskit.functions.dates import month_start
 from roaskit.functions.ratios import safe_divide
+from roaskit.operators.topk import top_ranked
 
 
 def customer_order_summary(staging: DataFrame) -> DataFrame:
@@ -33,12 +34,7 @@ def customer_order_summary(staging: DataFrame) -> DataFrame:
 
 def top_customers_by_revenue(summary: DataFrame, n: int = 100) -> DataFrame:
     """The n customers with the most revenue, ranked 1..n (ties by email)."""
-    order = [F.col("revenue").desc(), F.col("customer_email").asc()]
-    top = summary.orderBy(*order).limit(n)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
-        "customer_email", "orders", "revenue",
-    )
+    return top_ranked(summary, n, [("revenue", True), ("customer_email", False)], ["customer_email", "orders", "revenue"])
 
 
 def customer_monthly_cohorts(staging: DataFrame) -> DataFrame:

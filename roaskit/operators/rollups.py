@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roaskit.functions.dates import week_start
 from roaskit.functions.ratios import safe_divide
+from roaskit.operators.topk import top_ranked
 
 
 def _ratios(df: DataFrame) -> list:
@@ -157,6 +158,5 @@ def revenue_spend_correlation(gold: DataFrame) -> DataFrame:
 
 def top_days_by_roas(gold: DataFrame, n: int = 10) -> DataFrame:
     """The n gold dates with the highest ROAS, ties by later date first."""
-    order = [F.col("ROAS").desc(), F.col("date").desc()]
-    top = gold.where(F.col("ROAS").isNotNull()).orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "date", "ROAS", "total_revenue", "total_spend")
+    scored = gold.where(F.col("ROAS").isNotNull())
+    return top_ranked(scored, n, [("ROAS", True), ("date", True)], ["date", "ROAS", "total_revenue", "total_spend"])
