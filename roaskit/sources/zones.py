@@ -64,10 +64,10 @@ class Zones:
 
     def _drop_old_versions(self, db: str, table: str) -> None:
         versions = []
-        for t in self.spark.catalog.listTables(db):
-            m = _VERSION.match(t.name)
+        for row in self.spark.sql(f"SHOW TABLES IN {db} LIKE '{table}__v*'").collect():
+            m = _VERSION.match(row.tableName)
             if m and m.group("name") == table:
-                versions.append(t.name)
+                versions.append(row.tableName)
         for old in sorted(versions)[: -self.keep_versions]:
             if f"{db}.{old}" in _WRITTEN_HERE:
                 self.spark.sql(f"DROP TABLE IF EXISTS {db}.{old}")
