@@ -103,3 +103,23 @@ def test_landing_matches_line_rules(spark, order_lines, marketing_lines):
         loaded, _ = load(df)
         assert_same_rows([tuple(_norm(v) for v in r) for r in loaded.collect()],
                          [tuple(_norm(v) for v in r) for r in landing_rules.loaded(rows, feed)])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(raw=rows)
+def test_stream_ranking_agrees_with_batch_dedup(spark, raw):
+    from roaskit.operators import dedup
+    from roaskit.streaming.gold import _later
+
+    df = spark.createDataFrame(raw, SCHEMA)
+    batch = {r.order_id: (r.customer_email, r.amount, r.transaction_date) for r in dedup.dedup_latest(df).collect()}
+    streamed = {}
+    for key, email, amount, date in raw:
+        row = (email, amount, date)
+        if key not in streamed or _later(row, streamed[key]):
+            streamed[key] = row
+
+    def norm(d):
+        return {k: tuple("nan" if isinstance(x, float) and x != x else x for x in v) for k, v in d.items()}
+
+    assert norm(streamed) == norm(batch)
