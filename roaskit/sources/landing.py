@@ -58,17 +58,18 @@ def landing_date_of(path: Column) -> Column:
 
 
 def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """All lines of one feed with ``is_data``, their fields and a ``malformed`` flag."""
-    rows = lines.where(F.col("file_path").startswith(feed.prefix)).withColumn(
-        "is_data", (F.col("line_no") > 1) & (F.col("line") != "")
-    ).withColumn("_f", parse_fields(F.col("line")))
-    field = {name: F.get(F.col("_f"), i) for i, name in enumerate(feed.fields)}
-    bad = (F.size("_f") != len(feed.fields)) | has_unterminated_quote(F.col("line")) | field[feed.key].isNull()
+    """All lines of one feed with ``is_data``, their fields ``_f`` and a ``malformed`` flag."""
+    fields = F.col("_f")
+    field = {name: F.get(fields, i) for i, name in enumerate(feed.fields)}
+    bad = (F.size(fields) != len(feed.fields)) | has_unterminated_quote(F.col("line")) | field[feed.key].isNull()
     for name in feed.decimals:
         bad = bad | (field[name].isNotNull() & ~is_decimal_text(field[name]))
     for name in feed.wholes:
         bad = bad | (field[name].isNotNull() & (~is_whole_text(field[name]) | field[name].try_cast("bigint").isNull()))
-    return rows.withColumn("malformed", F.col("is_data") & F.coalesce(bad, F.lit(True)))
+    is_data = (F.col("line_no") > 1) & (F.col("line") != "")
+    split = lines.where(F.col("file_path").startswith(feed.prefix)).select(
+        "file_path", "line_no", "line", is_data.alias("is_data"), parse_fields(F.col("line")).alias("_f"))
+    return split.select("*", (F.col("is_data") & F.coalesce(bad, F.lit(True))).alias("malformed"))
 
 
 def _typed(parsed: DataFrame, feed: Feed) -> DataFrame:
