@@ -8,6 +8,11 @@ latest row, so reruns and restarts give the same tables.
 
 Campaign rows are appended as a load partition whose id is derived from the
 set of landed files; a rerun finds the load committed and adds nothing.
+
+Gold is refreshed only for the dates the new rows touch: old and new dates of
+orders with new rows, and report dates of new campaign rows. Their daily sales
+are totalled again from the merged staging and their daily marketing is the
+previous total plus the new rows' total; every other gold row is kept.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roaskit import schemas
+from roaskit.functions.checks import is_valid_order
 from roaskit.functions.dates import parse_ymd
 from roaskit.operators import cleaning, daily, dedup
 from roaskit.plans.loads import GOLD, STAGING, load_id
@@ -33,7 +39,7 @@ MARKETING_COLUMNS = schemas.MARKETING_COLUMNS
 def merge_orders(latest: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged latest rows, merged staging) from previous latest rows and new raw rows."""
     merged_latest = dedup.dedup_latest(latest.select(*ORDER_COLUMNS).unionByName(new_rows.select(*ORDER_COLUMNS)))
-    return merged_latest, cleaning.normalize_orders(merged_latest.where(cleaning.is_valid_order()))
+    return merged_latest, cleaning.normalize_orders(merged_latest.where(is_valid_order()))
 
 
 def staging_changes(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
