@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roaskit.functions.checks import is_valid_order, positive_amount, rejection_reason
+from roaskit.functions.checks import is_valid_order, rejection_reason
 from roaskit.functions.dates import parse_ymd
 from roaskit.functions.ordering import latest_first_order
 from roaskit.operators.dedup import ORDER_COLUMNS, dedup_latest
@@ -44,10 +44,3 @@ def quarantine_orders(raw: DataFrame, hot_rows: int | None = None) -> DataFrame:
     reason = F.when(F.col("_rn") > 1, F.lit("superseded")).otherwise(rejection_reason())
     return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_rn")
 
-
-def latest_is_valid(latest: DataFrame) -> DataFrame:
-    """The latest rows with a boolean ``valid`` column."""
-    return latest.withColumn("valid", is_valid_order())
-
-
-__all__ = ["clean_transactions", "normalize_orders", "quarantine_orders", "latest_is_valid", "positive_amount"]
