@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,15 +147,23 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The gold table and daily marketing totals before the files arrived are
     built from the raw tables; the merged staging comes from the order merge
-    and the new campaign rows from the appended load.
+    and the new campaign rows from the appended load. The previous staging and
+    the touched dates feed several joins, so each is computed once per run.
     """
     zones = Zones(spark)
     raw, new_rows, staging_after = _merged(spark, tables_dir, zones)
-    staging_before = cleaning.clean_transactions(raw)
-    base_campaigns = tables.read_campaign_results(spark, tables_dir)
-    marketing_before = daily.daily_marketing(base_campaigns)
-    gold_before = daily.marketing_roi(daily.daily_sales(staging_before), marketing_before)
-    campaigns = appended_campaigns(spark, tables_dir, zones)
-    new_campaigns = campaigns.where(F.col("origin") == "landing").drop("origin")
-    dates = touched_dates(staging_before, staging_after, new_rows.select("order_id").distinct(), new_campaigns)
-    return zones.replace(refresh_gold(gold_before, marketing_before, staging_after, new_campaigns, dates), *GOLD)
+    staging_before = cleaning.clean_transactions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        base_campaigns = tables.read_campaign_results(spark, tables_dir)
+        marketing_before = daily.daily_marketing(base_campaigns)
+        gold_before = daily.marketing_roi(daily.daily_sales(staging_before), marketing_before)
+        campaigns = appended_campaigns(spark, tables_dir, zones)
+        new_campaigns = campaigns.where(F.col("origin") == "landing").drop("origin")
+        dates = touched_dates(staging_before, staging_after, new_rows.select("order_id").distinct(), new_campaigns).persist()
+        try:
+            dates.count()
+            return zones.replace(refresh_gold(gold_before, marketing_before, staging_after, new_campaigns, dates), *GOLD)
+        finally:
+            dates.unpersist()
+    finally:
+        staging_before.unpersist()
