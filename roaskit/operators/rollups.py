@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roaskit.functions.dates import week_start
 from roaskit.functions.ratios import safe_divide
+from roaskit.session import checkpoint_dir
 from roaskit.operators.topk import top_ranked
 
 
@@ -53,18 +54,23 @@ def monthly_roas_rollup(gold: DataFrame) -> DataFrame:
 
 
 def roas_rolling_7d(gold: DataFrame) -> DataFrame:
-    """Trailing seven calendar days (d-6 .. d) of revenue, orders and spend per gold date."""
+    """Trailing seven calendar days (d-6 .. d) of revenue, orders and spend per gold date.
+
+    Each gold day is spread onto itself and the six days after it; a target
+    day is kept when one of its rows is its own (offset 0), so gold is read once.
+    """
     spread = gold.select(
-        F.explode(F.sequence(F.col("date"), F.date_add("date", 6))).alias("date"),
-        "total_revenue", "total_orders", "total_spend",
-    )
+        F.explode(F.sequence(F.lit(0), F.lit(6))).alias("offset"),
+        "date", "total_revenue", "total_orders", "total_spend",
+    ).select(F.date_add("date", F.col("offset")).alias("date"), "offset", "total_revenue", "total_orders", "total_spend")
     windows = spread.groupBy("date").agg(
         F.count(F.lit(1)).alias("days_7d"),
         F.sum("total_revenue").alias("revenue_7d"),
         F.sum("total_orders").alias("orders_7d"),
         F.sum("total_spend").alias("spend_7d"),
+        F.max(F.col("offset") == 0).alias("_on_gold"),
     )
-    on_gold = windows.join(gold.select("date"), "date", "left_semi")
+    on_gold = windows.where(F.col("_on_gold"))
     return on_gold.select(
         "date", "days_7d", "revenue_7d", "orders_7d", "spend_7d",
         safe_divide("revenue_7d", "spend_7d").alias("roas_7d"),
@@ -85,16 +91,19 @@ def cumulative_revenue_spend(gold: DataFrame) -> DataFrame:
 
 
 def daily_calendar_roas(sales: DataFrame, marketing: DataFrame) -> DataFrame:
-    """One row per calendar day between the first and last dated sale or campaign row."""
-    bounds = (
-        sales.select("date").unionByName(marketing.select("date"))
-        .where(F.col("date").isNotNull())
-        .agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    )
-    days = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    """One row per calendar day between the first and last dated sale or campaign row.
+
+    The two daily tables are joined once and checkpointed (one row per day), so
+    the calendar bounds and the gap filling read the same rows without
+    recomputing the staging orders.
+    """
     s = sales.where(F.col("date").isNotNull()).withColumn("has_sales", F.lit(True))
     m = marketing.where(F.col("date").isNotNull()).withColumn("has_marketing", F.lit(True))
-    cal = days.join(s, "date", "left").join(m, "date", "left")
+    checkpoint_dir(sales.sparkSession)
+    known = s.join(m, "date", "full_outer").checkpoint(eager=True)
+    bounds = known.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    days = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    cal = days.join(known, "date", "left")
     hs = F.col("has_sales").isNotNull()
     hm = F.col("has_marketing").isNotNull()
     out = cal.select(

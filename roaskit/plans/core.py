@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roaskit.operators import cleaning, daily, dedup
 from roaskit.operators.combine import single_row
 from roaskit.sources import tables
+from roaskit.session import checkpoint_dir
 from roaskit.sources.zones import Zones
 
 STAGING_TABLE = ("staging", "cleaned_transactions")
@@ -93,13 +94,18 @@ def gold_unmatched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row reconciling order revenue and ad spend from raw through staging to gold."""
+    """One row reconciling order revenue and ad spend from raw through staging to gold.
+
+    Staging totals are summed from the daily sales (null date included), which
+    are checkpointed (one row per day), so the staging orders are computed once.
+    """
     raw = tables.read_transactions(spark, tables_dir)
     campaigns = tables.read_campaign_results(spark, tables_dir)
-    staging = cleaning.clean_transactions(raw)
-    gold = daily.gold_daily(staging, campaigns)
+    checkpoint_dir(spark)
+    sales = daily.daily_sales(cleaning.clean_transactions(raw)).checkpoint(eager=True)
+    gold = daily.marketing_roi(sales, daily.daily_marketing(campaigns))
     raw_part = raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("order_id").alias("raw_orders"))
-    staging_part = staging.agg(F.count(F.lit(1)).alias("staging_orders"), F.sum("amount").alias("staging_revenue"))
+    staging_part = sales.agg(F.sum("total_orders").alias("staging_orders"), F.sum("total_revenue").alias("staging_revenue"))
     gold_part = gold.agg(
         F.sum("total_orders").alias("gold_orders"),
         F.sum("total_revenue").alias("gold_revenue"),
@@ -108,7 +114,8 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     spend_part = campaigns.agg(F.sum("ad_spend").alias("raw_spend"))
     one = single_row(raw_part, staging_part, gold_part, spend_part)
     return one.select(
-        "raw_rows", "raw_orders", "staging_orders", "staging_revenue", "gold_orders", "gold_revenue",
+        "raw_rows", "raw_orders", F.coalesce("staging_orders", F.lit(0)).cast("bigint").alias("staging_orders"),
+        "staging_revenue", "gold_orders", "gold_revenue",
         (F.col("staging_revenue") - F.col("gold_revenue")).alias("unmatched_revenue"),
         "raw_spend", "gold_spend",
     )
