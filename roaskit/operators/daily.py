@@ -58,6 +58,16 @@ def daily_marketing(campaigns: DataFrame, exact_scale: int | None = None) -> Dat
     )
 
 
+def daily_marketing_from_campaigns(campaign_daily: DataFrame) -> DataFrame:
+    """Daily marketing totals summed from per-campaign daily totals (same values as
+    ``daily_marketing`` over the raw rows, without reading them again)."""
+    return campaign_daily.groupBy("date").agg(
+        F.sum("total_spend").alias("total_spend"),
+        F.sum("total_clicks").alias("total_clicks"),
+        F.sum("total_conversions").alias("total_conversions"),
+    )
+
+
 def marketing_roi(sales: DataFrame, marketing: DataFrame, include_cpa: bool = True) -> DataFrame:
     """Gold rows: one per date present in both daily tables, with ROAS (and CPA)."""
     joined = sales.join(marketing, "date", "inner")

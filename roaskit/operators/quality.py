@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 from roaskit.functions.checks import is_valid_order, strip_white_space
 from roaskit.functions.dates import is_standard_date_text
 from roaskit.functions.ordering import latest_rank_key
-from roaskit.operators.combine import single_row
 
 WHITE_SPACE_EDGE = r"^\s|\s$"
 
 
-def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+def _weighted_if(cond: Column) -> Column:
+    """Rows matching ``cond`` among collapsed rows carrying their count ``_n``."""
+    return F.coalesce(F.sum(F.when(cond, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint")
 
 
-def _beyond_first(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """Rows beyond the first among rows equal on ``cols`` (nulls equal, NaN equal)."""
-    return df.groupBy(*cols).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias(name))
+def _collapse(df: DataFrame) -> DataFrame:
+    """Equal rows (nulls equal, NaN equal) collapsed to one with their count ``_n``.
+
+    Every rule depends only on a row's values, so the rules are counted on the
+    collapsed rows weighted by ``_n``: one pass over the table, and a group of
+    copies holding many rows is reduced on each task before the shuffle.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def _as_check_rows(summary: DataFrame, checks: list[str]) -> DataFrame:
@@ -44,21 +49,20 @@ TRANSACTION_CHECKS = [
 def transactions_quality_summary(raw: DataFrame) -> DataFrame:
     """One row per rule with the number of raw order rows breaking it."""
     e, a, d = F.col("customer_email"), F.col("amount"), F.col("transaction_date")
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(e.isNull()).alias("null_email"),
-        _count_if(e.isNotNull() & ~e.contains("@")).alias("email_without_at"),
-        _count_if(e.isNotNull() & (F.lower(e) != e)).alias("email_not_lowercase"),
-        _count_if(e.rlike(WHITE_SPACE_EDGE)).alias("email_untrimmed"),
-        _count_if(a.isNull()).alias("null_amount"),
-        _count_if(F.isnan(a)).alias("nan_amount"),
-        _count_if(a.isNotNull() & ~F.isnan(a) & (a <= 0)).alias("non_positive_amount"),
-        _count_if(d.isNull()).alias("null_date"),
-        _count_if(d.isNotNull() & ~is_standard_date_text(d)).alias("nonstandard_date"),
+    summary = _collapse(raw).agg(
+        _weighted_if(F.lit(True)).alias("rows"),
+        _weighted_if(e.isNull()).alias("null_email"),
+        _weighted_if(e.isNotNull() & ~e.contains("@")).alias("email_without_at"),
+        _weighted_if(e.isNotNull() & (F.lower(e) != e)).alias("email_not_lowercase"),
+        _weighted_if(e.rlike(WHITE_SPACE_EDGE)).alias("email_untrimmed"),
+        _weighted_if(a.isNull()).alias("null_amount"),
+        _weighted_if(F.isnan(a)).alias("nan_amount"),
+        _weighted_if(a.isNotNull() & ~F.isnan(a) & (a <= 0)).alias("non_positive_amount"),
+        _weighted_if(d.isNull()).alias("null_date"),
+        _weighted_if(d.isNotNull() & ~is_standard_date_text(d)).alias("nonstandard_date"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("exact_copy"),
         F.count_distinct("order_id").alias("_orders"),
-    )
-    copies = _beyond_first(raw, raw.columns, "exact_copy")
-    summary = single_row(counts, copies).withColumn("repeated_order_id", F.col("rows") - F.col("_orders"))
+    ).withColumn("repeated_order_id", F.col("rows") - F.col("_orders"))
     return _as_check_rows(summary, TRANSACTION_CHECKS)
 
 
@@ -71,19 +75,19 @@ CAMPAIGN_CHECKS = [
 def campaign_quality_summary(raw: DataFrame) -> DataFrame:
     """One row per rule with the number of raw campaign rows breaking it."""
     s, c, v, d = F.col("ad_spend"), F.col("clicks"), F.col("conversions"), F.col("date")
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(s.isNull()).alias("null_spend"),
-        _count_if(s == 0).alias("zero_spend"),
-        _count_if(s < 0).alias("negative_spend"),
-        _count_if(c.isNull()).alias("null_clicks"),
-        _count_if(v.isNull()).alias("null_conversions"),
-        _count_if(v > c).alias("conversions_over_clicks"),
-        _count_if(d.isNull()).alias("null_date"),
-        _count_if(d.isNotNull() & ~is_standard_date_text(d)).alias("nonstandard_date"),
+    summary = _collapse(raw).agg(
+        _weighted_if(F.lit(True)).alias("rows"),
+        _weighted_if(s.isNull()).alias("null_spend"),
+        _weighted_if(s == 0).alias("zero_spend"),
+        _weighted_if(s < 0).alias("negative_spend"),
+        _weighted_if(c.isNull()).alias("null_clicks"),
+        _weighted_if(v.isNull()).alias("null_conversions"),
+        _weighted_if(v > c).alias("conversions_over_clicks"),
+        _weighted_if(d.isNull()).alias("null_date"),
+        _weighted_if(d.isNotNull() & ~is_standard_date_text(d)).alias("nonstandard_date"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("exact_copy"),
     )
-    copies = _beyond_first(raw, raw.columns, "exact_copy")
-    return _as_check_rows(single_row(counts, copies), CAMPAIGN_CHECKS)
+    return _as_check_rows(summary, CAMPAIGN_CHECKS)
 
 
 def order_duplicate_report(raw: DataFrame) -> DataFrame:

@@ -56,9 +56,15 @@ def sample_rows(df: DataFrame, fraction: float, *, seed: int, key: list[Column]
     return df.where(draws.uniform(seed, purpose, *k) < fraction).select(*_data_columns(df))
 
 
-def inject_duplicates(df: DataFrame, fraction: float = 0.05, *, seed: int) -> DataFrame:
-    """Every row once plus one exact copy of each row selected with probability ``fraction``."""
-    return df.select(*_data_columns(df)).unionByName(sample_rows(df, fraction, seed=seed, purpose="duplicate"))
+def inject_duplicates(df: DataFrame, fraction: float = 0.05, *, seed: int, key: list[Column] | None = None) -> DataFrame:
+    """Every row once plus one exact copy of each row selected with probability ``fraction``.
+
+    One pass: each row is emitted once, or twice when selected.
+    """
+    k = key or row_key(df)
+    copies = F.when(draws.uniform(seed, "duplicate", *k) < fraction, 2).otherwise(1)
+    cols = _data_columns(df)
+    return df.select(F.explode(F.array_repeat(F.struct(*cols), copies)).alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def generate_transactions(spark: SparkSession, n: int = 1000, *, end_date: str, seed: int, days: int = 30,

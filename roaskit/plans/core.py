@@ -96,14 +96,16 @@ def gold_unmatched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row reconciling order revenue and ad spend from raw through staging to gold.
 
-    Staging totals are summed from the daily sales (null date included), which
-    are checkpointed (one row per day), so the staging orders are computed once.
+    Staging totals are summed from the daily sales and raw spend from the daily
+    marketing totals (null dates included); both are checkpointed (one row per
+    day), so each raw table is read once.
     """
     raw = tables.read_transactions(spark, tables_dir)
     campaigns = tables.read_campaign_results(spark, tables_dir)
     checkpoint_dir(spark)
     sales = daily.daily_sales(cleaning.clean_transactions(raw)).checkpoint(eager=True)
-    gold = daily.marketing_roi(sales, daily.daily_marketing(campaigns))
+    marketing = daily.daily_marketing(campaigns).checkpoint(eager=True)
+    gold = daily.marketing_roi(sales, marketing)
     raw_part = raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("order_id").alias("raw_orders"))
     staging_part = sales.agg(F.sum("total_orders").alias("staging_orders"), F.sum("total_revenue").alias("staging_revenue"))
     gold_part = gold.agg(
@@ -111,7 +113,7 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("total_revenue").alias("gold_revenue"),
         F.sum("total_spend").alias("gold_spend"),
     )
-    spend_part = campaigns.agg(F.sum("ad_spend").alias("raw_spend"))
+    spend_part = marketing.agg(F.sum("total_spend").alias("raw_spend"))
     one = single_row(raw_part, staging_part, gold_part, spend_part)
     return one.select(
         "raw_rows", "raw_orders", F.coalesce("staging_orders", F.lit(0)).cast("bigint").alias("staging_orders"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roaskit.operators import model as roas
 from roaskit.plans.core import gold_rows
-from roaskit.session import warehouse_dir
+from roaskit.session import checkpoint_dir, warehouse_dir
 from roaskit.sources.zones import Zones
 
 PREDICTIONS = ("gold", "roas_predictions")
@@ -54,7 +54,9 @@ def roas_model_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roas_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on gold days before 2026 and measure fit and error on 2026 days."""
-    complete = roas.complete_rows(gold_rows(spark, tables_dir))
+    checkpoint_dir(spark)
+    # One row per day: checkpointed so fitting and scoring both splits read it once.
+    complete = roas.complete_rows(gold_rows(spark, tables_dir)).checkpoint(eager=True)
     split_day = F.lit(HOLDOUT_START).cast("date")
     train = complete.where(F.col("date") < split_day)
     test = complete.where(F.col("date") >= split_day)

@@ -12,6 +12,7 @@ from roaskit.operators import campaigns as camp
 from roaskit.operators import customers as cust
 from roaskit.operators import daily, rollups
 from roaskit.plans.core import DAILY_MARKETING_SQL, DAILY_SALES_SQL, GOLD_DAILY_SQL, STAGING_ORDERS_SQL, gold_rows, staging_rows
+from roaskit.session import checkpoint_dir
 from roaskit.sources import tables
 
 
@@ -40,8 +41,15 @@ def campaign_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_attributed_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue attributed to each campaign by daily spend share, and its ROAS."""
-    return camp.campaign_attributed_roas(_campaign_daily(spark, tables_dir), gold_rows(spark, tables_dir))
+    """Revenue attributed to each campaign by daily spend share, and its ROAS.
+
+    The per-campaign daily totals feed both the shares and the gold day totals,
+    so they are checkpointed and the raw campaign rows are read once.
+    """
+    checkpoint_dir(spark)
+    per_campaign = _campaign_daily(spark, tables_dir).checkpoint(eager=True)
+    gold = daily.marketing_roi(daily.daily_sales(staging_rows(spark, tables_dir)), daily.daily_marketing_from_campaigns(per_campaign))
+    return camp.campaign_attributed_roas(per_campaign, gold)
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
