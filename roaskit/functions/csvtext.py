@@ -23,10 +23,12 @@ WHOLE_TEXT = r"^[+-]?[0-9]+$"
 
 
 def quote_count(line: Column) -> Column:
+    """Number of double-quote characters in a line."""
     return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
 
 
 def has_unterminated_quote(line: Column) -> Column:
+    """True when a quoted field is left open (an odd number of quotes)."""
     return (quote_count(line) % 2) == 1
 
 
@@ -49,8 +51,10 @@ def parse_fields(line: Column) -> Column:
 
 
 def is_decimal_text(field: Column) -> Column:
+    """True when a field is a decimal number, NaN or Infinity."""
     return field.rlike(DECIMAL_TEXT)
 
 
 def is_whole_text(field: Column) -> Column:
+    """True when a field is an optionally signed run of digits."""
     return field.rlike(WHOLE_TEXT)

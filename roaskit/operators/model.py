@@ -24,12 +24,15 @@ MIN_ROWS = len(FEATURES) + 1
 
 @dataclass(frozen=True)
 class RoasModel:
+    """Fitted coefficients of the ROAS model and the number of rows they were fitted on."""
+
     intercept: float
     coefficients: tuple[float, ...]
     training_rows: int
     features: tuple[str, ...] = FEATURES
 
     def terms(self) -> list[tuple[str, float]]:
+        """(term, coefficient) pairs, intercept first."""
         return [("intercept", self.intercept)] + list(zip(self.features, self.coefficients))
 
     def predict(self) -> Column:
@@ -41,6 +44,7 @@ class RoasModel:
 
 
 def complete_rows(gold: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """Rows whose label and features are all non-null: the rows the model trains and scores on."""
     cond = F.col(label).isNotNull()
     for f in features:
         cond = cond & F.col(f).isNotNull()
@@ -87,6 +91,7 @@ def fit(gold: DataFrame, features=FEATURES, label: str = LABEL) -> tuple[RoasMod
 
 
 def coefficients(spark: SparkSession, model: RoasModel) -> DataFrame:
+    """One row per term (intercept, then each feature) with its coefficient and the training row count."""
     return spark.createDataFrame(
         [(t, float(c), model.training_rows) for t, c in model.terms()],
         "term string, coefficient double, training_rows bigint",

@@ -45,6 +45,7 @@ def hot_keys(df: DataFrame, key: str, limit: int, seed: int = 17, sample_rows: i
     2 x rows / limit and are counted exactly.
     """
     def counts_of(keys: DataFrame) -> DataFrame:
+        """Row count per key."""
         return keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
 
     n = df.count()

@@ -153,6 +153,7 @@ def email_spelling_variants(raw: DataFrame) -> DataFrame:
 def raw_load_audit(transactions: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Rows, distinct rows, distinct keys and landing window per loaded source file."""
     def per_file(df: DataFrame, feed: str, key: str) -> DataFrame:
+        """Audit rows of one feed, one per source file."""
         full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         return full.groupBy("source_file").agg(
             F.sum("n").alias("rows"),

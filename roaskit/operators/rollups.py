@@ -150,6 +150,7 @@ def revenue_spend_correlation(gold: DataFrame) -> DataFrame:
     zero; null when fewer than two rows qualify or a side has no variance.
     """
     def pearson(other: str):
+        """Correlation of daily revenue with ``other`` over rows where both are non-null."""
         pair = F.col("total_revenue").isNotNull() & F.col(other).isNotNull()
         x = F.when(pair, F.col("total_revenue"))
         y = F.when(pair, F.col(other).cast("double"))

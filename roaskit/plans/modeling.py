@@ -19,6 +19,7 @@ HOLDOUT_START = "2026-01-01"
 
 
 def model_folder(spark: SparkSession) -> str:
+    """The shared folder fitted models are saved under, one version folder per fit."""
     return os.path.join(warehouse_dir(spark), "models", "roas")
 
 

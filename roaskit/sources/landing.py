@@ -121,8 +121,10 @@ def load_feed(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
 
 
 def load_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loaded rows, rejected files) of the landed order files."""
     return load_feed(lines, ORDERS)
 
 
 def load_marketing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loaded rows, rejected files) of the landed campaign files."""
     return load_feed(lines, MARKETING)

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a raw table inside the tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one raw table of the tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

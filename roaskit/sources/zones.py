@@ -39,9 +39,11 @@ class Zones:
         self.keep_versions = keep_versions
 
     def database(self, zone: str) -> str:
+        """Catalog database of a zone."""
         return f"{self.prefix}_{zone}" if self.prefix else zone
 
     def name(self, zone: str, table: str) -> str:
+        """Zone-qualified name of a table."""
         return f"{self.database(zone)}.{table}"
 
     def _ensure(self, zone: str) -> str:
@@ -74,12 +76,15 @@ class Zones:
                 _WRITTEN_HERE.discard(f"{db}.{old}")
 
     def read(self, zone: str, table: str) -> DataFrame:
+        """Current version of a zone table, through its view."""
         return self.spark.table(self.name(zone, table))
 
     def exists(self, zone: str, table: str) -> bool:
+        """Whether the zone table has been written."""
         return self.spark.catalog.tableExists(self.name(zone, table))
 
     def loads_path(self, zone: str, table: str) -> str:
+        """Folder holding the appended loads of a zone table."""
         return os.path.join(warehouse_dir(self.spark), f"{self.database(zone)}.db", f"{table}__loads")
 
     def write_load(self, df: DataFrame, zone: str, table: str, load_id: str) -> str:

@@ -41,6 +41,7 @@ def write_once(df: DataFrame, root: str, batch_id: int) -> bool:
 
 
 def committed_paths(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the committed batches under ``root``, in batch order."""
     out = []
     for name in sorted(list_dir(spark, root)):
         if name.startswith("batch_id="):

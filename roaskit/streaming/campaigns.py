@@ -31,9 +31,11 @@ TOTALS = T.StructType([
 
 def start_campaign_daily_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                                 files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start maintaining per-campaign daily totals from raw campaign rows landing in ``source_dir``."""
     raw = spark.readStream.schema(schemas.CAMPAIGN_RESULTS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch once under its batch id."""
         write_once(batch, os.path.join(out_dir, "totals"), batch_id)
 
     writer = campaign_daily_totals(raw).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)

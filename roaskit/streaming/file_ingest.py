@@ -49,6 +49,7 @@ def start_file_ingest(spark: SparkSession, source_dir: str, feed: landing.Feed,
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch once under its batch id."""
         batch.persist()
         try:
             rows, rejected = landing.load_feed(batch, feed)

@@ -154,6 +154,7 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
     root = os.path.join(out_dir, "sales_totals")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        """Add this batch's deltas to the previous snapshot and write it once."""
         session = batch.sparkSession
         batch_totals = batch.groupBy(parse_ymd("date_text").alias("date")).agg(
             F.sum("revenue").alias("total_revenue"), F.sum("orders").alias("total_orders"))
@@ -184,6 +185,7 @@ def start_spend_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
     measures = SPEND_DELTA.fieldNames()[1:]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        """Add this batch's daily totals to the previous snapshot and write it once."""
         session = batch.sparkSession
         per_day = batch.groupBy(parse_ymd("date", "campaign date").alias("date")).agg(
             F.coalesce(F.sum("ad_spend"), F.lit(0.0)).alias("spend"), F.count("ad_spend").alias("spend_n"),

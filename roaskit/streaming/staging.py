@@ -40,6 +40,7 @@ def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, chec
     ).select("order_id", "m.customer_email", "m.amount", "m.transaction_date")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch once under its batch id."""
         write_once(batch, os.path.join(out_dir, "latest"), batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, out_dir, batch_id)
