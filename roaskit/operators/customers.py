@@ -91,3 +91,31 @@ def distinct_customers_daily_approx(staging: DataFrame, rsd: float = 0.01) -> Da
         F.approx_count_distinct("customer_email", rsd).alias("approx_customers"),
         F.count(F.lit(1)).alias("orders"),
     )
+
+
+def new_customer_acquisition(staging: DataFrame, marketing: DataFrame) -> DataFrame:
+    """Per date with both sales and spend: new and returning customers, their revenue, and
+    the spend per newly acquired customer.
+
+    A customer is new on the date of their first dated staging order. Orders are
+    first reduced to one row per customer and date, so each customer's window
+    holds at most one row per day, however many orders a shared address has.
+    """
+    per_day = (
+        staging.where(F.col("transaction_date").isNotNull())
+        .groupBy("customer_email", F.col("transaction_date").alias("date"))
+        .agg(F.sum("amount").alias("revenue"))
+    )
+    first = F.min("date").over(Window.partitionBy("customer_email"))
+    flagged = per_day.withColumn("is_new", F.col("date") == first)
+    daily = flagged.groupBy("date").agg(
+        F.sum(F.col("is_new").cast("long")).alias("new_customers"),
+        F.sum((~F.col("is_new")).cast("long")).alias("returning_customers"),
+        F.coalesce(F.sum(F.when(F.col("is_new"), F.col("revenue"))), F.lit(0.0)).alias("new_revenue"),
+        F.coalesce(F.sum(F.when(~F.col("is_new"), F.col("revenue"))), F.lit(0.0)).alias("returning_revenue"),
+    )
+    joined = daily.join(marketing.select("date", "total_spend"), "date", "inner")
+    return joined.select(
+        "date", "new_customers", "returning_customers", "new_revenue", "returning_revenue", "total_spend",
+        safe_divide("total_spend", "new_customers").alias("cost_per_new_customer"),
+    )

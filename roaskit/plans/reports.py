@@ -67,6 +67,12 @@ def customer_monthly_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.customer_monthly_cohorts(staging_rows(spark, tables_dir))
 
 
+def new_customer_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and returning customers per gold date and the spend per newly acquired customer."""
+    marketing = daily.daily_marketing(tables.read_campaign_results(spark, tables_dir))
+    return cust.new_customer_acquisition(staging_rows(spark, tables_dir), marketing)
+
+
 def email_domain_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, orders and customers per email domain."""
     return cust.email_domain_revenue(staging_rows(spark, tables_dir))
@@ -199,6 +205,20 @@ FROM s JOIN c USING (customer_email) JOIN sz USING (cohort_month)
 GROUP BY 1, 2, 3
 """
 
+NEW_CUSTOMER_ACQUISITION_SQL = f"""
+WITH s AS (SELECT customer_email, transaction_date AS date, sum(amount) AS revenue
+           FROM ({STAGING_ORDERS_SQL}) x WHERE transaction_date IS NOT NULL GROUP BY 1, 2),
+     f AS (SELECT customer_email, min(date) AS first_date FROM s GROUP BY 1),
+     d AS (SELECT s.date, count(*) FILTER (WHERE s.date = f.first_date) AS new_customers,
+                  count(*) FILTER (WHERE s.date <> f.first_date) AS returning_customers,
+                  coalesce(sum(s.revenue) FILTER (WHERE s.date = f.first_date), 0.0) AS new_revenue,
+                  coalesce(sum(s.revenue) FILTER (WHERE s.date <> f.first_date), 0.0) AS returning_revenue
+           FROM s JOIN f USING (customer_email) GROUP BY 1)
+SELECT d.date, d.new_customers, d.returning_customers, d.new_revenue, d.returning_revenue, m.total_spend,
+       CASE WHEN d.new_customers = 0 THEN NULL ELSE m.total_spend / d.new_customers END AS cost_per_new_customer
+FROM d JOIN ({DAILY_MARKETING_SQL}) m ON d.date = m.date
+"""
+
 EMAIL_DOMAIN_REVENUE_SQL = f"""
 SELECT trim(split_part(customer_email, '@', -1)) AS domain, count(*) AS orders,
        count(DISTINCT customer_email) AS customers, sum(amount) AS revenue

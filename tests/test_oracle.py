@@ -26,6 +26,7 @@ PAIRS = [
     (reports.customer_order_summary, reports.CUSTOMER_ORDER_SUMMARY_SQL),
     (reports.top_customers_by_revenue, reports.TOP_CUSTOMERS_BY_REVENUE_SQL),
     (reports.customer_monthly_cohorts, reports.CUSTOMER_MONTHLY_COHORTS_SQL),
+    (reports.new_customer_acquisition, reports.NEW_CUSTOMER_ACQUISITION_SQL),
     (reports.email_domain_revenue, reports.EMAIL_DOMAIN_REVENUE_SQL),
     (reports.distinct_customers_daily, reports.DISTINCT_CUSTOMERS_DAILY_SQL),
     (reports.weekly_roas, reports.WEEKLY_ROAS_SQL),
