@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from roaskit.functions.dates import parse_ymd
 from roaskit.operators import cleaning, daily, dedup
 from roaskit.plans.loads import GOLD, STAGING, load_id
 from roaskit.sources import landing, tables
+from roaskit.session import persisted
 from roaskit.sources.zones import Zones
 
 LATEST_ORDERS = ("staging", "latest_order_rows")
@@ -69,10 +69,11 @@ def _base_key(tables_dir: str) -> str:
     return hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
 
 
-def appended_campaigns(spark: SparkSession, tables_dir: str, zones: Zones | None = None) -> DataFrame:
+def appended_campaigns(spark: SparkSession, tables_dir: str, zones: Zones | None = None,
+                       lines: DataFrame | None = None) -> DataFrame:
     """Raw campaign rows with the accepted landed rows appended (origin 'raw' or 'landing')."""
     zones = zones or Zones(spark)
-    lines = tables.read_landing_lines(spark, tables_dir)
+    lines = lines if lines is not None else tables.read_landing_lines(spark, tables_dir)
     loaded, _ = landing.load_marketing(lines)
     table = f"campaign_results_{_base_key(tables_dir)}"
     zones.write_load(loaded.select(*MARKETING_COLUMNS), "raw", table, load_id(lines, landing.MARKETING.prefix))
@@ -83,12 +84,14 @@ def appended_campaigns(spark: SparkSession, tables_dir: str, zones: Zones | None
 
 def append_incoming_marketing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append accepted landed campaign rows to the raw campaign rows, keeping every copy."""
-    return appended_campaigns(spark, tables_dir)
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        return appended_campaigns(spark, tables_dir, lines=lines)
 
 
-def _merged(spark: SparkSession, tables_dir: str, zones: Zones):
+def _merged(spark: SparkSession, tables_dir: str, zones: Zones, lines: DataFrame | None = None):
     raw = tables.read_transactions(spark, tables_dir)
-    new_rows, _ = landing.load_orders(tables.read_landing_lines(spark, tables_dir))
+    lines = lines if lines is not None else tables.read_landing_lines(spark, tables_dir)
+    new_rows, _ = landing.load_orders(lines)
     merged_latest, merged_staging = merge_orders(dedup.dedup_latest(raw), new_rows)
     zones.replace(merged_latest, *LATEST_ORDERS)
     return raw, new_rows, zones.replace(merged_staging, *STAGING)
@@ -96,17 +99,19 @@ def _merged(spark: SparkSession, tables_dir: str, zones: Zones):
 
 def merge_incoming_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the landed order files into staging; write and return the merged staging."""
-    _, _, staging = _merged(spark, tables_dir, Zones(spark))
-    return staging
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        _, _, staging = _merged(spark, tables_dir, Zones(spark), lines)
+        return staging
 
 
 def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the staging inserts, updates and deletes the merge makes."""
     zones = Zones(spark)
-    raw, new_rows, after = _merged(spark, tables_dir, zones)
-    before = cleaning.clean_transactions(raw)
-    touched = new_rows.select("order_id").distinct()
-    return zones.replace(staging_changes(before, after, touched), *CHANGE_LOG)
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        raw, new_rows, after = _merged(spark, tables_dir, zones, lines)
+        before = cleaning.clean_transactions(raw)
+        touched = new_rows.select("order_id").distinct()
+        return zones.replace(staging_changes(before, after, touched), *CHANGE_LOG)
 
 
 def touched_dates(before: DataFrame, after: DataFrame, touched_orders: DataFrame, new_campaigns: DataFrame) -> DataFrame:
@@ -151,19 +156,15 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     the touched dates feed several joins, so each is computed once per run.
     """
     zones = Zones(spark)
-    raw, new_rows, staging_after = _merged(spark, tables_dir, zones)
-    staging_before = cleaning.clean_transactions(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        base_campaigns = tables.read_campaign_results(spark, tables_dir)
-        marketing_before = daily.daily_marketing(base_campaigns)
-        gold_before = daily.marketing_roi(daily.daily_sales(staging_before), marketing_before)
-        campaigns = appended_campaigns(spark, tables_dir, zones)
-        new_campaigns = campaigns.where(F.col("origin") == "landing").drop("origin")
-        dates = touched_dates(staging_before, staging_after, new_rows.select("order_id").distinct(), new_campaigns).persist()
-        try:
-            dates.count()
-            return zones.replace(refresh_gold(gold_before, marketing_before, staging_after, new_campaigns, dates), *GOLD)
-        finally:
-            dates.unpersist()
-    finally:
-        staging_before.unpersist()
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        raw, new_rows, staging_after = _merged(spark, tables_dir, zones, lines)
+        with persisted(cleaning.clean_transactions(raw)) as staging_before:
+            base_campaigns = tables.read_campaign_results(spark, tables_dir)
+            marketing_before = daily.daily_marketing(base_campaigns)
+            gold_before = daily.marketing_roi(daily.daily_sales(staging_before), marketing_before)
+            campaigns = appended_campaigns(spark, tables_dir, zones, lines)
+            new_campaigns = campaigns.where(F.col("origin") == "landing").drop("origin")
+            touched = touched_dates(staging_before, staging_after, new_rows.select("order_id").distinct(), new_campaigns)
+            with persisted(touched) as dates:
+                dates.count()
+                return zones.replace(refresh_gold(gold_before, marketing_before, staging_after, new_campaigns, dates), *GOLD)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roaskit import schemas
 from roaskit.operators import cleaning, daily
 from roaskit.plans.core import gold_rows
-from roaskit.session import warehouse_dir
+from roaskit.session import persisted, warehouse_dir
 from roaskit.sources import csv_files, landing, tables
 from roaskit.sources.zones import Zones
 
@@ -32,17 +32,19 @@ GOLD = ("gold", "marketing_roi_dashboard")
 def load_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed order files, replacing the raw orders table; report rejected files."""
     zones = Zones(spark)
-    rows, rejected = landing.load_orders(tables.read_landing_lines(spark, tables_dir))
-    zones.replace(rejected, *REJECTED_ORDER_FILES)
-    return zones.replace(rows, *RAW_ORDERS)
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        rows, rejected = landing.load_orders(lines)
+        zones.replace(rejected, *REJECTED_ORDER_FILES)
+        return zones.replace(rows, *RAW_ORDERS)
 
 
 def load_marketing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed campaign files, replacing the raw campaign table; report rejected files."""
     zones = Zones(spark)
-    rows, rejected = landing.load_marketing(tables.read_landing_lines(spark, tables_dir))
-    zones.replace(rejected, *REJECTED_MARKETING_FILES)
-    return zones.replace(rows, *RAW_CAMPAIGNS)
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        rows, rejected = landing.load_marketing(lines)
+        zones.replace(rejected, *REJECTED_MARKETING_FILES)
+        return zones.replace(rows, *RAW_CAMPAIGNS)
 
 
 def landing_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,13 +62,13 @@ def refresh_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables.
     """
     zones = Zones(spark)
-    lines = tables.read_landing_lines(spark, tables_dir)
-    order_rows, order_rejects = landing.load_orders(lines)
-    campaign_rows, campaign_rejects = landing.load_marketing(lines)
-    zones.replace(order_rejects, *REJECTED_ORDER_FILES)
-    zones.replace(campaign_rejects, *REJECTED_MARKETING_FILES)
-    raw_orders = zones.replace(order_rows, *RAW_ORDERS)
-    raw_campaigns = zones.replace(campaign_rows, *RAW_CAMPAIGNS)
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        order_rows, order_rejects = landing.load_orders(lines)
+        campaign_rows, campaign_rejects = landing.load_marketing(lines)
+        zones.replace(order_rejects, *REJECTED_ORDER_FILES)
+        zones.replace(campaign_rejects, *REJECTED_MARKETING_FILES)
+        raw_orders = zones.replace(order_rows, *RAW_ORDERS)
+        raw_campaigns = zones.replace(campaign_rows, *RAW_CAMPAIGNS)
     staging = zones.replace(cleaning.clean_transactions(raw_orders), *STAGING)
     return zones.replace(daily.gold_daily(staging, raw_campaigns), *GOLD)
 
