@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 import os
 import sys
+import warnings
 from collections.abc import Iterator
 
 import pandas as pd
@@ -98,6 +99,9 @@ def _valid(row: tuple) -> bool:
 
 
 def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # Outputs with an all-null date make pandas warn about a future concat change
+    # when Spark joins the per-order outputs; the result is unaffected.
+    warnings.filterwarnings("ignore", category=FutureWarning, message=".*concatenation with empty or all-NA.*")
     old = tuple(state.get) if state.exists else None
     best = old
     for pdf in batches:
