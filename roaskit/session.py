@@ -19,18 +19,22 @@ def warehouse_dir(spark: SparkSession) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def resolve_checkpoint_folder(configured: str | None, warehouse: str) -> str:
+    """The checkpoint folder: the configured one, else ``_checkpoints`` under the warehouse."""
+    return configured or os.path.join(warehouse, "_checkpoints")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     It is read from ``spark.checkpoint.dir``. Only when the session names none
-    (as in local tests) is one set, under the warehouse folder, which is shared
-    storage on a cluster.
+    (as in local tests) is a folder under the warehouse used, which is shared
+    storage on a cluster; it is registered with the SparkContext, since the
+    setting itself cannot change while the application runs.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = os.path.join(warehouse_dir(spark), "_checkpoints")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+    path = resolve_checkpoint_folder(spark.conf.get(CHECKPOINT_CONF, None), warehouse_dir(spark))
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

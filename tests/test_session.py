@@ -1,8 +1,8 @@
-"""Shared folders come from the session; one is set only when the session names none."""
+"""Shared folders come from the session; a default is used only when the session names none."""
 
 import os
 
-from roaskit.session import CHECKPOINT_CONF, checkpoint_dir, scratch_path, warehouse_dir
+from roaskit.session import CHECKPOINT_CONF, checkpoint_dir, resolve_checkpoint_folder, scratch_path
 
 
 def test_checkpoint_folder_is_read_from_the_session(spark):
@@ -10,13 +10,10 @@ def test_checkpoint_folder_is_read_from_the_session(spark):
     assert checkpoint_dir(spark) == configured
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(os.path.join(configured, "x"))
+    assert not spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty()
 
 
-def test_checkpoint_folder_set_under_the_warehouse_when_unset(spark):
-    configured = spark.conf.get(CHECKPOINT_CONF)
-    spark.conf.unset(CHECKPOINT_CONF)
-    try:
-        assert checkpoint_dir(spark) == os.path.join(warehouse_dir(spark), "_checkpoints")
-    finally:
-        spark.conf.set(CHECKPOINT_CONF, configured)
-        checkpoint_dir(spark)
+def test_default_folder_only_when_unset():
+    assert resolve_checkpoint_folder("/shared/ck", "/wh") == "/shared/ck"
+    assert resolve_checkpoint_folder(None, "/wh") == os.path.join("/wh", "_checkpoints")
+    assert resolve_checkpoint_folder("", "/wh") == os.path.join("/wh", "_checkpoints")
