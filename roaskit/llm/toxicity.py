@@ -1,17 +1,20 @@
 """Toxicity of documents and of the sentences in them, learnt from document labels alone.
 
 Multiple-instance learning: a document is toxic if any of its sentences is. Each
-sentence gets a probability from its words; noisy-or combines them into the
-document's, 1 - product(1 - p). Fitting the document probabilities to the labels
-teaches the sentence scores, which then locate the offending sentences.
+sentence gets a probability from its words and their stems; noisy-or combines
+them into the document's, 1 - product(1 - p). Fitting the document probabilities
+to the labels teaches the sentence scores, which then locate the offending
+sentences.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,13 @@ SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 #: Words of one instance; a longer sentence counts as several.
 LONGEST = 60
+#: Lengths of the word beginnings that stand for its stem.
+STEMS = range(3, 9)
+
+
+def features(word: str) -> list[str]:
+    """The beginnings of a word, from short to long, and the word itself, marked by a space."""
+    return [*(word[:k] for k in STEMS if k <= len(word)), word + " "]
 
 
 def sentences(text: str | None) -> Iterator[tuple[int, int, set[str]]]:
@@ -43,52 +53,64 @@ def sentences(text: str | None) -> Iterator[tuple[int, int, set[str]]]:
 
 @dataclass
 class ToxicityModel:
-    """Log-odds of a sentence: ``bias`` plus the weight of each known word."""
+    """Log-odds of a sentence: ``bias`` plus the weights of the known features of its distinct words."""
 
     weights: dict[str, float]
     bias: float
 
+    def __post_init__(self):
+        self._weigh = None
+
+    def __getstate__(self):
+        return self.__dict__ | {"_weigh": None}
+
+    def _logits(self, text: str | None) -> tuple[list[tuple[int, int]], np.ndarray]:
+        if self._weigh is None:
+            self._weigh = lru_cache(1 << 17)(lambda word: sum(self.weights.get(f, 0.0) for f in features(word)))
+        found = [((a, b), sum(map(self._weigh, words))) for a, b, words in sentences(text)]
+        return [x for x, _ in found], np.array([x for _, x in found]) + self.bias
+
     def sentence_scores(self, text: str | None) -> list[tuple[int, int, float]]:
         """(start, end, probability) of each sentence."""
-        weight = self.weights
-        return [
-            (a, b, 1 / (1 + np.exp(-self.bias - sum(weight[w] for w in words & weight.keys()))))
-            for a, b, words in sentences(text)
-        ]
+        spans, logits = self._logits(text)
+        return [(*span, float(p)) for span, p in zip(spans, 1 / (1 + np.exp(-logits)), strict=True)]
 
     def score(self, text: str | None) -> float:
         """Probability that the document is toxic; 0 without words."""
-        known = self.weights.keys()
-        logits = [sum(map(self.weights.get, words & known)) for _, _, words in sentences(text)]
-        return float(-np.expm1(-np.logaddexp(0, np.array(logits) + self.bias).sum())) if logits else 0.0
+        return float(-np.expm1(-np.logaddexp(0, self._logits(text)[1]).sum()))
 
 
-def fit(texts: list[str], labels: np.ndarray, words: int = 2000, steps: int = 400,
-        shrink: float = 2e-3) -> ToxicityModel:
+def fit(texts: list[str], labels: np.ndarray, most_features: int = 300, steps: int = 400,
+        shrink: float = 1e-2) -> ToxicityModel:
     """Fit sentence weights so that noisy-or over the sentences gives the documents' labels.
 
-    Only the ``words`` words most over- or under-represented in toxic documents
-    take part, and each step moves their weights ``shrink`` towards 0. With one class missing, every sentence gets that class's rate.
+    Only the ``most_features`` features most over-represented in toxic documents
+    take part, and each step moves their weights ``shrink`` towards 0. With one
+    class missing, every sentence is taken to be of the other.
     """
     labels = np.asarray(labels, dtype=float)
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel({}, 20.0 if len(labels) and labels[0] else -20.0)
     bags = [[s for _, _, s in sentences(t)] for t in texts]
-    seen = [Counter(w for bag, y in zip(bags, labels, strict=True) if y == k for w in set().union(*bag)) for k in (0, 1)]
+    seen = [Counter(w for bag, y in zip(bags, labels, strict=True) if y == k for w in {f for w in set().union(*bag) for f in features(w)})
+            for k in (0, 1)]
     totals = [np.sum(labels == k) for k in (0, 1)]
 
     def evidence(word: str) -> float:
         rates = [(seen[k][word] + 0.5) / (totals[k] + 1) for k in (0, 1)]
         spread = sum(1 / (seen[k][word] + 0.5) for k in (0, 1))
-        return abs(np.log(rates[1] / rates[0])) / np.sqrt(spread)
+        return np.log(rates[1] / rates[0]) / np.sqrt(spread)
 
-    known = sorted((w for w in seen[0].keys() | seen[1].keys() if seen[0][w] + seen[1][w] >= 3),
-                   key=lambda w: (-evidence(w), w))[:words]
+    # a beginning found in no other documents than a longer one says nothing more
+    vague = {short for words in bags for word in set().union(*words) for short, long in itertools.pairwise(features(word))
+             if all(n[short] == n[long] for n in seen)}
+    known = sorted((w for w in seen[1].keys() - vague if seen[0][w] + seen[1][w] >= 3),
+                   key=lambda w: (-evidence(w), w))[:most_features]
     column = {w: i for i, w in enumerate(known)}
     of_sentence, of_word, of_document = [], [], []
     for document, bag in enumerate(bags):
         for sentence in bag:
-            hits = [column[w] for w in sentence & column.keys()]
+            hits = [column[f] for w in sentence for f in features(w) if f in column]
             of_word += hits
             of_sentence += [len(of_document)] * len(hits)
             of_document.append(document)
@@ -136,7 +158,7 @@ def offending_sentences(text: Column, model: ToxicityModel, threshold: float = 0
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
         for texts in batches:
             yield pa.array([
-                [{"start": a, "end": b, "score": float(p)} for a, b, p in model.sentence_scores(t) if p >= threshold]
+                [{"start": a, "end": b, "score": p} for a, b, p in model.sentence_scores(t) if p >= threshold]
                 for t in texts.to_pylist()], type=kind)
 
     return locate(text)
