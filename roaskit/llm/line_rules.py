@@ -56,9 +56,9 @@ def line_fails(line: Column) -> Column:
     """Whether a line is navigation, shouting, symbol noise or boilerplate."""
     words = F.regexp_count(line, F.lit(WORD))
     bars = F.regexp_count(line, F.lit(r"[|»›·•]"))
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]", ""))
-    capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]", ""))
-    symbols = F.length(F.regexp_replace(line, r"[^#*$%&|<>]", ""))
+    letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
+    capitals = F.length(F.regexp_replace(line, r"\P{Lu}+", ""))
+    symbols = F.length(F.regexp_replace(line, r"[^#*$%&|<>]+", ""))
     furniture = F.lower(line).rlike("|".join(BOILERPLATE)) & (words < 12)
     return (
         ((bars >= 3) & (3 * bars >= words)) | ((letters >= 20) & (10 * capitals > 7 * letters))
