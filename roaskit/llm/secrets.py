@@ -52,8 +52,12 @@ ANY: Alternatives = frozenset([frozenset()])
 
 
 def _trigrams(strings: set[str]) -> Alternatives:
-    """One alternative per string: its trigrams, lower-cased."""
-    return frozenset(frozenset(s[i:i + 3].lower() for i in range(len(s) - 2)) for s in strings)
+    """One alternative per string: trigrams that cover it end to end, lower-cased.
+
+    A string that contains another one of the set adds nothing and is left out.
+    """
+    strings = {s for s in strings if not any(t != s and t in s for t in strings)}
+    return frozenset(frozenset(s[i:i + 3].lower() for i in {*range(0, len(s) - 2, 3), len(s) - 3} if i >= 0) for s in strings)
 
 
 def _both(a: Alternatives, b: Alternatives) -> Alternatives:
@@ -106,8 +110,8 @@ def trigram_query(pattern: str) -> list[list[str]]:
 
 def trigram_postings(texts: DataFrame, key: list[str], trigrams: list[str]) -> DataFrame:
     """(key, trigram): the texts that contain each of ``trigrams``, in any letter case."""
-    low = F.lower("text")
-    present = F.array_compact(F.array(*(F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in trigrams)))
+    present = bound(F.lower("text"), lambda low: F.array_compact(F.array(*(
+        F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in trigrams))))
     return texts.select(*key, F.explode(present).alias("trigram")).distinct()
 
 
