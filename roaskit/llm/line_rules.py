@@ -18,7 +18,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 #: Words of the windows that show repeated text.
 WINDOW = 8
-#: Phrases of page furniture; a line of few words with one of them fails.
+#: Characters that navigation bars put between their entries.
+BARS = "|»›·•"
+#: Phrases of page furniture; a line of fewer characters than SHORT_LINE with one of them fails.
+SHORT_LINE = 80
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "enable javascript", "sign up", "log in", "read more", "click here", "share this",
@@ -53,17 +56,22 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, shouting, symbol noise or boilerplate."""
+    """Whether a line is navigation, shouting, symbol noise or boilerplate.
+
+    Most lines are running text without any of the characters in question, so
+    one search for those settles them; the counts are only taken for the others.
+    """
     words = F.regexp_count(line, F.lit(WORD))
-    bars = F.regexp_count(line, F.lit(r"[|»›·•]"))
+    bars = F.regexp_count(line, F.lit(f"[{BARS}]"))
     letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
     capitals = F.length(F.regexp_replace(line, r"\P{Lu}+", ""))
     symbols = F.length(F.regexp_replace(line, r"[^#*$%&|<>]+", ""))
-    furniture = F.lower(line).rlike("|".join(BOILERPLATE)) & (words < 12)
-    return (
-        ((bars >= 3) & (3 * bars >= words)) | ((letters >= 20) & (10 * capitals > 7 * letters))
-        | ((words >= 3) & (symbols > words)) | furniture
+    furniture = (F.length(line) < SHORT_LINE) & F.lower(line).rlike("|".join(BOILERPLATE))
+    noise = (
+        ((bars >= 3) & (3 * bars >= words)) | ((words >= 3) & (symbols > words))
+        | ((letters >= 20) & (10 * capitals > 7 * letters))
     )
+    return furniture | (line.rlike(rf"[{BARS}#*$%&<>]|\p{{Lu}}\p{{Lu}}") & noise)
 
 
 def measures(text: Column) -> Column:
