@@ -15,10 +15,11 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,16 +78,29 @@ class BytePairEncoder:
         if any(" " in text for text in self.special):
             raise ValueError(f"{path} has special tokens with spaces")
         byte = _byte_of_character()
-        ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in self.special}
-        self._words = Tokenizer.from_file(path).pre_tokenizer
-        self._text = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
-        self._word = tiktoken.Encoding("word", pat_str=WHOLE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._bytes = [b""] * (1 + max(*ranks.values(), *self.special.values(), 0))
-        for token, i in ranks.items():
+        self._path = path
+        self._ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in self.special}
+        self._bytes = [b""] * (1 + max(*self._ranks.values(), *self.special.values(), 0))
+        for token, i in self._ranks.items():
             self._bytes[i] = token
         for token, i in self.special.items():
             self._bytes[i] = token.encode()
 
+    @cached_property
+    def _text(self) -> tiktoken.Encoding:
+        """Encodes texts."""
+        return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self.special)
+
+    @cached_property
+    def _word(self) -> tiktoken.Encoding:
+        """Encodes anything as one word."""
+        return tiktoken.Encoding("word", pat_str=WHOLE_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _words(self):
+        """Finds the words of a text."""
+        return Tokenizer.from_file(self._path).pre_tokenizer
+
     def pieces(self, text: str) -> Iterator[str]:
         """Pieces of a text whose encodings, one after the other, are the text's encoding."""
         return cut_at_spaces(text, self.piece)
@@ -152,6 +166,13 @@ def encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(path)
 
 
+def _parts(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The rows of all batches, a few at a time, so that only their tokens are held at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encode_column(text: Column, path: str) -> Column:
     """Token ids (array<int>) of each whole text; a null text has none, like an empty one.
 
@@ -161,7 +182,7 @@ def encode_column(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(path)
-        for texts in batches:
+        for texts in _parts(batches):
             ids = [bpe.encode(t or "") for t in texts.to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
             if ends[-1] < 1 << 31:
@@ -179,8 +200,9 @@ def decode_column(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(path)
-        for rows in batches:
-            values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+        for rows in _parts(batches):
+            values = rows.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
             texts = [bpe.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.array(texts, type=pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
