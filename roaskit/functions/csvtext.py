@@ -12,14 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A comma followed by an even number of quotes up to the end of the line is
-# outside any quoted field.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# outside any quoted field. Possessive repeats keep the search from recursing,
+# so a line may hold any number of quotes.
+COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 # Decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent; also NaN and (signed) Infinity.
-DECIMAL_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+DECIMAL_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 # Whole number: optional sign and digits only.
-WHOLE_TEXT = r"^[+-]?[0-9]+$"
+WHOLE_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def quote_count(line: Column) -> Column:

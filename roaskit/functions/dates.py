@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year, month and day after trimming: four digits, then one or two, then one or two.
-YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # The canonical stored form: four digits, dash, two digits, dash, two digits.
-STANDARD_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STANDARD_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

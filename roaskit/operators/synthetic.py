@@ -17,16 +17,16 @@ MALFORMED_EMAIL = "invalid_email_format"
 
 
 def row_key(df: DataFrame) -> list[Column]:
-    """The hash key of a row: its ``_row_file`` and ``_row_index`` identity when
+    """The hash key of a row: its ``_row_hash`` and ``_row_copy`` identity when
     present (see ``sources.tables.with_row_identity``), so exact copies draw
     independently; otherwise all its columns, so equal rows draw equally."""
-    if "_row_file" in df.columns and "_row_index" in df.columns:
-        return [F.col("_row_file"), F.col("_row_index")]
+    if "_row_hash" in df.columns and "_row_copy" in df.columns:
+        return [F.col("_row_hash"), F.col("_row_copy")]
     return [F.col(c) for c in df.columns]
 
 
 def _data_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in ("_row_file", "_row_index")]
+    return [c for c in df.columns if c not in ("_row_hash", "_row_copy")]
 
 
 def inject_defects(df: DataFrame, *, seed: int, email_rate: float = 0.10, amount_rate: float = 0.05,

@@ -76,9 +76,10 @@ def appended_campaigns(spark: SparkSession, tables_dir: str, zones: Zones | None
     lines = lines if lines is not None else tables.read_landing_lines(spark, tables_dir)
     loaded, _ = landing.load_marketing(lines)
     table = f"campaign_results_{_base_key(tables_dir)}"
-    zones.write_load(loaded.select(*MARKETING_COLUMNS), "raw", table, load_id(lines, landing.MARKETING.prefix))
+    # only the load of the files as they are now counts: a grown or corrected delivery is a load of its own
+    load = zones.write_load(loaded.select(*MARKETING_COLUMNS), "raw", table, load_id(lines, landing.MARKETING.prefix))
     base = tables.read_campaign_results(spark, tables_dir).select(*MARKETING_COLUMNS, F.lit("raw").alias("origin"))
-    appended = zones.read_loads("raw", table, schemas.RAW_MARKETING_FIELDS).select(*MARKETING_COLUMNS, F.lit("landing").alias("origin"))
+    appended = spark.read.schema(schemas.RAW_MARKETING_FIELDS).parquet(load).select(*MARKETING_COLUMNS, F.lit("landing").alias("origin"))
     return base.unionByName(appended)
 
 

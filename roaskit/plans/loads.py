@@ -98,8 +98,8 @@ def export_folder(spark: SparkSession, name: str) -> str:
 
 def export_gold(spark: SparkSession, gold: DataFrame, folder: str) -> DataFrame:
     """Write gold rows as CSV with a header into ``folder`` and read the export back."""
-    path = csv_files.write_csv_version(gold.select(*schemas.GOLD_COLUMNS), folder)
-    return csv_files.read_csv(spark, path, schemas.GOLD_DAILY)
+    csv_files.export_csv(gold.select(*schemas.GOLD_COLUMNS), folder)
+    return csv_files.read_export(spark, folder, schemas.GOLD_DAILY)
 
 
 def export_gold_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,16 +108,14 @@ def export_gold_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_id(lines: DataFrame, prefix: str) -> str:
-    """A stable id of the set of landed files of one feed: same files, same id.
+    """A stable id of the landed files of one feed: same paths and same lines, same id.
 
-    The id is an order-independent sum of per-path hashes, computed as one
-    aggregate over the distinct paths; only the resulting number reaches the
-    driver.
+    The id is an order-independent sum of per-line hashes, computed as one
+    aggregate; only the resulting numbers reach the driver.
     """
-    paths = lines.where(F.col("file_path").startswith(prefix)).select("file_path").distinct()
-    row = paths.agg(
+    row = lines.where(F.col("file_path").startswith(prefix)).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("file_path").cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash("file_path").cast("decimal(38,0)")).alias("h2"),
+        F.sum(F.xxhash64("file_path", "line_no", "line").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("file_path", "line_no", "line").cast("decimal(38,0)")).alias("h2"),
     ).first()
     return hashlib.sha256(f"{prefix}|{row['n']}|{row['h1']}|{row['h2']}".encode()).hexdigest()[:24]

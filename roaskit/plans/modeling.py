@@ -41,14 +41,16 @@ def roas_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roas_model_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R squared, RMSE and MAE of the model on its training rows."""
-    gold = gold_rows(spark, tables_dir)
+    checkpoint_dir(spark)
+    gold = gold_rows(spark, tables_dir).checkpoint()
     model, _ = roas.fit(gold)
     return roas.evaluate(model, roas.complete_rows(gold))
 
 
 def roas_model_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every gold date; write the predictions next to gold."""
-    gold = gold_rows(spark, tables_dir)
+    checkpoint_dir(spark)
+    gold = gold_rows(spark, tables_dir).checkpoint()
     model, _ = roas.fit(gold)
     return Zones(spark).replace(roas.predict(model, gold), *PREDICTIONS)
 

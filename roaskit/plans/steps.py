@@ -58,8 +58,9 @@ def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the staging orders as CSV with a header and read the files back with their schema."""
-    path = csv_files.write_csv_version(staging_rows(spark, tables_dir), loads.export_folder(spark, "staging_csv"))
-    return csv_files.read_csv(spark, path, schemas.STAGING_ORDERS)
+    folder = loads.export_folder(spark, "staging_csv")
+    csv_files.export_csv(staging_rows(spark, tables_dir), folder)
+    return csv_files.read_export(spark, folder, schemas.STAGING_ORDERS)
 
 
 def project_star_extend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +212,7 @@ def _with_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uniform_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded uniform draw in [0, 1) per raw row, independent of partitioning."""
     df = _with_identity(spark, tables_dir)
-    return df.select("order_id", draws.uniform(SEED, "draw", F.col("_row_file"), F.col("_row_index")).alias("u"))
+    return df.select("order_id", draws.uniform(SEED, "draw", F.col("_row_hash"), F.col("_row_copy")).alias("u"))
 
 
 def synthetic_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:

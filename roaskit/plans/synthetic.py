@@ -14,7 +14,7 @@ DEFAULT_SEED = 20240601
 
 def _orders_with_identity(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     scan = tables.with_row_identity(tables.read_transactions(spark, tables_dir))
-    return scan.select(*columns, "_row_file", "_row_index")
+    return scan.select(*columns, "_row_hash", "_row_copy")
 
 
 def inject_order_defects(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -82,6 +82,16 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def move_entries(spark: SparkSession, source: str, target: str, names: list[str]) -> None:
+    """Move files or folders from one folder of the cluster file system to another."""
+    for name in names:
+        old, fs = _fs_path(spark, os.path.join(source, name))
+        new, _ = _fs_path(spark, os.path.join(target, name))
+        fs.mkdirs(new.getParent())
+        if not fs.rename(old, new):
+            raise OSError(f"could not move {old} to {new}")
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory (spilling to disk) while the block runs, then release it.

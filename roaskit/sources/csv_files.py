@@ -3,9 +3,10 @@
 Reads use a declared schema (never inference), bind columns by position,
 treat doubled quotes as escapes and fail on the first malformed record.
 
-Exports never delete: each export is written to a new version folder inside
-the target folder, and the newest folder with Spark's ``_SUCCESS`` marker is
-the current export. A failed export leaves the previous one current.
+Exports never delete. An export is written to a hidden folder inside the target
+folder first. When it is complete, the files of the earlier export move to
+another hidden folder and the new ones take their place, so that reading the
+target folder gives the current export alone. A failed write changes nothing.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from roaskit.schemas import RAW_MARKETING_FIELDS, RAW_ORDER_FIELDS
-from roaskit.session import list_dir
+from roaskit.session import list_dir, move_entries
 
 CSV_OPTIONS = {
     "header": "true",
@@ -57,17 +58,32 @@ def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return out
 
 
-def write_csv_version(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as CSV with a header into a new version folder; return its path."""
-    path = os.path.join(folder, f"export-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
-    return path
+def _text_columns(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
 
 
-def current_csv_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest complete export in ``folder``, or None."""
-    for name in sorted((n for n in list_dir(spark, folder) if n.startswith("export-")), reverse=True):
-        path = os.path.join(folder, name)
-        if "_SUCCESS" in list_dir(spark, path):
-            return path
-    return None
\ No newline at end of file
+def export_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as CSV with a header so that ``folder`` holds exactly this export.
+
+    Line breaks in text are written as backslash and n or r, and a backslash as
+    two, so that each row is one line; ``read_export`` undoes this.
+    """
+    spark, name = df.sparkSession, f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    written, replaced = os.path.join(folder, f"_export-{name}"), os.path.join(folder, f"_replaced-{name}")
+    for c in _text_columns(df.schema):
+        for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+            df = df.withColumn(c, F.replace(F.col(c), F.lit(plain), F.lit(escaped)))
+    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(written)
+    visible = lambda path: [n for n in list_dir(spark, path) if n[0] not in "_."]
+    move_entries(spark, folder, replaced, visible(folder))
+    move_entries(spark, written, folder, visible(written))
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read the current export of ``folder`` with its text as it was before ``export_csv``."""
+    rows = read_csv(spark, folder, schema)
+    for c in _text_columns(schema):
+        parts = F.transform(F.split(c, r"\\\\", -1), lambda part: F.replace(
+            F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+        rows = rows.withColumn(c, F.array_join(parts, "\\"))
+    return rows

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -36,11 +37,10 @@ def read_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_lines")
 
 
-def with_row_identity(scan: DataFrame) -> DataFrame:
-    """Add ``_row_file`` and ``_row_index``: the Parquet file name and the row's
-    position in it. Together they identify a row whatever the partitioning, and
-    stay the same when a task is retried. Call on a DataFrame read straight
-    from Parquet."""
-    from pyspark.sql import functions as F
-
-    return scan.select("*", F.col("_metadata.file_name").alias("_row_file"), F.col("_metadata.row_index").alias("_row_index"))
+def with_row_identity(rows: DataFrame) -> DataFrame:
+    """Add ``_row_hash`` and ``_row_copy``: a hash of the row's values and its
+    number among equal rows. Together they tell all rows apart, exact copies
+    included, whatever files and partitions the rows lie in."""
+    hashed = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+    equal = Window.partitionBy("_row_hash").orderBy(*rows.columns)
+    return hashed.withColumn("_row_copy", F.row_number().over(equal))

@@ -16,6 +16,7 @@ rerun adds nothing and nothing is deleted.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import time
@@ -27,16 +28,14 @@ from roaskit.session import list_dir, warehouse_dir
 
 ZONE_PREFIX_CONF = "spark.roaskit.zonePrefix"
 _VERSION = re.compile(r"^(?P<name>.+)__v(?P<stamp>\d{13})[0-9a-f]{6}$")
-_WRITTEN_HERE: set[str] = set()
 
 
 class Zones:
     """Names and writes the zone tables of one deployment."""
 
-    def __init__(self, spark: SparkSession, prefix: str | None = None, keep_versions: int = 2):
+    def __init__(self, spark: SparkSession, prefix: str | None = None):
         self.spark = spark
         self.prefix = prefix if prefix is not None else spark.conf.get(ZONE_PREFIX_CONF, "roaskit")
-        self.keep_versions = keep_versions
 
     def database(self, zone: str) -> str:
         """Catalog database of a zone."""
@@ -52,28 +51,29 @@ class Zones:
         return db
 
     def replace(self, df: DataFrame, zone: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace ``zone.table`` with ``df`` and return the rows as written."""
+        """Replace ``zone.table`` with ``df`` and return the rows as written.
+
+        Earlier versions stay, since callers may still read them; see ``old_versions``.
+        """
         db = self._ensure(zone)
         version = f"{table}__v{int(time.time() * 1000):013d}{uuid.uuid4().hex[:6]}"
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{db}.{version}")
-        _WRITTEN_HERE.add(f"{db}.{version}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {db}.{table} AS SELECT * FROM {db}.{version}")
-        self._drop_old_versions(db, table)
         return self.spark.table(f"{db}.{version}")
 
-    def _drop_old_versions(self, db: str, table: str) -> None:
-        versions = []
-        for row in self.spark.sql(f"SHOW TABLES IN {db} LIKE '{table}__v*'").collect():
-            m = _VERSION.match(row.tableName)
-            if m and m.group("name") == table:
-                versions.append(row.tableName)
-        for old in sorted(versions)[: -self.keep_versions]:
-            if f"{db}.{old}" in _WRITTEN_HERE:
-                self.spark.sql(f"DROP TABLE IF EXISTS {db}.{old}")
-                _WRITTEN_HERE.discard(f"{db}.{old}")
+    def old_versions(self, zone: str, table: str, days: float) -> list[str]:
+        """Qualified names of the versions replaced at least ``days`` ago, whichever process wrote them.
+
+        A retention job of the deployment drops them once nothing reads them any more.
+        """
+        db = self._ensure(zone)
+        names = [row.tableName for row in self.spark.sql(f"SHOW TABLES IN {db} LIKE '{table}__v*'").collect()]
+        stamps = sorted((int(m["stamp"]), n) for n in names if (m := _VERSION.match(n)) and m["name"] == table)
+        latest = time.time() * 1000 - days * 86_400_000
+        return [f"{db}.{name}" for (_, name), (replaced, _) in itertools.pairwise(stamps) if replaced <= latest]
 
     def read(self, zone: str, table: str) -> DataFrame:
         """Current version of a zone table, through its view."""
@@ -102,22 +102,3 @@ class Zones:
         path = os.path.join(base, f"attempt={uuid.uuid4().hex}")
         df.write.mode("errorifexists").parquet(path)
         return path
-
-    def committed_loads(self, zone: str, table: str) -> list[str]:
-        """Folders of the complete loads of ``zone.table``, one per load id."""
-        root = self.loads_path(zone, table)
-        out = []
-        for load in sorted(p for p in list_dir(self.spark, root) if p.startswith("load_id=")):
-            base = os.path.join(root, load)
-            for attempt in sorted(list_dir(self.spark, base)):
-                if "_SUCCESS" in list_dir(self.spark, os.path.join(base, attempt)):
-                    out.append(os.path.join(base, attempt))
-                    break
-        return out
-
-    def read_loads(self, zone: str, table: str, schema) -> DataFrame:
-        """All complete loads of ``zone.table`` (empty with ``schema`` when there are none)."""
-        paths = self.committed_loads(zone, table)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)

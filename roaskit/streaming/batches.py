@@ -19,8 +19,13 @@ from roaskit.session import list_dir
 
 
 def per_trigger_options(files_per_batch: int | None) -> dict[str, str]:
-    """File-source options: all new files per trigger unless a limit is given."""
-    return {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    """File-source options: all new files per trigger unless a limit is given.
+
+    By default Spark passes over files a week older than the newest one it has
+    seen; a late delivery must count however old it is.
+    """
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    return {"maxFileAge": "36500d", **limit}
 
 
 def _committed(spark: SparkSession, batch_dir: str) -> str | None:

@@ -160,6 +160,7 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
     def sink(batch: DataFrame, batch_id: int) -> None:
         """Add this batch's deltas to the previous snapshot and write it once."""
         session = batch.sparkSession
+        batch.persist()  # read twice below; the per-order state must run once
         batch_totals = batch.groupBy(parse_ymd("date_text").alias("date")).agg(
             F.sum("revenue").alias("total_revenue"), F.sum("orders").alias("total_orders"))
         previous = _latest_snapshot(session, root, SALES_TOTALS, before=batch_id)
@@ -171,6 +172,7 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
             _write_touched_gold(session, out_dir, batch_totals.select("date"), "sales", batch_id)
         finally:
             totals.unpersist()
+            batch.unpersist()
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

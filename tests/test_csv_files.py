@@ -62,4 +62,12 @@ def test_export_then_read_back(spark, folder):
                                  "total_conversions bigint, ROAS double, CPA double")
     back = loads.export_gold(spark, gold, os.path.join(folder, "export"))
     assert back.collect() == gold.collect()
-    assert csv_files.current_csv_version(spark, os.path.join(folder, "export")) is not None
+    loads.export_gold(spark, gold, os.path.join(folder, "export"))
+    assert csv_files.read_csv(spark, os.path.join(folder, "export"), gold.schema).count() == 1
+
+
+def test_exported_text_survives_line_breaks(spark, folder):
+    rows = spark.createDataFrame([("a\nb\r\n", 1), ("c\\n\\\\", 2), (None, 3), ('"q", x', 4)], "customer_email string, n int")
+    csv_files.export_csv(rows, os.path.join(folder, "breaks"))
+    back = csv_files.read_export(spark, os.path.join(folder, "breaks"), rows.schema)
+    assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)

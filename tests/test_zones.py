@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from roaskit.sources.zones import Zones
 
 
-def test_replace_keeps_two_versions_and_moves_the_view(spark):
+def test_replace_moves_the_view_and_keeps_results_readable(spark):
     zones = Zones(spark, prefix="zonetest")
-    for i in range(4):
-        zones.replace(spark.createDataFrame([(i,)], "x int"), "gold", "t")
+    written = [zones.replace(spark.createDataFrame([(i,)], "x int"), "gold", "t") for i in range(4)]
+    assert [df.first().x for df in written] == [0, 1, 2, 3]
     assert [r.x for r in zones.read("gold", "t").collect()] == [3]
-    versions = [t.name for t in spark.catalog.listTables(zones.database("gold")) if t.name.startswith("t__v")]
-    assert len(versions) == 2
+    old = Zones(spark, prefix="zonetest").old_versions("gold", "t", days=0)
+    assert [spark.table(name).first().x for name in old] == [0, 1, 2]
+    assert zones.old_versions("gold", "t", days=1) == []
 
 
 def test_loads_are_written_once(spark):
@@ -22,11 +23,4 @@ def test_loads_are_written_once(spark):
     again = zones.write_load(rows.withColumn("v", F.lit(2.0)), "raw", "loads", "load-1")
     assert first == again
     zones.write_load(rows, "raw", "loads", "load-2")
-    got = zones.read_loads("raw", "loads", rows.schema)
-    assert sorted(tuple(r) for r in got.collect()) == [("a", 1.0), ("a", 1.0)]
-
-
-def test_empty_loads_have_the_schema(spark):
-    zones = Zones(spark, prefix="zonetest")
-    schema = spark.createDataFrame([], "k string").schema
-    assert zones.read_loads("raw", "nothing_here", schema).columns == ["k"]
+    assert spark.read.parquet(first).collect() == [("a", 1.0)]
