@@ -98,7 +98,7 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Staging totals are summed from the daily sales and raw spend from the daily
     marketing totals (null dates included); both are checkpointed (one row per
-    day), so each raw table is read once.
+    day), so that later steps read those instead of the raw tables.
     """
     raw = tables.read_transactions(spark, tables_dir)
     campaigns = tables.read_campaign_results(spark, tables_dir)
