@@ -8,12 +8,13 @@ reduces each customer to one row per month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roaskit.functions.checks import strip_white_space
 from roaskit.functions.dates import month_start
 from roaskit.functions.ratios import safe_divide
+from roaskit.operators.numbering import number_rows
 from roaskit.operators.topk import top_ranked
 
 
@@ -37,6 +38,31 @@ def top_customers_by_revenue(summary: DataFrame, n: int = 100) -> DataFrame:
     return top_ranked(summary, n, [("revenue", True), ("customer_email", False)], ["customer_email", "orders", "revenue"])
 
 
+def customer_rfm_scores(summary: DataFrame) -> DataFrame:
+    """customer_email with scores from 1 to 5 for recency, frequency and revenue.
+
+    A score is 1 plus the whole part of five times the share of customers with a
+    strictly smaller value, so equal values share a score. It only depends on
+    whether the value exceeds those at four places of the sorted customers; the
+    sort is split over many tasks when there are many of them. ``summary`` is read
+    several times and should be stored.
+    """
+    customers = summary.count()
+    places = [-(-k * customers // 5) for k in range(1, 5)]
+
+    def score(measure: Column) -> Column:
+        values = summary.select(F.lit(0).alias("all"), measure.alias("value"))
+        numbered = number_rows(values, "all", [F.col("value").asc_nulls_first()], "place")
+        at = {r["place"]: r["value"] for r in numbered.where(F.col("place").isin(places)).collect()}
+        cuts = [at.get(place) for place in places]
+        return sum(((measure.isNotNull() if cut is None else F.coalesce(measure > F.lit(cut), F.lit(False))).cast("int")
+                    for cut in cuts), F.lit(1))
+
+    return summary.select(
+        "customer_email", score(F.col("last_order")).alias("recency_score"), score(F.col("orders")).alias("frequency_score"),
+        score(F.round("revenue", 2)).alias("monetary_score"))
+
+
 def customer_monthly_cohorts(staging: DataFrame) -> DataFrame:
     """Customers grouped by the month of their first order, active in each later month."""
     monthly = (

@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roaskit.operators import approx, cleaning, daily, lateness, quality
-from roaskit.plans.core import GOLD_DAILY_SQL, STAGING_ORDERS_SQL, staging_rows
+from roaskit.operators import approx, cleaning, daily, history, lateness, quality, refunds, repeated_spend
+from roaskit.plans.core import GOLD_DAILY_SQL, LATEST_ORDER_ROWS_SQL, STAGING_ORDERS_SQL, staging_rows
+from roaskit.session import checkpoint_dir
 from roaskit.sources import tables
+from roaskit.sources.zones import Zones
 
 GOLD_CUTOFF = "2026-01-01T00:00:00Z"
+GOLD_HISTORY = ("gold", "marketing_roi_history")
 
 
 def transactions_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +82,33 @@ def gold_as_of_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_as_of(spark, tables_dir, GOLD_CUTOFF)
 
 
+def gold_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the gold table as every past daily refresh left it, partitioned by refresh date.
+
+    There is a refresh for each UTC date on which rows landed. Both sides' changes
+    hold at most one row per gold date and refresh date, and are stored.
+    """
+    raw, campaigns = tables.read_transactions(spark, tables_dir), tables.read_campaign_results(spark, tables_dir)
+    checkpoint_dir(spark)
+    landed = raw.select("landed_at").unionByName(campaigns.select("landed_at"))
+    refresh_dates = [r[0] for r in landed.select(lateness.utc_date("landed_at")).distinct().collect()]
+    versions = history.gold_history(
+        history.sales_changes(raw).checkpoint(), history.marketing_changes(campaigns).checkpoint(), sorted(refresh_dates))
+    written = Zones(spark).replace(versions.repartition("refresh_date"), *GOLD_HISTORY, partition_by=["refresh_date"])
+    return written.select(*versions.columns)
+
+
+def refund_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunded orders and the revenue they take back, per date of the refund."""
+    return refunds.refund_daily(tables.read_transactions(spark, tables_dir))
+
+
+def repeated_spend_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gold date, the ad spend that repeated campaign rows count again, and the ROAS without it."""
+    sales = daily.daily_sales(staging_rows(spark, tables_dir))
+    return repeated_spend.repeated_spend_impact(sales, tables.read_campaign_results(spark, tables_dir))
+
+
 # DuckDB SQL stating what each job above returns; tests compare the two.
 
 TRANSACTIONS_QUALITY_SUMMARY_SQL = """
@@ -199,3 +229,48 @@ SELECT date_trunc('month', transaction_date)::DATE AS month_start, amount,
        count(*) OVER (PARTITION BY date_trunc('month', transaction_date)) AS n
 FROM ({STAGING_ORDERS_SQL}) s WHERE transaction_date IS NOT NULL
 """
+
+GOLD_TABLE_HISTORY_SQL = """
+WITH orders AS (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed FROM transactions),
+campaigns AS (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed FROM campaign_results),
+refreshes AS (SELECT landed AS refresh_date FROM orders UNION SELECT landed FROM campaigns),
+latest AS (
+  SELECT refresh_date, order_id, customer_email, amount, transaction_date FROM orders JOIN refreshes ON landed <= refresh_date
+  QUALIFY row_number() OVER (PARTITION BY refresh_date, order_id ORDER BY transaction_date DESC NULLS LAST,
+                             amount DESC NULLS LAST, customer_email ASC NULLS LAST) = 1),
+valid AS (SELECT * FROM latest WHERE amount > 0 AND NOT isnan(amount) AND customer_email LIKE '%@%'),
+sales AS (
+  SELECT refresh_date, CAST(strptime(trim(transaction_date), '%Y-%m-%d') AS DATE) AS date,
+         sum(amount) AS total_revenue, count(*) AS total_orders
+  FROM valid GROUP BY ALL),
+marketing AS (
+  SELECT refresh_date, CAST(strptime(trim(c.date), '%Y-%m-%d') AS DATE) AS date, sum(ad_spend) AS total_spend,
+         CAST(sum(clicks) AS BIGINT) AS total_clicks, CAST(sum(conversions) AS BIGINT) AS total_conversions
+  FROM campaigns c JOIN refreshes ON landed <= refresh_date GROUP BY ALL)
+SELECT refresh_date, date, total_revenue, total_orders, total_spend, total_clicks, total_conversions,
+       CASE WHEN total_spend = 0 THEN NULL ELSE total_revenue / total_spend END AS ROAS, total_spend / total_orders AS CPA
+FROM sales JOIN marketing USING (refresh_date, date)
+"""
+
+REFUND_DAILY_SQL = f"""
+SELECT CAST(strptime(trim(transaction_date), '%Y-%m-%d') AS DATE) AS date,
+       count(*) AS refunded_orders, sum(-amount) AS refunded_revenue
+FROM ({LATEST_ORDER_ROWS_SQL}) latest
+WHERE amount < 0 AND EXISTS (
+  SELECT 1 FROM transactions t
+  WHERE t.order_id = latest.order_id AND t.amount = -latest.amount AND t.customer_email LIKE '%@%')
+GROUP BY 1
+"""
+
+REPEATED_SPEND_IMPACT_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id, ad_spend, clicks, conversions, date, source_file, landed_at) AS copy
+  FROM campaign_results),
+spend AS (
+  SELECT CAST(strptime(trim(date), '%Y-%m-%d') AS DATE) AS date, count(*) FILTER (WHERE copy > 1) AS repeated_rows,
+         coalesce(sum(ad_spend) FILTER (WHERE copy > 1), 0.0) AS repeated_spend, sum(ad_spend) FILTER (WHERE copy = 1) AS single_spend
+  FROM numbered GROUP BY 1)
+SELECT g.date, g.total_spend, g.ROAS, repeated_rows, repeated_spend, single_spend,
+       CASE WHEN single_spend = 0 THEN NULL ELSE g.total_revenue / single_spend END AS single_ROAS
+FROM ({GOLD_DAILY_SQL}) g JOIN spend ON g.date = spend.date
+"""

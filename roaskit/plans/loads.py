@@ -53,6 +53,11 @@ def landing_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Zones(spark).replace(report, *FILE_REPORT)
 
 
+def malformed_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every malformed line of the landed files with its fault, so that rejected files can be repaired."""
+    return landing.malformed_lines(tables.read_landing_lines(spark, tables_dir))
+
+
 def refresh_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily full refresh from the landed files alone.
 

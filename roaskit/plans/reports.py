@@ -62,6 +62,12 @@ def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.top_customers_by_revenue(cust.customer_order_summary(staging_rows(spark, tables_dir)))
 
 
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every customer, to choose audiences for campaigns."""
+    checkpoint_dir(spark)
+    return cust.customer_rfm_scores(cust.customer_order_summary(staging_rows(spark, tables_dir)).checkpoint())
+
+
 def customer_monthly_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cohort retention of customers."""
     return cust.customer_monthly_cohorts(staging_rows(spark, tables_dir))
@@ -317,3 +323,12 @@ TOP_DAYS_BY_ROAS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY ROAS DESC, date DESC) AS INTEGER) AS rank, date, ROAS, total_revenue, total_spend
 FROM ({GOLD_DAILY_SQL}) g WHERE ROAS IS NOT NULL ORDER BY ROAS DESC, date DESC LIMIT 10
 """
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH customers AS (SELECT customer_email, last_order, orders, round(revenue, 2) AS revenue FROM ({CUSTOMER_ORDER_SUMMARY_SQL}) s)
+SELECT customer_email,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM customers
+"""

@@ -58,18 +58,24 @@ def landing_date_of(path: Column) -> Column:
 
 
 def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """All lines of one feed with ``is_data``, their fields ``_f`` and a ``malformed`` flag."""
+    """All lines of one feed with ``is_data``, their fields ``_f``, a ``malformed`` flag and the first ``reason`` for it."""
     fields = F.col("_f")
     field = {name: F.get(fields, i) for i, name in enumerate(feed.fields)}
-    bad = (F.size(fields) != len(feed.fields)) | has_unterminated_quote(F.col("line")) | field[feed.key].isNull()
+    bad_number = F.lit(False)
     for name in feed.decimals:
-        bad = bad | (field[name].isNotNull() & ~is_decimal_text(field[name]))
+        bad_number = bad_number | (field[name].isNotNull() & ~is_decimal_text(field[name]))
     for name in feed.wholes:
-        bad = bad | (field[name].isNotNull() & (~is_whole_text(field[name]) | field[name].try_cast("bigint").isNull()))
+        bad_number = bad_number | (field[name].isNotNull() & (~is_whole_text(field[name]) | field[name].try_cast("bigint").isNull()))
+    reason = (
+        F.when(has_unterminated_quote(F.col("line")), "open_quote")
+        .when(F.size(fields) != len(feed.fields), "field_count")
+        .when(field[feed.key].isNull(), "null_key")
+        .when(bad_number, "bad_number")
+    )
     is_data = (F.col("line_no") > 1) & (F.col("line") != "")
     split = lines.where(F.col("file_path").startswith(feed.prefix)).select(
         "file_path", "line_no", "line", is_data.alias("is_data"), parse_fields(F.col("line")).alias("_f"))
-    return split.select("*", (F.col("is_data") & F.coalesce(bad, F.lit(True))).alias("malformed"))
+    return split.select("*", reason.alias("reason")).withColumn("malformed", F.col("is_data") & F.col("reason").isNotNull())
 
 
 def _typed(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -102,6 +108,15 @@ def file_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """file_path, line_no, line and reason of every malformed line of both feeds.
+
+    The reason is the first that applies: open_quote, field_count, null_key, bad_number.
+    """
+    faults = [_parsed(lines, feed).where("malformed").select("file_path", "line_no", "line", "reason") for feed in FEEDS]
+    return faults[0].unionByName(faults[1])
+
+
 def validate_files(lines: DataFrame) -> DataFrame:
     """The verdict of every landed file of both feeds."""
     return file_verdicts(lines, ORDERS).unionByName(file_verdicts(lines, MARKETING))

@@ -25,6 +25,7 @@ PAIRS = [
     (reports.campaign_attributed_roas, reports.CAMPAIGN_ATTRIBUTED_ROAS_SQL),
     (reports.customer_order_summary, reports.CUSTOMER_ORDER_SUMMARY_SQL),
     (reports.top_customers_by_revenue, reports.TOP_CUSTOMERS_BY_REVENUE_SQL),
+    (reports.customer_rfm_scores, reports.CUSTOMER_RFM_SCORES_SQL),
     (reports.customer_monthly_cohorts, reports.CUSTOMER_MONTHLY_COHORTS_SQL),
     (reports.new_customer_acquisition, reports.NEW_CUSTOMER_ACQUISITION_SQL),
     (reports.email_domain_revenue, reports.EMAIL_DOMAIN_REVENUE_SQL),
@@ -47,6 +48,9 @@ PAIRS = [
     (audits.late_spend_by_day, audits.LATE_SPEND_BY_DAY_SQL),
     (audits.raw_load_audit, audits.RAW_LOAD_AUDIT_SQL),
     (audits.gold_as_of_cutoff, audits.GOLD_AS_OF_CUTOFF_SQL),
+    (audits.gold_table_history, audits.GOLD_TABLE_HISTORY_SQL),
+    (audits.refund_daily, audits.REFUND_DAILY_SQL),
+    (audits.repeated_spend_impact, audits.REPEATED_SPEND_IMPACT_SQL),
 ]
 
 
