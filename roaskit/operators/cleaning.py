@@ -8,7 +8,7 @@ date text fails the job, while text on dropped rows is never parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roaskit.functions.checks import is_valid_order, rejection_reason
@@ -18,14 +18,18 @@ from roaskit.operators.dedup import ORDER_COLUMNS, dedup_latest
 from roaskit.operators.numbering import number_rows
 
 
+def staging_values(row: str = "") -> list[Column]:
+    """The staging columns besides order_id, from raw columns whose names start with ``row``."""
+    return [
+        F.lower(f"{row}customer_email").alias("customer_email"),
+        F.col(f"{row}amount").cast("double").alias("amount"),
+        parse_ymd(f"{row}transaction_date", "transaction_date").alias("transaction_date"),
+    ]
+
+
 def normalize_orders(valid: DataFrame) -> DataFrame:
     """Lower-case the email and parse the date of validated latest rows."""
-    return valid.select(
-        "order_id",
-        F.lower("customer_email").alias("customer_email"),
-        F.col("amount").cast("double").alias("amount"),
-        parse_ymd("transaction_date", "transaction_date").alias("transaction_date"),
-    )
+    return valid.select("order_id", *staging_values())
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

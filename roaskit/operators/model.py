@@ -24,11 +24,11 @@ MIN_ROWS = len(FEATURES) + 1
 
 @dataclass(frozen=True)
 class RoasModel:
-    """Fitted coefficients of the ROAS model and the number of rows they were fitted on."""
+    """Fitted coefficients of the ROAS model and the number of rows they were fitted on, if known."""
 
     intercept: float
     coefficients: tuple[float, ...]
-    training_rows: int
+    training_rows: int | None = None
     features: tuple[str, ...] = FEATURES
 
     def terms(self) -> list[tuple[str, float]]:
@@ -90,6 +90,12 @@ def fit(gold: DataFrame, features=FEATURES, label: str = LABEL) -> tuple[RoasMod
     return model, mllib
 
 
+def load(folder: str) -> RoasModel:
+    """The model saved in ``folder``, ready for scoring."""
+    saved = LinearRegressionModel.load(folder)
+    return RoasModel(float(saved.intercept), tuple(float(c) for c in saved.coefficients))
+
+
 def coefficients(spark: SparkSession, model: RoasModel) -> DataFrame:
     """One row per term (intercept, then each feature) with its coefficient and the training row count."""
     return spark.createDataFrame(

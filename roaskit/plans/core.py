@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roaskit.functions.checks import is_valid_order
+from roaskit.functions.dates import parse_ymd
+from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators import cleaning, daily, dedup
 from roaskit.operators.combine import single_row
 from roaskit.sources import tables
@@ -96,17 +99,26 @@ def gold_unmatched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row reconciling order revenue and ad spend from raw through staging to gold.
 
-    Staging totals are summed from the daily sales and raw spend from the daily
-    marketing totals (null dates included); both are checkpointed (one row per
-    day), so that later steps read those instead of the raw tables.
+    One aggregate per order carries its row count and its latest row. From it come
+    totals per staging date and one row for the orders left out of staging; they are
+    checkpointed, as are the daily marketing totals, and the rest reads only those.
     """
-    raw = tables.read_transactions(spark, tables_dir)
     campaigns = tables.read_campaign_results(spark, tables_dir)
     checkpoint_dir(spark)
-    sales = daily.daily_sales(cleaning.clean_transactions(raw)).checkpoint(eager=True)
+    orders = tables.read_transactions(spark, tables_dir).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.struct(latest_rank_key().alias("key"), is_valid_order().alias("staged"))).alias("latest"))
+    staged = F.col("latest.staged")
+    days = orders.select(
+        "order_id", "rows", staged.alias("staged"), F.when(staged, F.col("latest.key.a")).alias("amount"),
+        F.when(staged, parse_ymd("latest.key.d", "transaction_date")).alias("date"),
+    ).groupBy("staged", "date").agg(
+        F.sum("rows").alias("raw_rows"), F.count("order_id").alias("total_orders"), F.sum("amount").alias("total_revenue"),
+    ).checkpoint(eager=True)
+    sales = days.where("staged").drop("staged", "raw_rows")
     marketing = daily.daily_marketing(campaigns).checkpoint(eager=True)
     gold = daily.marketing_roi(sales, marketing)
-    raw_part = raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("order_id").alias("raw_orders"))
+    raw_part = days.agg(F.coalesce(F.sum("raw_rows"), F.lit(0)).alias("raw_rows"),
+                        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("raw_orders"))
     staging_part = sales.agg(F.sum("total_orders").alias("staging_orders"), F.sum("total_revenue").alias("staging_revenue"))
     gold_part = gold.agg(
         F.sum("total_orders").alias("gold_orders"),

@@ -1,34 +1,32 @@
 """Incremental jobs: landed files merged into existing raw, staging and gold.
 
-Orders merge by the staging rule itself: the latest raw row per order over
-old and new rows wins, then validation decides. Taking the latest row is
-associative, so the merge only needs the previous latest row of each order
-and the new rows; a file applied twice adds copies, which never change the
-latest row, so reruns and restarts give the same tables.
-
-Campaign rows are appended as a load partition whose id is derived from the
-set of landed files; a rerun finds the load committed and adds nothing.
-
-Gold is refreshed only for the dates the new rows touch: old and new dates of
-orders with new rows, and report dates of new campaign rows. Their daily sales
-are totalled again from the merged staging and their daily marketing is the
-previous total plus the new rows' total; every other gold row is kept.
+Finding the latest row of every order is the costly step, and taking the latest
+row is associative: a merge only needs each order's previous latest row and the
+new rows. The latest rows of the raw orders are therefore stored once for each
+state of the raw table, and every delivery reads them instead of the raw rows.
+A file applied twice adds copies, which never change the latest row, so reruns
+and restarts give the same tables.
+
+Campaign rows are appended as a load whose id is derived from the landed lines;
+a rerun finds the load committed and adds nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roaskit import schemas
 from roaskit.functions.checks import is_valid_order
-from roaskit.functions.dates import parse_ymd
+from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators import cleaning, daily, dedup
 from roaskit.plans.loads import GOLD, STAGING, load_id
-from roaskit.sources import landing, tables
 from roaskit.session import persisted
+from roaskit.sources import landing, tables
 from roaskit.sources.zones import Zones
 
 LATEST_ORDERS = ("staging", "latest_order_rows")
@@ -37,32 +35,80 @@ ORDER_COLUMNS = schemas.ORDER_COLUMNS
 MARKETING_COLUMNS = schemas.MARKETING_COLUMNS
 
 
-def merge_orders(latest: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged latest rows, merged staging) from previous latest rows and new raw rows."""
-    merged_latest = dedup.dedup_latest(latest.select(*ORDER_COLUMNS).unionByName(new_rows.select(*ORDER_COLUMNS)))
-    return merged_latest, cleaning.normalize_orders(merged_latest.where(is_valid_order()))
+def latest_orders(spark: SparkSession, tables_dir: str, zones: Zones) -> DataFrame:
+    """The latest raw row of every order, computed once for each state of the raw table's files."""
+    state = tables.files_id(spark, tables_dir, "transactions")
+    latest = dedup.dedup_latest(tables.read_transactions(spark, tables_dir))
+    return spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(zones.write_load(latest, *LATEST_ORDERS, state))
 
 
-def staging_changes(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
-    """Orders whose staging row is inserted, updated or deleted.
+def order_changes(latest: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """order_id, before, after: the latest raw row of each order with new rows, without and with them.
 
-    Only orders with new rows (``touched``: order_id) can change, so both sides
-    are first narrowed to them. Two nulls compare equal.
+    ``before`` is null for orders not seen yet. The stored rows are first narrowed
+    to the orders with new rows.
     """
-    b = before.join(touched, "order_id", "left_semi").select(
-        "order_id", *[F.col(c).alias(f"b_{c}") for c in ORDER_COLUMNS[1:]], F.lit(True).alias("_b"))
-    a = after.join(touched, "order_id", "left_semi").withColumn("_a", F.lit(True))
-    both = b.join(a, "order_id", "full_outer")
-    same = F.lit(True)
-    for c in ORDER_COLUMNS[1:]:
-        same = same & F.col(f"b_{c}").eqNullSafe(F.col(c))
+    new = dedup.dedup_latest(new_rows)
+    old = latest.join(new.select("order_id"), "order_id", "left_semi")
+
+    def side(name: str) -> tuple[Column, Column]:
+        return (F.struct(*(F.col(f"{name}.{c}") for c in ORDER_COLUMNS)),
+                latest_rank_key(f"{name}.transaction_date", f"{name}.amount", f"{name}.customer_email"))
+
+    (old_row, old_rank), (new_row, new_rank) = side("stored"), side("landed")
+    known = F.col("stored.order_id").isNotNull()
+    both = new.alias("landed").join(old.alias("stored"), F.col("landed.order_id") == F.col("stored.order_id"), "left")
+    return both.select(
+        "landed.order_id", F.when(known, old_row).alias("before"),
+        F.when(known & (old_rank >= new_rank), old_row).otherwise(new_row).alias("after"))
+
+
+def merged_staging(latest: DataFrame, changes: DataFrame) -> DataFrame:
+    """Staging orders after a delivery: unchanged orders as stored, the others by their new latest row."""
+    unchanged = latest.join(changes.select("order_id"), "order_id", "left_anti")
+    rows = unchanged.select(*ORDER_COLUMNS).unionByName(changes.select("after.*"))
+    return cleaning.normalize_orders(rows.where(is_valid_order()))
+
+
+def staging_changes(changes: DataFrame) -> DataFrame:
+    """Orders whose staging row a delivery inserts, updates or deletes. Two nulls compare equal."""
+
+    def staged(row: str) -> Column:
+        valid = F.col(row).isNotNull() & is_valid_order(f"{row}.amount", f"{row}.customer_email")
+        return F.when(valid, F.struct(*cleaning.staging_values(f"{row}.")))
+
     change = (
-        F.when(F.col("_b").isNull(), F.lit("insert"))
-        .when(F.col("_a").isNull(), F.lit("delete"))
-        .when(~same, F.lit("update"))
+        F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     )
-    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
-        "order_id", "change", "customer_email", "amount", "transaction_date")
+    return changes.select("order_id", staged("before").alias("old"), staged("after").alias("new")).where(
+        ~F.col("old").eqNullSafe(F.col("new"))).select("order_id", change.alias("change"), "new.*")
+
+
+@contextmanager
+def _delivery(spark: SparkSession, tables_dir: str, zones: Zones) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """(landed lines, latest rows, order changes) of the landed files, kept while the block runs.
+
+    The changes are counted first, so that the joins with them are planned by their size.
+    """
+    latest = latest_orders(spark, tables_dir, zones)
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        with persisted(order_changes(latest, landing.load_orders(lines)[0])) as changes:
+            changes.count()
+            yield lines, latest, changes
+
+
+def merge_incoming_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the landed order files into staging; write and return the merged staging."""
+    zones = Zones(spark)
+    with _delivery(spark, tables_dir, zones) as (_, latest, changes):
+        return zones.replace(merged_staging(latest, changes), *STAGING)
+
+
+def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the staging inserts, updates and deletes the merge makes."""
+    zones = Zones(spark)
+    with _delivery(spark, tables_dir, zones) as (_, _, changes):
+        return zones.replace(staging_changes(changes), *CHANGE_LOG)
 
 
 def _base_key(tables_dir: str) -> str:
@@ -89,83 +135,13 @@ def append_incoming_marketing(spark: SparkSession, tables_dir: str) -> DataFrame
         return appended_campaigns(spark, tables_dir, lines=lines)
 
 
-def _merged(spark: SparkSession, tables_dir: str, zones: Zones, lines: DataFrame | None = None):
-    raw = tables.read_transactions(spark, tables_dir)
-    lines = lines if lines is not None else tables.read_landing_lines(spark, tables_dir)
-    new_rows, _ = landing.load_orders(lines)
-    merged_latest, merged_staging = merge_orders(dedup.dedup_latest(raw), new_rows)
-    zones.replace(merged_latest, *LATEST_ORDERS)
-    return raw, new_rows, zones.replace(merged_staging, *STAGING)
-
-
-def merge_incoming_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the landed order files into staging; write and return the merged staging."""
-    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
-        _, _, staging = _merged(spark, tables_dir, Zones(spark), lines)
-        return staging
-
-
-def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write and return the staging inserts, updates and deletes the merge makes."""
-    zones = Zones(spark)
-    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
-        raw, new_rows, after = _merged(spark, tables_dir, zones, lines)
-        before = cleaning.clean_transactions(raw)
-        touched = new_rows.select("order_id").distinct()
-        return zones.replace(staging_changes(before, after, touched), *CHANGE_LOG)
-
-
-def touched_dates(before: DataFrame, after: DataFrame, touched_orders: DataFrame, new_campaigns: DataFrame) -> DataFrame:
-    """Non-null dates whose gold row can change: old and new dates of orders with new
-    rows, and report dates of new campaign rows. Bounded by the calendar."""
-    old = before.join(touched_orders, "order_id", "left_semi").select(F.col("transaction_date").alias("date"))
-    new = after.join(touched_orders, "order_id", "left_semi").select(F.col("transaction_date").alias("date"))
-    spend = new_campaigns.select(parse_ymd("date", "campaign date").alias("date"))
-    return old.unionByName(new).unionByName(spend).where(F.col("date").isNotNull()).distinct()
-
-
-def _add_nullable(a: str, b: str) -> Column:
-    """a + b where a missing side adds nothing and two nulls stay null."""
-    return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
-
-
-def refresh_gold(gold_before: DataFrame, marketing_before: DataFrame, staging_after: DataFrame,
-                 new_campaigns: DataFrame, dates: DataFrame) -> DataFrame:
-    """Gold after new rows: rows of untouched dates are kept, touched dates are recomputed.
-
-    Daily sales of a touched date are totalled again from the merged staging;
-    its daily marketing is the previous total plus the new rows' total.
-    """
-    dates = F.broadcast(dates)
-    sales = daily.daily_sales(staging_after.join(dates, staging_after["transaction_date"] == dates["date"], "left_semi"))
-    old = marketing_before.join(dates, "date", "left_semi")
-    add = daily.daily_marketing(new_campaigns).join(dates, "date", "left_semi")
-    cols = ["total_spend", "total_clicks", "total_conversions"]
-    merged = old.join(add.select("date", *[F.col(c).alias(f"new_{c}") for c in cols]), "date", "full_outer")
-    marketing = merged.select("date", *[_add_nullable(c, f"new_{c}").alias(c) for c in cols])
-    kept = gold_before.join(dates, "date", "left_anti")
-    return kept.unionByName(daily.marketing_roi(sales, marketing))
-
-
 def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold after the landed files arrive, recomputing only the dates they touch.
+    """Gold after the landed files arrive, from the stored latest rows and the delivery.
 
-    The gold table and daily marketing totals before the files arrived are
-    built from the raw tables; the merged staging comes from the order merge
-    and the new campaign rows from the appended load. The previous staging and
-    the touched dates feed several joins, so each is computed once per run.
+    The stored rows are totalled by day as they are read, so a refresh shuffles the
+    delivery and one row per day, not the orders.
     """
     zones = Zones(spark)
-    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
-        raw, new_rows, staging_after = _merged(spark, tables_dir, zones, lines)
-        with persisted(cleaning.clean_transactions(raw)) as staging_before:
-            base_campaigns = tables.read_campaign_results(spark, tables_dir)
-            marketing_before = daily.daily_marketing(base_campaigns)
-            gold_before = daily.marketing_roi(daily.daily_sales(staging_before), marketing_before)
-            campaigns = appended_campaigns(spark, tables_dir, zones, lines)
-            new_campaigns = campaigns.where(F.col("origin") == "landing").drop("origin")
-            touched = touched_dates(staging_before, staging_after, new_rows.select("order_id").distinct(), new_campaigns)
-            with persisted(touched) as dates:
-                dates.count()
-                return zones.replace(refresh_gold(gold_before, marketing_before, staging_after, new_campaigns, dates), *GOLD)
+    with _delivery(spark, tables_dir, zones) as (lines, latest, changes):
+        campaigns = appended_campaigns(spark, tables_dir, zones, lines)
+        return zones.replace(daily.gold_daily(merged_staging(latest, changes), campaigns), *GOLD)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from roaskit.operators import model as roas
 from roaskit.plans.core import gold_rows
-from roaskit.session import checkpoint_dir, warehouse_dir
+from roaskit.plans.incremental import incremental_gold_refresh
+from roaskit.session import checkpoint_dir, persisted, warehouse_dir
 from roaskit.sources.zones import Zones
 
 PREDICTIONS = ("gold", "roas_predictions")
+REFRESHED_SCORES = ("gold", "refreshed_roas_scores")
 HOLDOUT_START = "2026-01-01"
 
 
@@ -23,20 +25,18 @@ def model_folder(spark: SparkSession) -> str:
     return os.path.join(warehouse_dir(spark), "models", "roas")
 
 
-def fit_and_save(spark: SparkSession, gold: DataFrame) -> roas.RoasModel:
-    """Fit on gold and save the MLlib model in a new version folder for later scoring."""
+def fit_and_save(spark: SparkSession, gold: DataFrame) -> tuple[roas.RoasModel, str]:
+    """Fit on gold and save the MLlib model for later scoring; returns the model and its new version folder."""
     model, mllib = roas.fit(gold)
-    mllib.write().save(os.path.join(model_folder(spark), f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"))
-    return model
+    folder = os.path.join(model_folder(spark), f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
+    mllib.write().save(folder)
+    return model, folder
 
 
 def roas_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the ROAS model fitted on the complete gold rows."""
-    gold = gold_rows(spark, tables_dir).cache()
-    try:
-        return roas.coefficients(spark, fit_and_save(spark, gold))
-    finally:
-        gold.unpersist()
+    with persisted(gold_rows(spark, tables_dir)) as gold:
+        return roas.coefficients(spark, fit_and_save(spark, gold)[0])
 
 
 def roas_model_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +55,14 @@ def roas_model_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Zones(spark).replace(roas.predict(model, gold), *PREDICTIONS)
 
 
+def score_refreshed_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score gold with the landed files merged, by the model saved before they arrived; write the scores next to gold."""
+    with persisted(gold_rows(spark, tables_dir)) as gold:
+        _, folder = fit_and_save(spark, gold)
+    scores = roas.predict(roas.load(folder), incremental_gold_refresh(spark, tables_dir))
+    return Zones(spark).replace(scores.drop("residual"), *REFRESHED_SCORES)
+
+
 def roas_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on gold days before 2026 and measure fit and error on 2026 days."""
     checkpoint_dir(spark)

@@ -6,6 +6,7 @@ column pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def files_id(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """An id of the state of a raw table's files: their paths, sizes and modification times, not their contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(tables_dir, name))
+    row = files.agg(*(F.sum(F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)")) for seed in (1, 2))).first()
+    return hashlib.sha256(f"{row[0]}|{row[1]}".encode()).hexdigest()[:24]
+
+
 def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw orders: order_id, customer_email, amount, transaction_date, source_file, landed_at."""
     return read_table(spark, tables_dir, "transactions")

@@ -77,3 +77,37 @@ def test_full_refresh_from_landed_files_alone(spark, tables_dir, con):
            .replace("FROM campaign_results", "FROM (SELECT campaign_id, ad_spend, CAST(clicks AS BIGINT) AS clicks, "
                     "CAST(conversions AS BIGINT) AS conversions, date FROM landed_campaigns) c"))
     assert_matches_sql(loads.refresh_all_zones(spark, tables_dir), con, sql)
+
+
+def test_deliveries_read_the_stored_latest_rows(spark, data_root, tmp_path):
+    """The latest rows are stored once, and again only after the raw orders change."""
+    from pyspark.sql import functions as F
+
+    from roaskit.sources import tables
+    from roaskit.sources.zones import Zones
+
+    raw = tables.read_transactions(spark, os.path.join(data_root, "sf0.001"))
+    path = tables.table_path(str(tmp_path), "transactions")
+    raw.write.parquet(path)
+    zones = Zones(spark)
+    first = incremental.latest_orders(spark, str(tmp_path), zones)
+    assert first.inputFiles() == incremental.latest_orders(spark, str(tmp_path), zones).inputFiles()
+    # a made-up order lands
+    raw.limit(1).withColumn("order_id", F.lit("made-up")).write.mode("append").parquet(path)
+    assert incremental.latest_orders(spark, str(tmp_path), zones).count() == first.count() + 1
+
+
+def test_refreshed_gold_is_scored_by_the_earlier_model(spark, tables_dir):
+    from roaskit.plans import modeling
+
+    b = {r.term: r.coefficient for r in modeling.roas_model_fit(spark, tables_dir).collect()}
+    scores = {r.date: r.predicted_ROAS for r in modeling.score_refreshed_gold(spark, tables_dir).collect()}
+    gold = incremental.incremental_gold_refresh(spark, tables_dir).collect()
+    assert len(scores) == len(gold)
+    for r in gold:
+        if None in (r.total_spend, r.total_clicks, r.total_conversions):
+            assert scores[r.date] is None
+        else:
+            assert scores[r.date] == pytest.approx(
+                b["intercept"] + b["total_spend"] * r.total_spend + b["total_clicks"] * r.total_clicks
+                + b["total_conversions"] * r.total_conversions, nan_ok=True)
