@@ -21,6 +21,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_parse_ymd(text: Column | str) -> Column:
+    """Parse year-month-day text to a date; null for text that is not one."""
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(YMD_TEXT), F.try_to_date(trimmed, "yyyy-M-d"))
+
+
 def parse_ymd(text: Column | str, what: str = "date") -> Column:
     """Parse year-month-day text to a date; fail the job on text that is not one.
 
@@ -28,11 +34,10 @@ def parse_ymd(text: Column | str, what: str = "date") -> Column:
     rows that a filter removes first is never checked.
     """
     trimmed = F.trim(_col(text))
-    parsed = F.try_to_date(trimmed, "yyyy-M-d")
-    ok = trimmed.rlike(YMD_TEXT) & parsed.isNotNull()
+    parsed = try_parse_ymd(text)
     return (
         F.when(trimmed.isNull(), F.lit(None).cast("date"))
-        .when(ok, parsed)
+        .when(parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"unparseable {what} text: '"), trimmed, F.lit("'"))).cast("date"))
     )
 

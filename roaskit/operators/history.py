@@ -23,6 +23,19 @@ from roaskit.functions.ratios import safe_divide
 from roaskit.operators.lateness import utc_date
 
 
+def signed_totals(amount: str = "amount", sign: str = "sign") -> list[Column]:
+    """revenue, endless and orders of rows that enter (sign 1) or leave (sign -1) a total.
+
+    Orders of infinite amount are counted as endless, since taking one out of a sum would not undo it.
+    """
+    is_endless = F.col(amount) == float("inf")
+    return [
+        F.sum(F.when(is_endless, 0.0).otherwise(F.col(amount) * F.col(sign))).alias("revenue"),
+        F.sum(F.when(is_endless, F.col(sign)).otherwise(0)).alias("endless"),
+        F.sum(sign).alias("orders"),
+    ]
+
+
 def sales_changes(raw: DataFrame) -> DataFrame:
     """date, refresh_date and what that refresh changed: revenue, endless (orders of infinite amount), orders."""
     row = F.struct(latest_rank_key().alias("key"), is_valid_order().alias("valid"))
@@ -39,11 +52,7 @@ def sales_changes(raw: DataFrame) -> DataFrame:
             F.lit(sign).cast("long").alias("sign")))
 
     changes = states.select("refresh_date", F.inline(F.array_compact(F.array(change("old", -1), change("new", 1)))))
-    is_endless = F.col("amount") == float("inf")
-    return changes.where(F.col("date").isNotNull()).groupBy("date", "refresh_date").agg(
-        F.sum(F.when(is_endless, 0.0).otherwise(F.col("amount") * F.col("sign"))).alias("revenue"),
-        F.sum(F.when(is_endless, F.col("sign")).otherwise(0)).alias("endless"),
-        F.sum("sign").alias("orders"))
+    return changes.where(F.col("date").isNotNull()).groupBy("date", "refresh_date").agg(*signed_totals())
 
 
 def marketing_changes(campaigns: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ ORDER_COLUMNS = schemas.ORDER_COLUMNS
 MARKETING_COLUMNS = schemas.MARKETING_COLUMNS
 
 
-def latest_orders(spark: SparkSession, tables_dir: str, zones: Zones) -> DataFrame:
+def latest_orders(spark: SparkSession, tables_dir: str, zones: Zones | None = None) -> DataFrame:
     """The latest raw row of every order, computed once for each state of the raw table's files."""
+    zones = zones or Zones(spark)
     state = tables.files_id(spark, tables_dir, "transactions")
     latest = dedup.dedup_latest(tables.read_transactions(spark, tables_dir))
     return spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(zones.write_load(latest, *LATEST_ORDERS, state))

@@ -45,20 +45,35 @@ def write_once(df: DataFrame, root: str, batch_id: int) -> bool:
     return True
 
 
-def committed_paths(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the committed batches under ``root``, in batch order."""
-    out = []
-    for name in sorted(list_dir(spark, root)):
-        if name.startswith("batch_id="):
-            path = _committed(spark, os.path.join(root, name))
-            if path:
-                out.append(path)
-    return out
-
-
-def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All committed batches in one scan, with a ``batch_id`` column taken from the path."""
-    paths = committed_paths(spark, root)
+def batch_of(path: str) -> int:
+    """The batch id in the path of a committed batch."""
+    return int(path.split("batch_id=")[1].split("/")[0])
+
+
+def committed_paths(spark: SparkSession, root: str, after: int = -1) -> list[str]:
+    """Folders of the committed batches under ``root`` with ids above ``after``, in batch order."""
+    names = sorted(n for n in list_dir(spark, root) if n.startswith("batch_id=") and batch_of(n) > after)
+    return [path for n in names if (path := _committed(spark, os.path.join(root, n)))]
+
+
+def newest_path(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed batch (below batch ``before``), or None. Looks no further back than needed."""
+    for name in sorted(list_dir(spark, root), reverse=True):
+        if name.startswith("batch_id=") and (before is None or batch_of(name) < before):
+            if path := _committed(spark, os.path.join(root, name)):
+                return path
+    return None
+
+
+def newest_snapshot(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The rows of the newest committed batch (below batch ``before``); no rows if there is none."""
+    path = newest_path(spark, root, before)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType, after: int = -1) -> DataFrame:
+    """The committed batches above ``after`` in one scan, with a ``batch_id`` column taken from the path."""
+    paths = committed_paths(spark, root, after)
     if not paths:
         return spark.createDataFrame([], StructType(schema.fields)).withColumn("batch_id", F.lit(0).cast("long"))
     scan = spark.read.schema(schema).parquet(*paths)

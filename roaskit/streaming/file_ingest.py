@@ -5,7 +5,9 @@ of its text lines (file_path, line_no, line); the file source takes new files
 in arrival order. Each micro-batch holds whole files, so the all-or-nothing
 rule of the batch loader applies per batch unchanged: accepted rows are
 appended to the raw rows folder and rejected files (all their lines) to the
-quarantine folder, each written once per batch id.
+quarantine folder, each written once per batch id. Each batch also writes the
+list of all landed files seen so far, and leaves out files on the list of the
+batch before: a landed file counts once, under whatever name it arrives again.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roaskit import schemas
 from roaskit.sources import landing
-from roaskit.streaming.batches import per_trigger_options, read_batches, write_once
+from roaskit.session import persisted
+from roaskit.streaming.batches import newest_snapshot, per_trigger_options, read_batches, write_once
+
+SEEN_FILES = T.StructType([T.StructField("file_path", T.StringType())])
 
 
 def _feed_schema(feed: landing.Feed) -> T.StructType:
@@ -50,14 +55,13 @@ def start_file_ingest(spark: SparkSession, source_dir: str, feed: landing.Feed,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch once under its batch id."""
-        batch.persist()
-        try:
-            rows, rejected = landing.load_feed(batch, feed)
+        seen = newest_snapshot(batch.sparkSession, os.path.join(out_dir, "files"), SEEN_FILES, before=batch_id)
+        with persisted(batch.join(seen, "file_path", "left_anti").select(*batch.columns)) as new:
+            rows, rejected = landing.load_feed(new, feed)
             write_once(rows, os.path.join(out_dir, "rows"), batch_id)
-            rejected_lines = batch.join(rejected.select("file_path"), "file_path", "left_semi")
+            rejected_lines = new.join(rejected.select("file_path"), "file_path", "left_semi")
             write_once(rejected_lines, os.path.join(out_dir, "quarantine"), batch_id)
-        finally:
-            batch.unpersist()
+            write_once(seen.unionByName(new.select("file_path").distinct()), os.path.join(out_dir, "files"), batch_id)
 
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,56 +1,46 @@
 """Keep the gold daily table current while order and campaign rows stream in.
 
-Orders: a stateful operator keyed by order_id keeps each order's latest raw
-row in the state store. When new rows make a different row the latest, it
-emits a retraction of the old row's contribution (if that row was valid) and
-the new row's contribution (if valid), as (date text, revenue, orders)
-deltas. So a revision that invalidates an order removes its revenue and
-count from its old date. Campaign rows are additive: each micro-batch is
-totalled per date with counts of non-null values, so an all-null total stays
-null.
+Orders: the latest row of each order is kept by the same streaming aggregation
+as the staging stream. Each micro-batch holds the orders it changed; joined to
+their previous latest rows they give what leaves and what enters each date, so a
+revision that invalidates an order removes its revenue and count from its old
+date. Campaign rows are additive: each micro-batch is totalled per date with
+counts of non-null values, so an all-null total stays null.
 
 Each side keeps a snapshot of its per-date totals: a micro-batch adds its
-deltas to the previous snapshot and writes the result once under its batch
-id, so its cost is the batch plus one row per day, however long the stream
-has run. Gold is the join of the newest snapshots of both sides; each
-micro-batch also writes the gold rows of the dates it touched.
+changes to the previous snapshot and writes the result once under its batch id.
+Gold is the join of the newest snapshots of both sides; each micro-batch also
+writes the gold rows of the dates it touched, with null totals for dates that
+have no gold row now.
+
+Sales are totalled by date text and parsed when they are read. A malformed date
+only fails readers while an order with it stands, and never stops the stream.
 """
 
 from __future__ import annotations
 
-import math
 import os
-import sys
-import warnings
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roaskit import schemas
-from roaskit.functions.dates import parse_ymd
+from roaskit.functions.checks import is_valid_order
+from roaskit.functions.dates import parse_ymd, try_parse_ymd
 from roaskit.functions.ratios import safe_divide
-from roaskit.streaming.batches import per_trigger_options, committed_paths, write_once
-
-# The per-order state function runs in Python workers; ship this module's
-# functions by value so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from roaskit.operators.history import signed_totals
+from roaskit.session import persisted
+from roaskit.streaming.batches import newest_snapshot, per_trigger_options, write_once
+from roaskit.streaming.staging import changed_orders, latest_orders, record_latest
 
-SALES_DELTA = T.StructType([
+SALES_TOTALS = T.StructType([
     T.StructField("date_text", T.StringType()),
     T.StructField("revenue", T.DoubleType()),
+    T.StructField("endless", T.LongType()),
     T.StructField("orders", T.LongType()),
 ])
-ORDER_STATE = T.StructType([
-    T.StructField("customer_email", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("transaction_date", T.StringType()),
-])
 SPEND_DELTA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("spend", T.DoubleType()),
@@ -62,119 +52,46 @@ SPEND_DELTA = T.StructType([
 ])
 
 
-def _none(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return v
-    return None if pd.isna(v) else v
-
-
-def _later(a: tuple, b: tuple) -> bool:
-    """Whether row a (email, amount, date text) ranks before row b in the latest-row order."""
-    (ea, aa, da), (eb, ab, db) = a, b
-    if da != db:
-        if da is None or db is None:
-            return db is None
-        return da > db
-    if not (aa is None and ab is None):
-        if aa is None or ab is None:
-            return ab is None
-        na, nb = math.isnan(aa), math.isnan(ab)
-        if na or nb:
-            if na != nb:
-                return na
-        elif aa != ab:
-            return aa > ab
-    if ea != eb:
-        if ea is None or eb is None:
-            return eb is None
-        return ea < eb
-    return False
-
-
-def _valid(row: tuple) -> bool:
-    email, amount, _ = row
-    return amount is not None and not math.isnan(amount) and amount > 0 and email is not None and "@" in email
-
-
-def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Outputs with an all-null date make pandas warn about a future concat change
-    # when Spark joins the per-order outputs; the result is unaffected.
-    warnings.filterwarnings("ignore", category=FutureWarning, message=".*concatenation with empty or all-NA.*")
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        # Arrow turns null doubles into NaN, so nulls come with their own flag.
-        for e, a, a_null, d in zip(pdf["customer_email"], pdf["amount"], pdf["amount_is_null"], pdf["transaction_date"]):
-            row = (_none(e), None if a_null else float(a), _none(d))
-            if best is None or _later(row, best):
-                best = row
-    if best == old or best is None:
-        return
-    state.update(best)
-    out = []
-    if old is not None and _valid(old):
-        out.append((old[2], -old[1], -1))
-    if _valid(best):
-        out.append((best[2], best[1], 1))
-    if out:
-        yield pd.DataFrame(out, columns=["date_text", "revenue", "orders"])
-
-
-SALES_TOTALS = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("total_revenue", T.DoubleType()),
-    T.StructField("total_orders", T.LongType()),
-])
-
-
-def _latest_snapshot(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The newest committed per-date snapshot (below batch ``before``), or an empty frame."""
-    paths = committed_paths(spark, root)
-    if before is not None:
-        paths = [p for p in paths if _batch_of(p) < before]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[-1])
+def sales_deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
+    """date_text, revenue, endless, orders: what changed orders take from and add to each date.
 
+    Both frames have the raw order columns, one row per order; ``previous`` has
+    the rows that the changed ones replace.
+    """
+    def part(row: str, sign: int) -> Column:
+        return F.when(is_valid_order(f"{row}.amount", f"{row}.customer_email"), F.struct(
+            F.col(f"{row}.transaction_date").alias("date_text"), F.col(f"{row}.amount").alias("amount"),
+            F.lit(sign).cast("long").alias("sign")))
 
-def _batch_of(path: str) -> int:
-    return int(path.split("batch_id=")[1].split("/")[0])
+    both = changed.alias("new").join(previous.alias("old"), F.col("new.order_id") == F.col("old.order_id"), "left")
+    parts = both.select(F.inline(F.array_compact(F.array(part("old", -1), part("new", 1)))))
+    return parts.groupBy("date_text").agg(*signed_totals())
 
 
 def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep daily sales current from raw order rows landing in ``source_dir``.
 
-    Each micro-batch adds its (date, revenue, orders) deltas to the previous
-    per-date snapshot and writes the new snapshot once under its batch id, so a
-    batch costs the size of the batch plus one row per day.
+    Each micro-batch adds its changes to the previous per-date snapshot and writes
+    the new snapshot once under its batch id. Previous rows are read from the order
+    rows written by earlier batches, narrowed to the changed orders.
     """
-    raw = spark.readStream.schema(schemas.TRANSACTIONS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
-    rows = raw.select("order_id", "customer_email", "amount", F.col("amount").isNull().alias("amount_is_null"), "transaction_date")
-    deltas = rows.groupBy("order_id").applyInPandasWithState(
-        _order_deltas, SALES_DELTA, ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
-    root = os.path.join(out_dir, "sales_totals")
+    root, orders = os.path.join(out_dir, "sales_totals"), os.path.join(out_dir, "orders")
+    measures = SALES_TOTALS.fieldNames()[1:]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        """Add this batch's deltas to the previous snapshot and write it once."""
+        """Add this batch's changes to the previous snapshot and write it once."""
         session = batch.sparkSession
-        batch.persist()  # read twice below; the per-order state must run once
-        batch_totals = batch.groupBy(parse_ymd("date_text").alias("date")).agg(
-            F.sum("revenue").alias("total_revenue"), F.sum("orders").alias("total_orders"))
-        previous = _latest_snapshot(session, root, SALES_TOTALS, before=batch_id)
-        totals = previous.unionByName(batch_totals).groupBy("date").agg(
-            F.sum("total_revenue").alias("total_revenue"), F.sum("total_orders").alias("total_orders"))
-        totals.persist()
-        try:
+        changed = record_latest(batch, orders, batch_id)
+        previous = latest_orders(session, orders, batch_id - 1, among=changed.select("order_id"))
+        with persisted(sales_deltas(changed, previous)) as deltas:
+            totals = newest_snapshot(session, root, SALES_TOTALS, before=batch_id).unionByName(deltas).groupBy(
+                "date_text").agg(*[F.sum(c).alias(c) for c in measures])
             write_once(totals, root, batch_id)
-            _write_touched_gold(session, out_dir, batch_totals.select("date"), "sales", batch_id)
-        finally:
-            totals.unpersist()
-            batch.unpersist()
+            _write_touched_gold(session, out_dir, deltas.select(try_parse_ymd("date_text").alias("date")), "sales", batch_id)
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = changed_orders(spark, source_dir, files_per_batch).writeStream.outputMode("update")
+    writer = writer.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -198,29 +115,33 @@ def start_spend_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
             F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"), F.count("clicks").alias("clicks_n"),
             F.coalesce(F.sum("conversions"), F.lit(0)).alias("conversions"), F.count("conversions").alias("conversions_n"),
         )
-        previous = _latest_snapshot(session, root, SPEND_DELTA, before=batch_id)
-        totals = previous.unionByName(per_day).groupBy("date").agg(*[F.sum(c).alias(c) for c in measures])
-        totals.persist()
-        try:
+        with persisted(per_day):
+            totals = newest_snapshot(session, root, SPEND_DELTA, before=batch_id).unionByName(per_day).groupBy(
+                "date").agg(*[F.sum(c).alias(c) for c in measures])
             write_once(totals, root, batch_id)
             _write_touched_gold(session, out_dir, per_day.select("date"), "marketing", batch_id)
-        finally:
-            totals.unpersist()
 
     writer = raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current daily sales: the newest snapshot, dates with at least one valid order."""
-    totals = _latest_snapshot(spark, os.path.join(out_dir, "sales_totals"), SALES_TOTALS)
-    return totals.where(F.col("total_orders") > 0)
+def daily_sales(spark: SparkSession, out_dir: str, strict: bool = True) -> DataFrame:
+    """Current daily sales: the newest snapshot, dates with at least one valid order.
+
+    Standing orders with malformed date text fail the read, or are left out if not ``strict``.
+    """
+    standing = newest_snapshot(spark, os.path.join(out_dir, "sales_totals"), SALES_TOTALS).where(F.col("orders") > 0)
+    if not strict:
+        standing = standing.where(try_parse_ymd("date_text").isNotNull())
+    return standing.groupBy(parse_ymd("date_text").alias("date")).agg(
+        F.when(F.sum("endless") > 0, float("inf")).otherwise(F.sum("revenue")).alias("total_revenue"),
+        F.sum("orders").alias("total_orders"))
 
 
 def daily_marketing(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current daily marketing totals from the newest snapshot."""
-    totals = _latest_snapshot(spark, os.path.join(out_dir, "spend_totals"), SPEND_DELTA)
+    totals = newest_snapshot(spark, os.path.join(out_dir, "spend_totals"), SPEND_DELTA)
     return totals.select(
         "date",
         F.when(F.col("spend_n") > 0, F.col("spend")).alias("total_spend"),
@@ -229,9 +150,9 @@ def daily_marketing(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def gold(spark: SparkSession, out_dir: str) -> DataFrame:
+def gold(spark: SparkSession, out_dir: str, strict: bool = True) -> DataFrame:
     """The gold daily table from the newest snapshots of both sides."""
-    joined = daily_sales(spark, out_dir).join(daily_marketing(spark, out_dir), "date", "inner")
+    joined = daily_sales(spark, out_dir, strict).join(daily_marketing(spark, out_dir), "date", "inner")
     return joined.select(
         "date", "total_revenue", "total_orders", "total_spend", "total_clicks", "total_conversions",
         safe_divide("total_revenue", "total_spend").alias("ROAS"),
@@ -240,7 +161,10 @@ def gold(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _write_touched_gold(spark: SparkSession, out_dir: str, touched: DataFrame, side: str, batch_id: int) -> None:
-    """Write, once per batch, the current gold rows of the dates a micro-batch touched."""
+    """Write, once per batch, the current gold rows of the dates a micro-batch touched.
+
+    A date without a gold row now is written with null totals, so that its earlier row can be removed.
+    """
     dates = touched.where(F.col("date").isNotNull()).distinct()
-    rows = gold(spark, out_dir).join(dates, "date", "left_semi")
-    write_once(rows, os.path.join(out_dir, f"gold_updates_{side}"), batch_id)
+    rows = dates.join(gold(spark, out_dir, strict=False), "date", "left")
+    write_once(rows.select(*schemas.GOLD_COLUMNS), os.path.join(out_dir, f"gold_updates_{side}"), batch_id)

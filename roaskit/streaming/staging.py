@@ -20,7 +20,7 @@ from roaskit import schemas
 from roaskit.functions.checks import is_valid_order
 from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators.cleaning import normalize_orders
-from roaskit.streaming.batches import per_trigger_options, committed_paths, read_batches, write_once
+from roaskit.streaming.batches import batch_of, newest_path, newest_snapshot, per_trigger_options, read_batches, write_once
 
 
 COMPACT_EVERY = 20
@@ -34,29 +34,29 @@ def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, chec
     Every ``compact_every`` batches the current latest rows are written as a
     compacted snapshot, so reads merge one snapshot and the few batches after it.
     """
-    raw = spark.readStream.schema(schemas.TRANSACTIONS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
-    latest = raw.groupBy("order_id").agg(
-        F.max(F.struct(latest_rank_key().alias("k"), "customer_email", "amount", "transaction_date")).alias("m")
-    ).select("order_id", "m.customer_email", "m.amount", "m.transaction_date")
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch once under its batch id."""
-        write_once(batch, os.path.join(out_dir, "latest"), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, out_dir, batch_id)
+        record_latest(batch, out_dir, batch_id, compact_every)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = changed_orders(spark, source_dir, files_per_batch).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot and the last batch it covers (-1 when none)."""
-    paths = committed_paths(spark, os.path.join(out_dir, "compacted"))
-    if not paths:
-        return None, -1
-    upto = int(paths[-1].split("batch_id=")[1].split("/")[0])
-    return spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(paths[-1]), upto
+def changed_orders(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the orders with new rows and the latest of all their rows so far."""
+    raw = spark.readStream.schema(schemas.TRANSACTIONS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
+    return raw.groupBy("order_id").agg(
+        F.max(F.struct(latest_rank_key().alias("k"), "customer_email", "amount", "transaction_date")).alias("m")
+    ).select("order_id", "m.customer_email", "m.amount", "m.transaction_date")
+
+
+def record_latest(batch: DataFrame, out_dir: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Write a micro-batch of changed orders once, and a compacted snapshot when it is due; returns the batch as written."""
+    write_once(batch, os.path.join(out_dir, "latest"), batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(batch.sparkSession, out_dir, batch_id)
+    return newest_snapshot(batch.sparkSession, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS, before=batch_id + 1)
 
 
 def compact(spark: SparkSession, out_dir: str, upto_batch: int) -> None:
@@ -64,20 +64,23 @@ def compact(spark: SparkSession, out_dir: str, upto_batch: int) -> None:
     write_once(latest_orders(spark, out_dir, upto_batch), os.path.join(out_dir, "compacted"), upto_batch)
 
 
-def latest_orders(spark: SparkSession, out_dir: str, upto_batch: int | None = None) -> DataFrame:
-    """The current latest raw row per order: the row emitted by the newest batch.
+def latest_orders(spark: SparkSession, out_dir: str, upto_batch: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    """The latest raw row per order as of ``upto_batch`` (default: now): the row emitted by the newest batch.
 
-    Reads the newest compacted snapshot plus the batches written after it.
+    Reads the newest compacted snapshot plus the batches written after it. With
+    ``among`` (order_id) only those orders are kept, before anything is shuffled.
     """
-    updates = read_batches(spark, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS)
-    snapshot, covered = _snapshot(spark, out_dir)
+    before = None if upto_batch is None else upto_batch + 1
+    snapshot = newest_path(spark, os.path.join(out_dir, "compacted"), before)
+    covered = batch_of(snapshot) if snapshot else -1
+    updates = read_batches(spark, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS, after=covered)
     if upto_batch is not None:
         updates = updates.where(F.col("batch_id") <= upto_batch)
-        if covered > upto_batch:
-            snapshot, covered = None, -1
-    if snapshot is not None:
-        updates = updates.where(F.col("batch_id") > covered).unionByName(
-            snapshot.withColumn("batch_id", F.lit(covered).cast("long")))
+    if snapshot:
+        updates = updates.unionByName(spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(snapshot).withColumn(
+            "batch_id", F.lit(covered).cast("long")))
+    if among is not None:
+        updates = updates.join(among, "order_id", "left_semi")
     newest = updates.groupBy("order_id").agg(
         F.max_by(F.struct("customer_email", "amount", "transaction_date"), "batch_id").alias("r"))
     return newest.select("order_id", "r.customer_email", "r.amount", "r.transaction_date")

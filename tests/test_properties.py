@@ -108,18 +108,17 @@ def test_landing_matches_line_rules(spark, order_lines, marketing_lines):
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(raw=rows)
 def test_stream_ranking_agrees_with_batch_dedup(spark, raw):
+    """The streams keep the greatest ranking key of an order; the batch jobs sort its rows."""
+    from pyspark.sql import functions as F
+
+    from roaskit.functions.ordering import latest_rank_key
     from roaskit.operators import dedup
-    from roaskit.streaming.gold import _later
 
     df = spark.createDataFrame(raw, SCHEMA)
-    batch = {r.order_id: (r.customer_email, r.amount, r.transaction_date) for r in dedup.dedup_latest(df).collect()}
-    streamed = {}
-    for key, email, amount, date in raw:
-        row = (email, amount, date)
-        if key not in streamed or _later(row, streamed[key]):
-            streamed[key] = row
+    greatest = df.groupBy("order_id").agg(F.max(F.struct(latest_rank_key().alias("k"), *df.columns[1:])).alias("m")).select(
+        "order_id", *(f"m.{c}" for c in df.columns[1:]))
 
-    def norm(d):
-        return {k: tuple("nan" if isinstance(x, float) and x != x else x for x in v) for k, v in d.items()}
+    def norm(rows):
+        return {tuple("nan" if isinstance(x, float) and x != x else x for x in r) for r in rows.collect()}
 
-    assert norm(streamed) == norm(batch)
+    assert norm(greatest) == norm(dedup.dedup_latest(df).select(*df.columns))
