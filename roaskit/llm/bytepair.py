@@ -2,8 +2,8 @@
 
 The vocabulary comes from a ``tokenizers`` JSON file. Texts are encoded by
 ``tiktoken`` with the same vocabulary, which gives the same ids several times
-faster. Long texts are cut where a space follows a non-space character: no
-token ever spans such a point. A long text without such points is encoded by
+faster. Long texts are cut where a space or line break follows a non-space
+character: no token ever spans such a point. A long text without such points is encoded by
 tree concatenation: its words are halved, the halves are encoded in parallel,
 and around each join a growing window is encoded again until its first and last
 token agree with the tokens already there. BPE encodings are decided by
@@ -29,11 +29,11 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 #: Takes any text as one word.
 WHOLE_PATTERN = r"(?s:.+)"
-SAFE_CUT = re.compile(r"(?<=\S) ")
+SAFE_CUT = re.compile(r"(?<=\S)[ \t\n\r]")
 
 
 def cut_at_spaces(text: str, size: int) -> Iterator[str]:
-    """Cut ``text`` into pieces of about ``size`` characters between a non-space and a space.
+    """Cut ``text`` into pieces of about ``size`` characters between a non-space and a space or line break.
 
     A piece is longer than ``size`` only if it has no such point.
     """
@@ -111,6 +111,24 @@ class BytePairEncoder:
             return self._text.encode_to_numpy(piece, allowed_special="all")
         return np.array(self._encode_unsplit(piece), dtype=np.uint32)
 
+    def count_batch(self, pieces: list[str]) -> np.ndarray:
+        """Number of tokens of each piece.
+
+        The pieces are encoded in one go, with a special token after each, which
+        nothing merges across. The pieces may hold that token themselves.
+        """
+        mark = next((t for t in self.special if t[0] not in t[1:]), None)
+        if mark is None:
+            raise ValueError("counting in batches needs a special token to put between texts")
+        unsplit = {i: self.encode_piece(p).size for i, p in enumerate(pieces) if len(p) > 2 * self.piece}
+        short = ["" if i in unsplit else p for i, p in enumerate(pieces)]
+        ids = self._text.encode_to_numpy("".join(p + mark for p in short), allowed_special="all")
+        marks = np.flatnonzero(ids == self.special[mark])[np.cumsum([1 + p.count(mark) for p in short]) - 1]
+        counts = np.diff(marks, prepend=-1) - 1
+        for i, count in unsplit.items():
+            counts[i] = count
+        return counts
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; special strings in it become their special tokens."""
         parts = [self.encode_piece(p) for p in self.pieces(text)]
@@ -128,11 +146,12 @@ class BytePairEncoder:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            words = [part[a:b] for _, (a, b) in self._words.pre_tokenize_str(part)]
-            leaves = [[w[i:i + self.leaf] for i in range(0, len(w), self.leaf)] for w in words]
-            encoded = iter(self._word.encode_ordinary_batch([x for w in leaves for x in w], num_threads=self.threads))
-            for word in leaves:
-                ids += self._concatenate([next(encoded) for _ in word])
+            for _, (start, end) in self._words.pre_tokenize_str(part):
+                if end - start <= self.leaf:
+                    ids += self._word.encode_ordinary(part[start:end])
+                    continue
+                leaves = [part[i:min(i + self.leaf, end)] for i in range(start, end, self.leaf)]
+                ids += self._concatenate(self._word.encode_ordinary_batch(leaves, num_threads=self.threads))
         return ids
 
     def _concatenate(self, parts: list[list[int]]) -> list[int]:

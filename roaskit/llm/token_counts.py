@@ -13,14 +13,15 @@ from roaskit.llm.bytepair import BytePairEncoder, encoder
 
 
 def byte_batches(pieces: Iterable[tuple[int, str]], limit: int) -> Iterator[list[tuple[int, str]]]:
-    """Group (row, piece) pairs into batches of about ``limit`` characters each."""
+    """Group (row, piece) pairs into batches of about ``limit`` bytes of UTF-8 each."""
     batch, size = [], 0
     for row, piece in pieces:
-        if batch and size + len(piece) > limit:
+        length = len(piece.encode())
+        if batch and size + length > limit:
             yield batch
             batch, size = [], 0
         batch.append((row, piece))
-        size += len(piece)
+        size += length
     if batch:
         yield batch
 
@@ -30,8 +31,8 @@ def batch_lengths(bpe: BytePairEncoder, texts: list[str | None], limit: int = 1
     counts = np.zeros(len(texts), dtype=np.int64)
     pieces = ((row, piece) for row, text in enumerate(texts) if text for piece in bpe.pieces(text))
     for batch in byte_batches(pieces, limit):
-        lengths = [bpe.encode_piece(piece).size for _, piece in batch]
-        np.add.at(counts, [row for row, _ in batch], lengths)
+        rows, parts = zip(*batch, strict=True)
+        np.add.at(counts, list(rows), bpe.count_batch(list(parts)))
     return counts
 
 

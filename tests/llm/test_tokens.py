@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roaskit.llm.bytepair import BytePairEncoder, cut_at_spaces, decode_column, encode_column
-from roaskit.llm.token_counts import token_count
+from roaskit.llm.token_counts import batch_lengths, token_count
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,18 @@ def test_joined_halves_equal_the_library(vocabulary, library, alphabet):
         assert small.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("separator", ["", "\n", " \n "])
+def test_long_texts_of_short_words(vocabulary, library, separator):
+    """Long texts with few or no spaces, as in base64 blocks and Chinese prose, counted and encoded alike."""
+    small = BytePairEncoder(vocabulary, piece=40, leaf=7)
+    draw = random.Random(5)
+    text = separator.join("".join(draw.choice("aB3/+漢") for _ in range(draw.randint(1, 60))) for _ in range(50)) + "<|endoftext|>."
+    wanted = library.encode(text, add_special_tokens=False).ids
+    assert small.encode(text).tolist() == wanted
+    assert batch_lengths(small, [None, text, "", "<|endoftext|", text], limit=100).tolist() == [
+        0, len(wanted), 0, len(library.encode("<|endoftext|", add_special_tokens=False).ids), len(wanted)]
+
+
 def test_other_vocabularies_are_refused(vocabulary):
     with pytest.raises(ValueError):
         BytePairEncoder(vocabulary.replace("byte_bpe_50k", "word_bpe_49k"))
