@@ -36,6 +36,30 @@ def signed_totals(amount: str = "amount", sign: str = "sign") -> list[Column]:
     ]
 
 
+def replaced_sales(orders: DataFrame, old: str, new: str) -> DataFrame:
+    """date_text, revenue, endless, orders: what replaced order rows take from and add to each date.
+
+    ``old`` and ``new`` name each order's raw row before and after; a missing or invalid row counts nothing.
+    """
+    def part(row: str, sign: int) -> Column:
+        return F.when(is_valid_order(f"{row}.amount", f"{row}.customer_email"), F.struct(
+            F.col(f"{row}.transaction_date").alias("date_text"), F.col(f"{row}.amount").alias("amount"),
+            F.lit(sign).cast("long").alias("sign")))
+
+    parts = orders.select(F.inline(F.array_compact(F.array(part(old, -1), part(new, 1)))))
+    return parts.groupBy("date_text").agg(*signed_totals())
+
+
+def standing_sales(totals: DataFrame) -> DataFrame:
+    """date, total_revenue, total_orders from totals per date_text; dates without an order left drop out.
+
+    Date text is parsed strictly, so a malformed date fails only while an order with it stands.
+    """
+    return totals.where(F.col("orders") > 0).groupBy(parse_ymd("date_text", "transaction_date").alias("date")).agg(
+        F.when(F.sum("endless") > 0, float("inf")).otherwise(F.sum("revenue")).alias("total_revenue"),
+        F.sum("orders").alias("total_orders"))
+
+
 def sales_changes(raw: DataFrame) -> DataFrame:
     """date, refresh_date and what that refresh changed: revenue, endless (orders of infinite amount), orders."""
     row = F.struct(latest_rank_key().alias("key"), is_valid_order().alias("valid"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from roaskit.functions.checks import is_valid_order
 from roaskit.functions.dates import parse_ymd
-from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators import cleaning, daily, dedup
 from roaskit.operators.combine import single_row
 from roaskit.sources import tables
@@ -99,26 +98,25 @@ def gold_unmatched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row reconciling order revenue and ad spend from raw through staging to gold.
 
-    One aggregate per order carries its row count and its latest row. From it come
-    totals per staging date and one row for the orders left out of staging; they are
-    checkpointed, as are the daily marketing totals, and the rest reads only those.
+    The latest row of every order gives totals per staging date and one row for the
+    orders left out of staging; they are checkpointed, as are the daily marketing
+    totals, and the rest reads only those. Raw rows are counted without reading any
+    column, which Parquet answers from the file footers.
     """
     campaigns = tables.read_campaign_results(spark, tables_dir)
     checkpoint_dir(spark)
-    orders = tables.read_transactions(spark, tables_dir).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.struct(latest_rank_key().alias("key"), is_valid_order().alias("staged"))).alias("latest"))
-    staged = F.col("latest.staged")
-    days = orders.select(
-        "order_id", "rows", staged.alias("staged"), F.when(staged, F.col("latest.key.a")).alias("amount"),
-        F.when(staged, parse_ymd("latest.key.d", "transaction_date")).alias("date"),
+    raw = tables.read_transactions(spark, tables_dir)
+    days = dedup.dedup_latest(raw).withColumn("staged", is_valid_order()).select(
+        "order_id", "staged", F.when(F.col("staged"), F.col("amount")).alias("amount"),
+        F.when(F.col("staged"), parse_ymd("transaction_date")).alias("date"),
     ).groupBy("staged", "date").agg(
-        F.sum("rows").alias("raw_rows"), F.count("order_id").alias("total_orders"), F.sum("amount").alias("total_revenue"),
+        F.count("order_id").alias("total_orders"), F.sum("amount").alias("total_revenue"),
     ).checkpoint(eager=True)
-    sales = days.where("staged").drop("staged", "raw_rows")
+    sales = days.where("staged").drop("staged")
     marketing = daily.daily_marketing(campaigns).checkpoint(eager=True)
     gold = daily.marketing_roi(sales, marketing)
-    raw_part = days.agg(F.coalesce(F.sum("raw_rows"), F.lit(0)).alias("raw_rows"),
-                        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("raw_orders"))
+    rows_part = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+    orders_part = days.agg(F.coalesce(F.sum("total_orders"), F.lit(0)).alias("raw_orders"))
     staging_part = sales.agg(F.sum("total_orders").alias("staging_orders"), F.sum("total_revenue").alias("staging_revenue"))
     gold_part = gold.agg(
         F.sum("total_orders").alias("gold_orders"),
@@ -126,7 +124,7 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("total_spend").alias("gold_spend"),
     )
     spend_part = marketing.agg(F.sum("total_spend").alias("raw_spend"))
-    one = single_row(raw_part, staging_part, gold_part, spend_part)
+    one = single_row(rows_part, orders_part, staging_part, gold_part, spend_part)
     return one.select(
         "raw_rows", "raw_orders", F.coalesce("staging_orders", F.lit(0)).cast("bigint").alias("staging_orders"),
         "staging_revenue", "gold_orders", "gold_revenue",

@@ -24,25 +24,40 @@ from roaskit import schemas
 from roaskit.functions.checks import is_valid_order
 from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators import cleaning, daily, dedup
+from roaskit.operators.history import replaced_sales, signed_totals, standing_sales
 from roaskit.plans.loads import GOLD, STAGING, load_id
 from roaskit.session import persisted
 from roaskit.sources import landing, tables
 from roaskit.sources.zones import Zones
 
 LATEST_ORDERS = ("staging", "latest_order_rows")
+LATEST_SALES = ("staging", "latest_order_sales")
 CHANGE_LOG = ("staging", "cleaned_transactions_changes")
 ORDER_COLUMNS = schemas.ORDER_COLUMNS
 MARKETING_COLUMNS = schemas.MARKETING_COLUMNS
 
 
-def latest_orders(spark: SparkSession, tables_dir: str, zones: Zones | None = None) -> DataFrame:
-    """The latest raw row of every order, computed once for each state of the raw table's files."""
+def latest_orders(spark: SparkSession, tables_dir: str, zones: Zones | None = None, state: str | None = None) -> DataFrame:
+    """The latest raw row of every order, computed once for each ``state`` of the raw table's files."""
     zones = zones or Zones(spark)
-    state = tables.files_id(spark, tables_dir, "transactions")
+    state = state or tables.files_id(spark, tables_dir, "transactions")
     latest = dedup.dedup_latest(tables.read_transactions(spark, tables_dir))
     return spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(zones.write_load(latest, *LATEST_ORDERS, state))
 
 
+def sales_totals(latest: DataFrame, changes: DataFrame, zones: Zones, state: str) -> DataFrame:
+    """date_text, revenue, endless, orders after a delivery.
+
+    The totals of the stored latest rows are computed once for each ``state`` of the raw orders.
+    """
+    stored = latest.where(is_valid_order()).select(
+        F.col("transaction_date").alias("date_text"), "amount", F.lit(1).cast("long").alias("sign"),
+    ).groupBy("date_text").agg(*signed_totals())
+    before = zones.spark.read.schema(stored.schema).parquet(zones.write_load(stored, *LATEST_SALES, state))
+    return before.unionByName(replaced_sales(changes, "before", "after")).groupBy("date_text").agg(
+        *(F.sum(c).alias(c) for c in ("revenue", "endless", "orders")))
+
+
 def order_changes(latest: DataFrame, new_rows: DataFrame) -> DataFrame:
     """order_id, before, after: the latest raw row of each order with new rows, without and with them.
 
@@ -86,12 +101,12 @@ def staging_changes(changes: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _delivery(spark: SparkSession, tables_dir: str, zones: Zones) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+def _delivery(spark: SparkSession, tables_dir: str, zones: Zones, state: str | None = None) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
     """(landed lines, latest rows, order changes) of the landed files, kept while the block runs.
 
     The changes are counted first, so that the joins with them are planned by their size.
     """
-    latest = latest_orders(spark, tables_dir, zones)
+    latest = latest_orders(spark, tables_dir, zones, state)
     with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
         with persisted(order_changes(latest, landing.load_orders(lines)[0])) as changes:
             changes.count()
@@ -137,12 +152,13 @@ def append_incoming_marketing(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold after the landed files arrive, from the stored latest rows and the delivery.
+    """Gold after the landed files arrive, from stored daily totals and what the delivery changes in them.
 
-    The stored rows are totalled by day as they are read, so a refresh shuffles the
-    delivery and one row per day, not the orders.
+    The stored latest rows are only searched for the orders that the delivery revises.
     """
     zones = Zones(spark)
-    with _delivery(spark, tables_dir, zones) as (lines, latest, changes):
+    state = tables.files_id(spark, tables_dir, "transactions")
+    with _delivery(spark, tables_dir, zones, state) as (lines, latest, changes):
         campaigns = appended_campaigns(spark, tables_dir, zones, lines)
-        return zones.replace(daily.gold_daily(merged_staging(latest, changes), campaigns), *GOLD)
+        sales = standing_sales(sales_totals(latest, changes, zones, state))
+        return zones.replace(daily.marketing_roi(sales, daily.daily_marketing(campaigns)), *GOLD)

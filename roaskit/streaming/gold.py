@@ -21,16 +21,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roaskit import schemas
-from roaskit.functions.checks import is_valid_order
 from roaskit.functions.dates import parse_ymd, try_parse_ymd
 from roaskit.functions.ratios import safe_divide
-from roaskit.operators.history import signed_totals
+from roaskit.operators.history import replaced_sales, standing_sales
 from roaskit.session import persisted
 from roaskit.streaming.batches import newest_snapshot, per_trigger_options, write_once
 from roaskit.streaming.staging import changed_orders, latest_orders, record_latest
@@ -58,14 +57,8 @@ def sales_deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
     Both frames have the raw order columns, one row per order; ``previous`` has
     the rows that the changed ones replace.
     """
-    def part(row: str, sign: int) -> Column:
-        return F.when(is_valid_order(f"{row}.amount", f"{row}.customer_email"), F.struct(
-            F.col(f"{row}.transaction_date").alias("date_text"), F.col(f"{row}.amount").alias("amount"),
-            F.lit(sign).cast("long").alias("sign")))
-
     both = changed.alias("new").join(previous.alias("old"), F.col("new.order_id") == F.col("old.order_id"), "left")
-    parts = both.select(F.inline(F.array_compact(F.array(part("old", -1), part("new", 1)))))
-    return parts.groupBy("date_text").agg(*signed_totals())
+    return replaced_sales(both, "old", "new")
 
 
 def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -131,12 +124,8 @@ def daily_sales(spark: SparkSession, out_dir: str, strict: bool = True) -> DataF
 
     Standing orders with malformed date text fail the read, or are left out if not ``strict``.
     """
-    standing = newest_snapshot(spark, os.path.join(out_dir, "sales_totals"), SALES_TOTALS).where(F.col("orders") > 0)
-    if not strict:
-        standing = standing.where(try_parse_ymd("date_text").isNotNull())
-    return standing.groupBy(parse_ymd("date_text").alias("date")).agg(
-        F.when(F.sum("endless") > 0, float("inf")).otherwise(F.sum("revenue")).alias("total_revenue"),
-        F.sum("orders").alias("total_orders"))
+    totals = newest_snapshot(spark, os.path.join(out_dir, "sales_totals"), SALES_TOTALS)
+    return standing_sales(totals if strict else totals.where(try_parse_ymd("date_text").isNotNull()))
 
 
 def daily_marketing(spark: SparkSession, out_dir: str) -> DataFrame:

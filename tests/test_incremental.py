@@ -6,6 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from roaskit.operators.history import replaced_sales, standing_sales
 from roaskit.plans import core, incremental
 from tests import landing_rules as ref
 from tests.frames import assert_matches_sql, assert_same_rows, duck, rows_of_spark
@@ -111,3 +112,17 @@ def test_refreshed_gold_is_scored_by_the_earlier_model(spark, tables_dir):
             assert scores[r.date] == pytest.approx(
                 b["intercept"] + b["total_spend"] * r.total_spend + b["total_clicks"] * r.total_clicks
                 + b["total_conversions"] * r.total_conversions, nan_ok=True)
+
+
+def test_replaced_orders_move_between_dates(spark):
+    """An endless amount and a malformed date count only while their order stands; an emptied date drops out."""
+    row = "struct<customer_email:string,amount:double,transaction_date:string>"
+    orders = spark.createDataFrame([
+        (None, ("a@x", 5.0, "2026-01-01")),
+        (None, ("b@x", float("inf"), "2026-01-01")),
+        (None, ("c@x", 2.0, "2026-02-30")),
+        (("b@x", float("inf"), "2026-01-01"), ("b@x", 3.0, "2026-1-01")),
+        (("c@x", 2.0, "2026-02-30"), ("no address", 2.0, "2026-02-28")),
+    ], f"before {row}, after {row}")
+    rows = standing_sales(replaced_sales(orders, "before", "after")).collect()
+    assert [(str(r.date), r.total_revenue, r.total_orders) for r in rows] == [("2026-01-01", 8.0, 2)]
