@@ -1,7 +1,8 @@
 """Line-first cleaning: drop bad lines, then documents that lose too much.
 
-Each line is judged on its own: navigation bars, shouting, symbol noise and
-boilerplate phrases fail. Failed lines are removed, and a document whose lost
+Each line is judged on its own: navigation bars, short lines without closing
+punctuation (menus, link lists), shouting, symbol noise and boilerplate phrases
+fail. Failed lines are removed, and a document whose lost
 lines held too many of its words is rejected. A few whole-text measures reject
 documents that are too short or repeat themselves. Everything runs as DataFrame
 operations within a row, whatever the length of the text.
@@ -26,6 +27,11 @@ BOILERPLATE = (
     "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "enable javascript", "sign up", "log in", "read more", "click here", "share this",
 )
+#: The end of a finished sentence, with any quotation marks and brackets that close after it.
+CLOSED = r"""[.!?…‽。．｡！？؟۔।॥։።][\s\p{Pe}\p{Pf}\p{Pi}"'*_]*$"""
+#: A line of fewer words, and fewer characters than SHORT_LINE, fails unless it is closed. Prose wrapped
+#: at the usual widths has more words a line, and text written without spaces more characters.
+FEW_WORDS = 8
 
 
 def words_of(text: Column) -> Column:
@@ -56,17 +62,19 @@ def repeated_words(words: Column) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, shouting, symbol noise or boilerplate.
+    """Whether a line is navigation, unfinished, shouting, symbol noise or boilerplate.
 
-    Most lines are running text without any of the characters in question, so
-    one search for those settles them; the counts are only taken for the others.
+    Most lines are long running text without any of the characters in question, so
+    their length and one search for those settle them; the counts are only taken for
+    the others.
     """
     words = F.regexp_count(line, F.lit(WORD))
     bars = F.regexp_count(line, F.lit(f"[{BARS}]"))
     letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
     capitals = F.length(F.regexp_replace(line, r"\P{Lu}+", ""))
     symbols = F.length(F.regexp_replace(line, r"[^#*$%&|<>]+", ""))
-    furniture = (F.length(line) < SHORT_LINE) & F.lower(line).rlike("|".join(BOILERPLATE))
+    furniture = (F.length(line) < SHORT_LINE) & (
+        F.lower(line).rlike("|".join(BOILERPLATE)) | (~line.rlike(CLOSED) & (words < FEW_WORDS)))
     noise = (
         ((bars >= 3) & (3 * bars >= words)) | ((words >= 3) & (symbols > words))
         | ((letters >= 20) & (10 * capitals > 7 * letters))
