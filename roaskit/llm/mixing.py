@@ -58,7 +58,8 @@ def mixed_copies(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), s
     Documents over ``large`` of their source's size are sampled first and the
     others fill up to the target, so that a small one decides the last step.
     Repeated rows are sampled one by one, null texts have size 0, and the same
-    table always gives the same mix.
+    table always gives the same mix. Sources whose target is a whole number of
+    copies need no sample, so their rows are not ranked.
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "source",
@@ -74,21 +75,22 @@ def mixed_copies(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), s
     ranked = (
         rows.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("source")
         .withColumn("rank", F.when(chance > 0, odds / (1 + odds)).otherwise(1.0))
-        .withColumn("slice", F.floor(F.col("rank") * SLICES))
+        # draws order a source's rows as their ranks do, but are evenly spread whatever its chance
+        .withColumn("slice", F.floor(draw * SLICES))
     )
     in_order = Window.partitionBy("of_source").orderBy("rank", "doc_id", "text_hash")
     middle = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    is_large = F.col("size") > large * F.col("source_size")
+    is_large = (chance > 0) & (F.col("size") > large * F.col("source_size"))
 
     big = ranked.where(is_large).withColumn("large_words", F.sum("size").over(Window.partitionBy("of_source")))
-    big = big.withColumn("sampled", (chance > 0) & (middle <= chance * F.col("large_words")))
+    big = big.withColumn("sampled", middle <= chance * F.col("large_words"))
     taken = big.groupBy(F.col("of_source").alias("large_source")).agg(
         F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0)).alias("taken"))
     needs = targets.join(taken, F.col("of_source").eqNullSafe(F.col("large_source")), "left").select(
         F.col("of_source").alias("need_source"), (chance * F.col("source_size") - F.coalesce("taken", F.lit(0))).alias("need"))
 
     small = ranked.where(~is_large)
-    slices = small.groupBy("of_source", "slice").agg(F.sum("size").alias("words"))
+    slices = small.where(chance > 0).groupBy("of_source", "slice").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("of_source").orderBy("slice")) - F.col("words")
     cuts = (
         slices.withColumn("before", before)
@@ -101,7 +103,7 @@ def mixed_copies(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), s
         "sampled", F.coalesce(F.col("slice") < F.col("cut"), F.lit(False)))
     inside = small.where(F.col("slice") == F.col("cut")).withColumn("sampled", F.col("before") + middle <= F.col("need"))
     result = ["doc_id", "text_hash", "size", "source_size", "target",
-              (F.col("certain") + F.when(F.col("sampled") & (chance > 0), 1).otherwise(0)).alias("copies")]
+              (F.col("certain") + F.when(F.col("sampled"), 1).otherwise(0)).alias("copies")]
     return big.select(*result).unionByName(outside.select(*result)).unionByName(inside.select(*result))
 
 
