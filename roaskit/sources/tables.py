@@ -9,9 +9,11 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roaskit.operators.numbering import number_rows
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a raw table inside the tables folder."""
@@ -48,7 +50,8 @@ def read_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_row_identity(rows: DataFrame) -> DataFrame:
     """Add ``_row_hash`` and ``_row_copy``: a hash of the row's values and its
     number among equal rows. Together they tell all rows apart, exact copies
-    included, whatever files and partitions the rows lie in."""
+    included, whatever files and partitions the rows lie in. A row with very many
+    copies is numbered over many tasks."""
     hashed = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
-    equal = Window.partitionBy("_row_hash").orderBy(*rows.columns)
-    return hashed.withColumn("_row_copy", F.row_number().over(equal))
+    order = [F.col(c).asc() for c in rows.columns]
+    return number_rows(hashed, "_row_hash", order, "_row_copy").select(*hashed.columns, "_row_copy")

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from roaskit.operators import cleaning, dedup
+from roaskit.operators.numbering import HOT_ROWS_CONF
+from roaskit.sources import tables
 
 
 def test_hot_keys_numbered_like_window(spark, data_root):
@@ -46,3 +48,17 @@ def test_hot_key_found_from_a_sample(spark, data_root):
     split = number_rows(hot, "order_id", latest_first_order(), hot_rows=500, sample_rows=1000)
     plain = number_rows(hot, "order_id", latest_first_order(), hot_rows=10**9)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_copies_of_one_row_are_numbered_in_many_tasks(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS a", "'x' AS b")
+    spark.conf.set(HOT_ROWS_CONF, "200")
+    try:
+        found = tables.with_row_identity(rows).withColumn("task", F.spark_partition_id())
+        assert found.columns == ["a", "b", "_row_hash", "_row_copy", "task"]
+        copies = found.where("a = -1").collect()
+        assert sorted(r["_row_copy"] for r in copies) == list(range(1, 1001))
+        assert len({r["task"] for r in copies}) > 1
+        assert found.where("a >= 0 AND _row_copy = 1").count() == 2000
+    finally:
+        spark.conf.unset(HOT_ROWS_CONF)
