@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roaskit.llm import bytepair, line_rules, mixing, quality, secrets, simhash, toxicity, url_rules, vector_links
+from roaskit.llm import (
+    bytepair, line_rules, manifest, mixing, packing, quality, secrets, simhash, toxicity, url_rules, vector_links, whitening,
+)
 from roaskit.llm.token_counts import token_count
 from roaskit.llm.training_rows import labelled_sample
 
@@ -131,3 +133,28 @@ def line_cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The longest URL rule that fits every page, and its verdict."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), url_rules.rules_table(spark, URL_RULES))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest and proof in the manifest, and whether a row with n_chars changed in one of seven still verifies."""
+    documents = read_table(spark, tables_dir, "documents")
+
+    def digest(n_chars: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    proofs = manifest.prove(documents.select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("leaf"),
+        F.when(_fold(7) == 0, digest(F.col("n_chars") + 1)).alias("claimed")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 whitened components of largest variance."""
+    return whitening.whitened_vectors(read_table(spark, tables_dir, "embeddings"), components=16)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of the documents packed into sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary_path(), length=1024, end=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
