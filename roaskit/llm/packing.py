@@ -14,8 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from roaskit.llm.bytepair import encoder
 from roaskit.llm.places import with_earlier_tasks
@@ -89,28 +90,33 @@ def _encoded(documents: DataFrame, path: str, end: int) -> DataFrame:
     return documents.select("doc_id", "text", tie).mapInArrow(encode, "doc_id long, ids binary, tokens long, curve long, tie long")
 
 
-def _cut(length: int):
-    """Lay the sorted documents of a task one after the other and cut them at every ``length`` tokens."""
+@F.arrow_udf(LongType())
+def _place(rows: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Where each document starts in the stream, from (task, earlier, tokens) of a task's sorted documents."""
+    current, place = None, 0
+    for batch in rows:
+        places = []
+        for task, earlier, tokens in zip(*(column.to_pylist() for column in batch), strict=True):
+            if task != current:
+                current, place = task, earlier
+            places.append(place)
+            place += tokens
+        yield pa.array(places, pa.int64())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, place = None, 0
-        for batch in batches:
-            pieces = []
-            columns = (batch[c].to_pylist() for c in ("task", "earlier", "doc_id", "tokens"))
-            for of_task, earlier, doc_id, tokens, ids in zip(*columns, batch["ids"], strict=True):
-                if of_task != task:
-                    task, place = of_task, earlier
-                content, start = memoryview(ids.as_buffer()), 0
-                while start < tokens:
-                    size = min(tokens - start, length - place % length)
-                    pieces.append((doc_id, start, size, bytes(content[4 * start:4 * (start + size)]), tokens, place // length, place % length))
-                    start, place = start + size, place + size
-            if pieces:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces, strict=True), (
-                    pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                    names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
-    return run
+
+def _cut(length: int) -> Column:
+    """The pieces of a document (ids, tokens) that starts at ``place``: one for each sequence it lies in."""
+    place, end = F.col("place"), F.col("place") + F.col("tokens")
+
+    def piece(sequence: Column) -> Column:
+        first = F.greatest(place, sequence * length)
+        size = F.least(end, (sequence + 1) * length) - first
+        return F.struct(
+            (first - place).alias("start"), size.alias("length"),
+            F.substring("ids", (4 * (first - place) + 1).cast("int"), (4 * size).cast("int")).alias("ids"),
+            sequence.alias("sequence_id"), (first - sequence * length).alias("offset"))
+
+    return F.transform(F.sequence(F.floor(place / length), F.floor((end - 1) / length)), piece)
 
 
 def pack(documents: DataFrame, path: str, length: int = 1024, end: int = 0) -> DataFrame:
@@ -137,8 +143,8 @@ def pack(documents: DataFrame, path: str, length: int = 1024, end: int = 0) -> D
 
     placed = with_earlier_tasks(encoded.withColumn("task", task_of("curve", "tie")), F.col("tokens"), "earlier")
     in_order = placed.repartitionById(tasks, F.col("task")).sortWithinPartitions("task", "curve", "tie")
-    return in_order.select("task", "earlier", "doc_id", "tokens", "ids").mapInArrow(_cut(length), (
-        "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))
+    pieces = in_order.withColumn("place", _place("task", "earlier", "tokens")).select("doc_id", "tokens", F.inline(_cut(length)))
+    return pieces.select("doc_id", "start", "length", "ids", F.col("tokens").alias("doc_tokens"), "sequence_id", "offset")
 
 
 def sequences(pieces: DataFrame, length: int = 1024, padding: int = 0) -> DataFrame:
