@@ -49,3 +49,25 @@ def order_amount_quantiles(staging: DataFrame, quantiles: list[float] | None = N
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("p"), F.col("_values").alias("amount"))).alias("z"),
         "orders",
     ).select("month_start", F.col("z.p").alias("p"), "orders", F.col("z.amount").alias("amount"))
+
+
+def daily_customer_sketches(staging: DataFrame, precision: int = 12) -> DataFrame:
+    """date, orders and a HyperLogLog sketch of the day's customers, from which any span of days can be counted.
+
+    A sketch has 2 ** precision places; its estimates are off by about 1.04 / sqrt(places).
+    """
+    return staging.where(F.col("transaction_date").isNotNull()).groupBy(F.col("transaction_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.hll_sketch_agg("customer_email", precision).alias("customers"))
+
+
+def active_customers(sketches: DataFrame, days: int = 30) -> DataFrame:
+    """date, active_customers and orders of the ``days`` up to each calendar day, from ``daily_customer_sketches``.
+
+    Every day is added to the windows it belongs to, so no window needs all days in one task.
+    """
+    span = sketches.agg(F.min("date").alias("first"), F.max("date").alias("last")).where(F.col("first").isNotNull())
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("date"))
+    windows = sketches.select(F.explode(F.sequence("date", F.date_add("date", days - 1))).alias("date"), "orders", "customers")
+    return calendar.join(windows, "date", "left").groupBy("date").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("customers")), F.lit(0)).cast("bigint").alias("active_customers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"))

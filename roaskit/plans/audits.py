@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roaskit.operators import approx, cleaning, daily, history, lateness, quality, refunds, repeated_spend
+from roaskit.functions.dates import parse_ymd
+from roaskit.operators import approx, cleaning, daily, differences, history, lateness, ledger, quality, refunds, repeated_spend
+from roaskit.operators.asof import as_of
 from roaskit.plans.core import GOLD_DAILY_SQL, LATEST_ORDER_ROWS_SQL, STAGING_ORDERS_SQL, staging_rows
 from roaskit.session import checkpoint_dir
-from roaskit.sources import tables
+from roaskit.schemas import ORDER_COLUMNS
+from roaskit.sources import landing, tables
 from roaskit.sources.zones import Zones
 
 GOLD_CUTOFF = "2026-01-01T00:00:00Z"
@@ -109,6 +112,40 @@ def repeated_spend_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_spend.repeated_spend_impact(sales, tables.read_campaign_results(spark, tables_dir))
 
 
+def spend_known_at_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every raw order row, the ad spend of its date reported when it landed, and in the end."""
+    orders = tables.read_transactions(spark, tables_dir).select(
+        "order_id", "landed_at", parse_ymd("transaction_date", "transaction_date").alias("date"))
+    spend = tables.read_campaign_results(spark, tables_dir).select(
+        parse_ymd("date", "campaign date").alias("date"), "landed_at", F.col("ad_spend").alias("known_spend"))
+    final = spend.groupBy("date").agg(F.sum("known_spend").alias("final_spend"))
+    return as_of(orders, spend, "date", "landed_at", "known_spend").join(final, "date", "left").select(
+        "order_id", "landed_at", "date", "known_spend", "final_spend")
+
+
+def raw_reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows that a full reload from the landed files would add, drop or hold in another number of copies."""
+    before = tables.read_transactions(spark, tables_dir).select(*ORDER_COLUMNS)
+    after, _ = landing.load_orders(tables.read_landing_lines(spark, tables_dir))
+    return differences.copy_changes(before, after.select(*ORDER_COLUMNS))
+
+
+def revenue_adjustment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's landed rows changed the revenue of every order date, to the cent.
+
+    Entries are only ever added. A run after more rows have landed adds what its bookings differ by.
+    """
+    zones = Zones(spark)
+    table = ("gold", f"revenue_ledger_{tables.folder_key(tables_dir)}")
+    state, loads = tables.files_id(spark, tables_dir, "transactions"), zones.committed_loads(*table)
+    if state not in loads:
+        entries = ledger.revenue_adjustments(tables.read_transactions(spark, tables_dir))
+        if loads:
+            entries = ledger.missing_entries(entries, spark.read.parquet(*loads.values()))
+        loads[state] = zones.write_load(entries, *table, state)
+    return ledger.summed_entries(spark.read.parquet(*loads.values()))
+
+
 # DuckDB SQL stating what each job above returns; tests compare the two.
 
 TRANSACTIONS_QUALITY_SUMMARY_SQL = """
@@ -274,3 +311,35 @@ SELECT g.date, g.total_spend, g.ROAS, repeated_rows, repeated_spend, single_spen
        CASE WHEN single_spend = 0 THEN NULL ELSE g.total_revenue / single_spend END AS single_ROAS
 FROM ({GOLD_DAILY_SQL}) g JOIN spend ON g.date = spend.date
 """
+
+SPEND_KNOWN_AT_LANDING_SQL = """
+WITH orders AS (
+  SELECT row_number() OVER () AS n, order_id, landed_at, CAST(strptime(trim(transaction_date), '%Y-%m-%d') AS DATE) AS date FROM transactions
+), spend AS (SELECT CAST(strptime(trim(date), '%Y-%m-%d') AS DATE) AS date, landed_at, ad_spend FROM campaign_results)
+SELECT any_value(o.order_id) AS order_id, any_value(o.landed_at) AS landed_at, any_value(o.date) AS date,
+       sum(s.ad_spend) FILTER (WHERE s.landed_at <= o.landed_at) AS known_spend, sum(s.ad_spend) AS final_spend
+FROM orders o LEFT JOIN spend s ON s.date = o.date
+GROUP BY o.n
+"""
+
+REVENUE_ADJUSTMENT_LEDGER_SQL = """
+WITH landed AS (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landing_date FROM transactions),
+bookings AS (SELECT landing_date AS booking_date, row_number() OVER (ORDER BY landing_date) AS version FROM (SELECT DISTINCT landing_date FROM landed)),
+ranked AS (
+  SELECT b.version, t.*, row_number() OVER (
+           PARTITION BY b.version, order_id ORDER BY transaction_date DESC NULLS LAST, amount DESC NULLS LAST, customer_email ASC NULLS LAST) AS n
+  FROM bookings b JOIN landed t ON t.landing_date <= b.booking_date
+), totals AS (
+  SELECT version, CAST(strptime(trim(transaction_date), '%Y-%m-%d') AS DATE) AS date, count(*) AS orders,
+         sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(28, 2))) AS revenue
+  FROM ranked WHERE n = 1 AND amount > 0 AND NOT isnan(amount) AND customer_email LIKE '%@%'
+  GROUP BY 1, 2
+), changes AS (
+  SELECT coalesce(new.version, old.version + 1) AS version, coalesce(new.date, old.date) AS date,
+         coalesce(new.revenue, 0) - coalesce(old.revenue, 0) AS revenue_change, coalesce(new.orders, 0) - coalesce(old.orders, 0) AS orders_change
+  FROM totals new FULL JOIN totals old ON new.version = old.version + 1 AND new.date IS NOT DISTINCT FROM old.date
+)
+SELECT b.booking_date, c.date, c.revenue_change, c.orders_change
+FROM changes c JOIN bookings b USING (version)
+WHERE c.revenue_change <> 0 OR c.orders_change <> 0
+"""

@@ -13,7 +13,6 @@ a rerun finds the load committed and adds nothing.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -127,17 +126,13 @@ def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         return zones.replace(staging_changes(changes), *CHANGE_LOG)
 
 
-def _base_key(tables_dir: str) -> str:
-    return hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
-
-
 def appended_campaigns(spark: SparkSession, tables_dir: str, zones: Zones | None = None,
                        lines: DataFrame | None = None) -> DataFrame:
     """Raw campaign rows with the accepted landed rows appended (origin 'raw' or 'landing')."""
     zones = zones or Zones(spark)
     lines = lines if lines is not None else tables.read_landing_lines(spark, tables_dir)
     loaded, _ = landing.load_marketing(lines)
-    table = f"campaign_results_{_base_key(tables_dir)}"
+    table = f"campaign_results_{tables.folder_key(tables_dir)}"
     # only the load of the files as they are now counts: a grown or corrected delivery is a load of its own
     load = zones.write_load(loaded.select(*MARKETING_COLUMNS), "raw", table, load_id(lines, landing.MARKETING.prefix))
     base = tables.read_campaign_results(spark, tables_dir).select(*MARKETING_COLUMNS, F.lit("raw").alias("origin"))

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roaskit.operators import approx, attribution, daily, flights, rollups
 from roaskit.operators import campaigns as camp
 from roaskit.operators import customers as cust
-from roaskit.operators import daily, rollups
 from roaskit.plans.core import DAILY_MARKETING_SQL, DAILY_SALES_SQL, GOLD_DAILY_SQL, STAGING_ORDERS_SQL, gold_rows, staging_rows
 from roaskit.session import checkpoint_dir
 from roaskit.sources import tables
+from roaskit.sources.zones import Zones
+
+CUSTOMER_SKETCHES = ("staging", "daily_customer_sketches")
 
 
 def _campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +97,25 @@ def distinct_customers_daily_approx(spark: SparkSession, tables_dir: str) -> Dat
     return cust.distinct_customers_daily_approx(staging_rows(spark, tables_dir))
 
 
+def active_customers_30d_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers of the 30 days up to each day, from a stored sketch of every day."""
+    sketches = Zones(spark).replace(approx.daily_customer_sketches(staging_rows(spark, tables_dir)), *CUSTOMER_SKETCHES)
+    return approx.active_customers(sketches, days=30)
+
+
+def campaign_click_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of the orders whose buyer last clicked each campaign's link, and the campaign's own ROAS."""
+    return attribution.campaign_click_roas(
+        staging_rows(spark, tables_dir), tables.read_campaign_results(spark, tables_dir), tables.read_site_visits(spark, tables_dir))
+
+
+def campaign_flight_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop's revenue per day before, during and after each active period of a campaign."""
+    checkpoint_dir(spark)
+    sales = daily.daily_sales(staging_rows(spark, tables_dir)).checkpoint()
+    return flights.flight_lift(flights.campaign_flights(tables.read_campaign_results(spark, tables_dir)), sales)
+
+
 def weekly_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rolled up to ISO weeks."""
     return rollups.weekly_roas(gold_rows(spark, tables_dir))
@@ -332,3 +354,44 @@ SELECT customer_email,
        CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
 FROM customers
 """
+
+CAMPAIGN_CLICK_ROAS_SQL = f"""
+WITH viewed AS (
+  SELECT order_id, visitor_id, visited_at,
+         row_number() OVER (PARTITION BY order_id ORDER BY visited_at, visitor_id) AS n
+  FROM site_visits WHERE order_id IS NOT NULL
+), clicked AS (
+  SELECT v.order_id, c.campaign_id,
+         row_number() OVER (PARTITION BY v.order_id ORDER BY c.visited_at DESC, c.campaign_id) AS n
+  FROM viewed v JOIN site_visits c
+    ON v.n = 1 AND c.visitor_id = v.visitor_id AND c.campaign_id IS NOT NULL
+   AND c.visited_at BETWEEN v.visited_at - INTERVAL 720 HOUR AND v.visited_at
+), credited AS (
+  SELECT c.campaign_id, count(*) AS orders, sum(s.amount) AS revenue
+  FROM ({STAGING_ORDERS_SQL}) s LEFT JOIN (SELECT * FROM clicked WHERE n = 1) c ON c.order_id = s.order_id
+  GROUP BY c.campaign_id
+), spent AS (SELECT campaign_id AS spender, sum(ad_spend) AS total_spend FROM campaign_results GROUP BY 1)
+SELECT coalesce(campaign_id, spender) AS campaign_id, coalesce(orders, 0) AS orders, coalesce(revenue, 0.0) AS revenue, total_spend,
+       CASE WHEN total_spend <> 0 THEN coalesce(revenue, 0.0) / total_spend END AS ROAS
+FROM credited FULL JOIN spent ON campaign_id = spender
+"""
+
+CAMPAIGN_FLIGHT_LIFT_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT campaign_id, CAST(strptime(trim(date), '%Y-%m-%d') AS DATE) AS day FROM campaign_results WHERE date IS NOT NULL
+), opened AS (
+  SELECT *, CASE WHEN day - lag(day) OVER w <= 7 THEN 0 ELSE 1 END AS opens FROM days WINDOW w AS (PARTITION BY campaign_id ORDER BY day)
+), numbered AS (SELECT *, sum(opens) OVER (PARTITION BY campaign_id ORDER BY day) AS flight FROM opened),
+flights AS (
+  SELECT campaign_id, min(day) AS flight_start, max(day) AS flight_end FROM numbered GROUP BY campaign_id, flight
+), sales AS MATERIALIZED (SELECT date, total_revenue FROM ({DAILY_SALES_SQL}) WHERE date IS NOT NULL),
+known AS (SELECT min(date) AS opened, max(date) AS closed FROM sales)
+SELECT campaign_id, flight_start, flight_end,
+       CASE WHEN flight_start - 14 >= opened AND flight_start - 1 <= closed THEN
+         (SELECT coalesce(sum(total_revenue), 0) FROM sales WHERE date BETWEEN flight_start - 14 AND flight_start - 1) / 14 END AS revenue_before,
+       CASE WHEN flight_start >= opened AND flight_end <= closed THEN
+         (SELECT coalesce(sum(total_revenue), 0) FROM sales WHERE date BETWEEN flight_start AND flight_end) / (flight_end - flight_start + 1) END AS revenue_during,
+       CASE WHEN flight_end + 1 >= opened AND flight_end + 14 <= closed THEN
+         (SELECT coalesce(sum(total_revenue), 0) FROM sales WHERE date BETWEEN flight_end + 1 AND flight_end + 14) / 14 END AS revenue_after
+FROM flights, known
+"""

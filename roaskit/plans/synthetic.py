@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roaskit import schemas
-from roaskit.operators import synthetic
+from roaskit.operators import sampling, synthetic
 from roaskit.sources import tables
 
 DEFAULT_SEED = 20240601
@@ -31,3 +31,8 @@ def sample_orders(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED
     """A repeatable 5% sample of raw order rows, all six columns."""
     columns = [f.name for f in schemas.TRANSACTIONS.fields]
     return synthetic.sample_rows(_orders_with_identity(spark, tables_dir, columns), 0.05, seed=seed)
+
+
+def sample_orders_exact(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A random sample of exactly 5% of the raw order rows, all six columns."""
+    return sampling.exact_sample(tables.read_transactions(spark, tables_dir), 0.05, seed)

@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def folder_key(tables_dir: str) -> str:
+    """A short name for a tables folder, which tells apart what is kept for each."""
+    return hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
+
+
 def files_id(spark: SparkSession, tables_dir: str, name: str) -> str:
     """An id of the state of a raw table's files: their paths, sizes and modification times, not their contents."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(tables_dir, name))
@@ -47,6 +52,11 @@ def read_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_lines")
 
 
+def read_site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views of the shop: visitor_id, visited_at, channel, campaign_id, order_id."""
+    return read_table(spark, tables_dir, "site_visits")
+
+
 def with_row_identity(rows: DataFrame) -> DataFrame:
     """Add ``_row_hash`` and ``_row_copy``: a hash of the row's values and its
     number among equal rows. Together they tell all rows apart, exact copies

@@ -96,9 +96,20 @@ class Zones:
         """
         self._ensure(zone)
         base = os.path.join(self.loads_path(zone, table), f"load_id={load_id}")
-        for attempt in sorted(list_dir(self.spark, base)):
-            if "_SUCCESS" in list_dir(self.spark, os.path.join(base, attempt)):
-                return os.path.join(base, attempt)
+        if path := self._complete_attempt(base):
+            return path
         path = os.path.join(base, f"attempt={uuid.uuid4().hex}")
         df.write.mode("errorifexists").parquet(path)
         return path
+
+    def _complete_attempt(self, base: str) -> str | None:
+        for attempt in sorted(list_dir(self.spark, base)):
+            if "_SUCCESS" in list_dir(self.spark, os.path.join(base, attempt)):
+                return os.path.join(base, attempt)
+        return None
+
+    def committed_loads(self, zone: str, table: str) -> dict[str, str]:
+        """The folders of all complete loads of a zone table, by load id."""
+        base = self.loads_path(zone, table)
+        found = {name.removeprefix("load_id="): self._complete_attempt(os.path.join(base, name)) for name in sorted(list_dir(self.spark, base))}
+        return {load_id: path for load_id, path in found.items() if path}

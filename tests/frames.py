@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("transactions", "campaign_results", "landing_lines")
+TABLES = ("transactions", "campaign_results", "landing_lines", "site_visits")
 
 
 def data_root() -> str:

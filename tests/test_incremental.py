@@ -1,6 +1,7 @@
 """Merging landed files into staging and gold, against a full recomputation."""
 
 import os
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -126,3 +127,28 @@ def test_replaced_orders_move_between_dates(spark):
     ], f"before {row}, after {row}")
     rows = standing_sales(replaced_sales(orders, "before", "after")).collect()
     assert [(str(r.date), r.total_revenue, r.total_orders) for r in rows] == [("2026-01-01", 8.0, 2)]
+
+
+def test_reload_diff_counts_copies(spark, tables_dir):
+    from roaskit.plans import audits
+
+    def counts(rows):
+        return Counter(tuple(str(v) for v in r[:4]) for r in rows)
+
+    lines = duckdb.sql(f"select file_path, line_no, line from '{tables_dir}/landing_lines.parquet'").fetchall()
+    before = counts(duckdb.sql(f"select order_id, customer_email, amount, transaction_date from '{tables_dir}/transactions.parquet'").fetchall())
+    after = counts(ref.loaded(lines, "transactions"))
+    found = {tuple(map(str, r[:4])): tuple(r[4:]) for r in audits.raw_reload_diff(spark, tables_dir).collect()}
+    assert found == {r: (before[r], after[r]) for r in before | after if before[r] != after[r]}
+
+
+def test_refit_equals_a_fit_from_scratch(spark, tables_dir):
+    from roaskit.operators import model
+    from roaskit.plans import modeling
+
+    rows = {r.term: r for r in modeling.roas_model_refit(spark, tables_dir).collect()}
+    before = {r.term: r.coefficient for r in modeling.roas_model_fit(spark, tables_dir).collect()}
+    after, _ = model.fit(incremental.incremental_gold_refresh(spark, tables_dir))
+    assert {t: r.coefficient_before for t, r in rows.items()} == pytest.approx(before)
+    assert {t: r.coefficient_after for t, r in rows.items()} == pytest.approx(dict(after.terms()))
+    assert {r.rows_after for r in rows.values()} == {after.training_rows}

@@ -51,6 +51,10 @@ PAIRS = [
     (audits.gold_table_history, audits.GOLD_TABLE_HISTORY_SQL),
     (audits.refund_daily, audits.REFUND_DAILY_SQL),
     (audits.repeated_spend_impact, audits.REPEATED_SPEND_IMPACT_SQL),
+    (reports.campaign_click_roas, reports.CAMPAIGN_CLICK_ROAS_SQL),
+    (reports.campaign_flight_lift, reports.CAMPAIGN_FLIGHT_LIFT_SQL),
+    (audits.spend_known_at_landing, audits.SPEND_KNOWN_AT_LANDING_SQL),
+    (audits.revenue_adjustment_ledger, audits.REVENUE_ADJUSTMENT_LEDGER_SQL),
 ]
 
 
