@@ -24,8 +24,8 @@ from roaskit.session import scratch_path
 
 #: Length of the hashed vectors, and the dimensions and bits a dimension of the curve.
 BUCKETS, DIMENSIONS, BITS = 1024, 4, 16
-#: Documents sampled for each task to place the cuts between tasks.
-SAMPLES_A_TASK = 30
+#: Documents sampled for each task to place the cuts between tasks, and the tokens a task sorts if there are very many.
+SAMPLES_A_TASK, TOKENS_A_TASK = 100, 1 << 24
 #: Documents encoded at a time.
 ROWS = 256
 
@@ -130,12 +130,14 @@ def pack(documents: DataFrame, path: str, length: int = 1024, end: int = 0) -> D
     """
     spark = documents.sparkSession
     folder = scratch_path(spark, "packing")
-    _encoded(documents, path, end).write.parquet(folder)
+    _encoded(documents, path, end).write.option("compression", "zstd").parquet(folder)
     encoded = spark.read.parquet(folder)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, SAMPLES_A_TASK * tasks / max(encoded.count(), 1))
-    keys = sorted(tuple(r) for r in encoded.select("curve", "tie").sample(share, seed=1).collect())
-    cuts = [keys[len(keys) * k // tasks] for k in range(1, tasks)] if keys else []
+    count, total = encoded.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // TOKENS_A_TASK)
+    sampled = sorted(tuple(r) for r in encoded.select("curve", "tie", "tokens").sample(
+        min(1.0, SAMPLES_A_TASK * tasks / max(count, 1)), seed=1).collect())
+    until = np.cumsum([tokens for _, _, tokens in sampled], dtype=np.int64)
+    cuts = [sampled[i][:2] for i in np.searchsorted(until, until[-1] * np.arange(1, tasks) // tasks)] if sampled else []
 
     @F.arrow_udf("int")
     def task_of(curve: pa.Array, tie: pa.Array) -> pa.Array:
