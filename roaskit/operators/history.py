@@ -23,14 +23,22 @@ from roaskit.functions.ratios import safe_divide
 from roaskit.operators.lateness import utc_date
 
 
+#: Totals per date text that orders can be taken out of again.
+TOTALS = "date_text string, revenue decimal(38,10), endless bigint, orders bigint"
+#: Amounts from here on are counted as endless.
+ENDLESS = 1e24
+
+
 def signed_totals(amount: str = "amount", sign: str = "sign") -> list[Column]:
     """revenue, endless and orders of rows that enter (sign 1) or leave (sign -1) a total.
 
-    Orders of infinite amount are counted as endless, since taking one out of a sum would not undo it.
+    Amounts are summed as decimals, so that taking one out again undoes it exactly. Those
+    too large for that, infinite ones above all, are counted as endless.
     """
-    is_endless = F.col(amount) == float("inf")
+    is_endless = F.col(amount) >= ENDLESS
+    exact = F.when(~is_endless, F.col(amount)).cast("decimal(38,10)")
     return [
-        F.sum(F.when(is_endless, 0.0).otherwise(F.col(amount) * F.col(sign))).alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col(sign) < 0, -exact).otherwise(exact)), F.lit(0)).cast("decimal(38,10)").alias("revenue"),
         F.sum(F.when(is_endless, F.col(sign)).otherwise(0)).alias("endless"),
         F.sum(sign).alias("orders"),
     ]
@@ -56,7 +64,7 @@ def standing_sales(totals: DataFrame) -> DataFrame:
     Date text is parsed strictly, so a malformed date fails only while an order with it stands.
     """
     return totals.where(F.col("orders") > 0).groupBy(parse_ymd("date_text", "transaction_date").alias("date")).agg(
-        F.when(F.sum("endless") > 0, float("inf")).otherwise(F.sum("revenue")).alias("total_revenue"),
+        F.when(F.sum("endless") > 0, float("inf")).otherwise(F.sum("revenue").cast("double")).alias("total_revenue"),
         F.sum("orders").alias("total_orders"))
 
 
@@ -97,7 +105,7 @@ def gold_history(sales: DataFrame, marketing: DataFrame, refresh_dates: list[dat
     total = {c: F.sum(c).over(so_far) for c in ("revenue", "endless", "orders", "rows", "spend", "clicks", "conversions")}
     totals = grid.select(
         "refresh_date", "date",
-        F.when(total["endless"] > 0, float("inf")).otherwise(total["revenue"]).alias("total_revenue"),
+        F.when(total["endless"] > 0, float("inf")).otherwise(total["revenue"].cast("double")).alias("total_revenue"),
         total["orders"].alias("total_orders"), total["spend"].alias("total_spend"), total["clicks"].alias("total_clicks"),
         total["conversions"].alias("total_conversions"), total["rows"].alias("rows"))
     return totals.where((F.col("total_orders") > 0) & (F.col("rows") > 0)).withColumns({

@@ -30,7 +30,7 @@ from roaskit.sources import landing, tables
 from roaskit.sources.zones import Zones
 
 LATEST_ORDERS = ("staging", "latest_order_rows")
-LATEST_SALES = ("staging", "latest_order_sales")
+LATEST_SALES = ("staging", "latest_order_totals")
 CHANGE_LOG = ("staging", "cleaned_transactions_changes")
 ORDER_COLUMNS = schemas.ORDER_COLUMNS
 MARKETING_COLUMNS = schemas.MARKETING_COLUMNS

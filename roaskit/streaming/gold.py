@@ -36,7 +36,7 @@ from roaskit.streaming.staging import changed_orders, latest_orders, record_late
 
 SALES_TOTALS = T.StructType([
     T.StructField("date_text", T.StringType()),
-    T.StructField("revenue", T.DoubleType()),
+    T.StructField("revenue", T.DecimalType(38, 10)),
     T.StructField("endless", T.LongType()),
     T.StructField("orders", T.LongType()),
 ])
