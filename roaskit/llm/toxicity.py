@@ -1,10 +1,11 @@
 """Toxicity of documents and of the sentences in them, learnt from document labels alone.
 
 Multiple-instance learning: a document is toxic if any of its sentences is. Each
-sentence gets a probability from its words and their stems; noisy-or combines
-them into the document's, 1 - product(1 - p). Fitting the document probabilities
-to the labels teaches the sentence scores, which then locate the offending
-sentences.
+sentence with known words or stems gets a probability from them; noisy-or combines
+them into the document's, 1 - (1 - leak) * product(1 - p). The leak stands once in
+each document for what no sentence explains. Ordinary sentences, those without known
+words or with a very low probability, add nothing, however many there are. Fitting the document probabilities to the labels teaches the
+sentence scores, which then locate the offending sentences.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 #: Words of one instance; a longer sentence counts as several.
 LONGEST = 60
+#: Sentences less likely toxic than this count as ordinary.
+LEAST = 0.1
 #: Lengths of the word beginnings that stand for its stem.
 STEMS = range(3, 9)
 
@@ -53,10 +56,15 @@ def sentences(text: str | None) -> Iterator[tuple[int, int, set[str]]]:
 
 @dataclass
 class ToxicityModel:
-    """Log-odds of a sentence: ``bias`` plus the weights of the known features of its distinct words."""
+    """Log-odds of a sentence: ``bias`` plus the weights of the known features of its distinct words.
+
+    A sentence of a probability below LEAST has none. ``leak`` is the log-odds of a
+    document with words of which no sentence is toxic.
+    """
 
     weights: dict[str, float]
     bias: float
+    leak: float
 
     def __post_init__(self):
         self._weigh = None
@@ -68,7 +76,8 @@ class ToxicityModel:
         if self._weigh is None:
             self._weigh = lru_cache(1 << 17)(lambda word: sum(self.weights.get(f, 0.0) for f in features(word)))
         found = [((a, b), sum(map(self._weigh, words))) for a, b, words in sentences(text)]
-        return [x for x, _ in found], np.array([x for _, x in found]) + self.bias
+        logits = np.array([x for _, x in found]) + self.bias
+        return [x for x, _ in found], np.where(logits >= np.log(LEAST / (1 - LEAST)), logits, -np.inf)
 
     def sentence_scores(self, text: str | None) -> list[tuple[int, int, float]]:
         """(start, end, probability) of each sentence."""
@@ -77,12 +86,13 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Probability that the document is toxic; 0 without words."""
-        return float(-np.expm1(-np.logaddexp(0, self._logits(text)[1]).sum()))
+        logits = self._logits(text)[1]
+        return float(-np.expm1(-np.logaddexp(0, np.append(logits, self.leak)).sum())) if len(logits) else 0.0
 
 
 def fit(texts: list[str], labels: np.ndarray, most_features: int = 300, steps: int = 400,
         shrink: float = 1e-2) -> ToxicityModel:
-    """Fit sentence weights so that noisy-or over the sentences gives the documents' labels.
+    """Fit sentence weights and the leak so that noisy-or over the sentences gives the documents' labels.
 
     Only the ``most_features`` features most over-represented in toxic documents
     take part, and each step moves their weights ``shrink`` towards 0. With one
@@ -90,7 +100,7 @@ def fit(texts: list[str], labels: np.ndarray, most_features: int = 300, steps: i
     """
     labels = np.asarray(labels, dtype=float)
     if not len(labels) or labels.min() == labels.max():
-        return ToxicityModel({}, 20.0 if len(labels) and labels[0] else -20.0)
+        return ToxicityModel({}, -20.0, 20.0 if len(labels) and labels[0] else -20.0)
     bags = [[s for _, _, s in sentences(t)] for t in texts]
     seen = [Counter(w for bag, y in zip(bags, labels, strict=True) if y == k for w in {f for w in set().union(*bag) for f in features(w)})
             for k in (0, 1)]
@@ -111,26 +121,28 @@ def fit(texts: list[str], labels: np.ndarray, most_features: int = 300, steps: i
     for document, bag in enumerate(bags):
         for sentence in bag:
             hits = [column[f] for w in sentence for f in features(w) if f in column]
-            of_word += hits
-            of_sentence += [len(of_document)] * len(hits)
-            of_document.append(document)
+            if hits:
+                of_word += hits
+                of_sentence += [len(of_document)] * len(hits)
+                of_document.append(document)
     of_sentence, of_word, of_document = (np.array(x, dtype=np.int64) for x in (of_sentence, of_word, of_document))
-    weights, bias = np.zeros(len(known)), -4.0
-    moments = np.zeros((2, len(known) + 1))
+    weights, bias, leak = np.zeros(len(known)), -4.0, -4.0
+    moments = np.zeros((2, len(known) + 2))
     for step in range(1, steps + 1):
         logits = bias + np.bincount(of_sentence, weights[of_word], minlength=len(of_document))
         p = 1 / (1 + np.exp(-logits))
-        clean = np.exp(-np.bincount(of_document, np.logaddexp(0, logits), minlength=len(labels)))
+        clean = np.exp(-np.bincount(of_document, np.logaddexp(0, logits), minlength=len(labels)) - np.logaddexp(0, leak))
         pull = np.where(labels == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) / len(labels)
         by_sentence = p * pull[of_document]
-        gradient = np.append(np.bincount(of_word, by_sentence[of_sentence], minlength=len(known)), by_sentence.sum())
+        gradient = np.append(np.bincount(of_word, by_sentence[of_sentence], minlength=len(known)),
+                             (by_sentence.sum(), pull.sum() / (1 + np.exp(-leak))))
         moments[0] += 0.1 * (gradient - moments[0])
         moments[1] += 0.01 * (gradient ** 2 - moments[1])
         move = 0.1 * (moments[0] / (1 - 0.9 ** step)) / (np.sqrt(moments[1] / (1 - 0.99 ** step)) + 1e-8)
-        weights -= move[:-1]
+        weights -= move[:-2]
         weights = np.sign(weights) * np.maximum(np.abs(weights) - shrink, 0)
-        bias -= move[-1]
-    return ToxicityModel({w: float(weights[i]) for w, i in column.items() if weights[i]}, float(bias))
+        bias, leak = bias - move[-2], leak - move[-1]
+    return ToxicityModel({w: float(weights[i]) for w, i in column.items() if weights[i]}, float(bias), float(leak))
 
 
 def fit_on(sample: DataFrame) -> ToxicityModel:

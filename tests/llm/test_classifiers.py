@@ -24,6 +24,15 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
     texts = [_prose(draw, draw.choice(["dolt", "dolts", "oafish"]) if y else None) for y in labels]
     model = toxicity.fit(texts[:400], np.array(labels[:400]))
     assert [model.score(t) >= 0.7 for t in texts[400:]] == labels[400:]
+    clean = [t for t, y in zip(texts, labels) if not y]
+    assert all(model.score(" ".join((clean * 20)[:n])) < 0.3 for n in (125, 6250))
+    assert model.score(" ".join(clean * 10) + " You dolt.") >= 0.7
+    for t in texts[400:420]:
+        # noisy-or over the sentences and the leak, step by step
+        others = 1 / (1 + np.exp(-model.leak))
+        for _, _, p in model.sentence_scores(t):
+            others += (1 - others) * p
+        assert abs(model.score(t) - others) < 1e-9
     text = "Banta lin rek. You are a dolt. Torum dos."
     table = spark.createDataFrame([(text,), (None,), ("",), ("12 !!",)], "text string")
     rows = table.select(toxicity.toxicity_score(F.col("text"), model).alias("score"),
