@@ -2,9 +2,11 @@
 
 A source's target over its size says how many copies of each document the mix
 needs on average. The whole part is certain: every document is taken that often.
-The rest is a sample: each document draws random odds, which are divided by the
-odds of its inclusion, and the lowest-ranked documents are taken until the
-source's remaining words are reached. Everything runs as DataFrame operations.
+The rest is a sample in which longer documents are likelier to be, since they leave
+the model more context for the same number of words: each document draws random odds,
+which are divided by the odds of its own inclusion, and the lowest-ranked documents
+are taken until the source's remaining words are reached. Everything runs as DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -49,6 +51,29 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
         F.col("level").isNull(), F.col("ceiling")).otherwise(F.least("ceiling", F.col("level") * F.col("weight"))).alias("target"))
 
 
+def inclusion_chances(rows: DataFrame, needs: DataFrame) -> DataFrame:
+    """(of_source, of_class, chance) for the size classes of each source, from (source, size) and (of_source, words).
+
+    A document's class is the number of binary digits of its size. The chance doubles
+    with every four classes, is at most 1, and is such that a source's expected sample
+    has ``words`` words.
+    """
+    classes = rows.groupBy("source", size_class().alias("class")).agg(F.sum("size").alias("size")).join(
+        needs, F.col("source").eqNullSafe(F.col("of_source")))
+    larger = Window.partitionBy("of_source").orderBy(F.desc("class"))
+    weight = F.pow(F.lit(2.0), F.col("class") / 4)
+    certain = F.coalesce(F.sum("size").over(larger.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # with all larger classes taken for certain, this factor gives the others their chances
+    factor = (F.col("words") - certain) / F.sum(F.greatest("size", F.lit(1)) * weight).over(larger.rowsBetween(0, Window.unboundedFollowing))
+    chosen = F.max(F.when(F.col("factor") * weight <= 1, F.struct("class", "factor"))).over(Window.partitionBy("of_source"))
+    return classes.withColumn("factor", factor).withColumn("factor", chosen["factor"]).select(
+        "of_source", F.col("class").alias("of_class"), F.least(F.lit(1.0), F.col("factor") * weight).alias("chance"))
+
+
+def size_class() -> Column:
+    return F.length(F.bin("size"))
+
+
 def mixed_copies(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                  most_copies: float = 2.0, large: float = 0.01, seed: int = 7) -> DataFrame:
     """(doc_id, text_hash, size, source_size, target, copies) for each row of ``documents``.
@@ -68,30 +93,35 @@ def mixed_copies(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), s
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = source_targets(sizes, weights, share, most_copies).select(
         F.col("source").alias("of_source"), "source_size", "target", F.floor(each).alias("certain"),
-        (each - F.floor(each)).alias("chance"))
+        (each - F.floor(each)).alias("part"), ((each - F.floor(each)) * F.col("source_size")).alias("words")).checkpoint()
+    chances = inclusion_chances(rows, targets.where(F.col("words") > 0).select("of_source", "words")).withColumnRenamed("of_source", "chance_source")
     draw = (F.xxhash64(F.lit(seed), "doc_id", "text_hash").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     chance = F.col("chance")
     odds = draw / (1 - draw) / (chance / (1 - chance))
     ranked = (
         rows.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("source")
-        .withColumn("rank", F.when(chance > 0, odds / (1 + odds)).otherwise(1.0))
-        # draws order a source's rows as their ranks do, but are evenly spread whatever its chance
-        .withColumn("slice", F.floor(draw * SLICES))
+        .join(chances, F.col("of_source").eqNullSafe(F.col("chance_source")) & (size_class() == F.col("of_class")), "left")
+        # the source's own odds spread the ranks about evenly between 0 and 1, however small its sample is
+        .withColumn("odds", F.when(chance < 1, odds * F.col("part") / (1 - F.col("part"))).otherwise(0.0))
+        .withColumn("rank", F.col("odds") / (1 + F.col("odds")))
+        .withColumn("slice", F.floor(F.col("rank") * SLICES))
     )
     in_order = Window.partitionBy("of_source").orderBy("rank", "doc_id", "text_hash")
     middle = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    is_large = (chance > 0) & (F.col("size") > large * F.col("source_size"))
+    is_large = chance.isNotNull() & (F.col("size") > large * F.col("source_size"))
 
-    big = ranked.where(is_large).withColumn("large_words", F.sum("size").over(Window.partitionBy("of_source")))
-    big = big.withColumn("sampled", middle <= chance * F.col("large_words"))
+    expected = F.sum(chance * F.col("size")).over(Window.partitionBy("of_source"))
+    big = ranked.where(is_large).withColumn("expected", expected)
+    # never beyond the source's remaining words, since small documents can only add to them
+    big = big.withColumn("sampled", (middle <= F.col("expected")) & (middle + F.col("size") / 2 <= F.col("words")))
     taken = big.groupBy(F.col("of_source").alias("large_source")).agg(
         F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0)).alias("taken"))
     needs = targets.join(taken, F.col("of_source").eqNullSafe(F.col("large_source")), "left").select(
-        F.col("of_source").alias("need_source"), (chance * F.col("source_size") - F.coalesce("taken", F.lit(0))).alias("need"))
+        F.col("of_source").alias("need_source"), (F.col("words") - F.coalesce("taken", F.lit(0))).alias("need"))
 
     small = ranked.where(~is_large)
-    slices = small.where(chance > 0).groupBy("of_source", "slice").agg(F.sum("size").alias("words"))
-    before = F.sum("words").over(Window.partitionBy("of_source").orderBy("slice")) - F.col("words")
+    slices = small.where(chance.isNotNull()).groupBy("of_source", "slice").agg(F.sum("size").alias("in_slice"))
+    before = F.sum("in_slice").over(Window.partitionBy("of_source").orderBy("slice")) - F.col("in_slice")
     cuts = (
         slices.withColumn("before", before)
         .join(needs, F.col("of_source").eqNullSafe(F.col("need_source"))).where(F.col("before") <= F.col("need"))
@@ -99,9 +129,9 @@ def mixed_copies(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), s
         .agg(F.max("slice").alias("cut"), F.max("before").alias("before"), F.first("need").alias("need")).checkpoint()
     )
     small = small.join(cuts, F.col("of_source").eqNullSafe(F.col("cut_source")), "left")
-    outside = small.where(F.col("cut").isNull() | (F.col("slice") != F.col("cut"))).withColumn(
-        "sampled", F.coalesce(F.col("slice") < F.col("cut"), F.lit(False)))
-    inside = small.where(F.col("slice") == F.col("cut")).withColumn("sampled", F.col("before") + middle <= F.col("need"))
+    at_cut = chance.isNotNull() & F.coalesce(F.col("slice") == F.col("cut"), F.lit(False))
+    outside = small.where(~at_cut).withColumn("sampled", chance.isNotNull() & F.coalesce(F.col("slice") < F.col("cut"), F.lit(False)))
+    inside = small.where(at_cut).withColumn("sampled", F.col("before") + middle <= F.col("need"))
     result = ["doc_id", "text_hash", "size", "source_size", "target",
               (F.col("certain") + F.when(F.col("sampled"), 1).otherwise(0)).alias("copies")]
     return big.select(*result).unionByName(outside.select(*result)).unionByName(inside.select(*result))
