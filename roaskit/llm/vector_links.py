@@ -19,6 +19,8 @@ from roaskit.llm.components import connected_components, lowest_reachable
 from roaskit.session import checkpoint_dir
 
 BLOCK = 1024
+#: Pairs computed in full precision at a time.
+PAIRS = 1 << 16
 
 
 class QuantisedTile:
@@ -34,17 +36,26 @@ class QuantisedTile:
         self.error = np.linalg.norm(self.unit - rounded, axis=1)
 
     def links(self, other: QuantisedTile, rows: slice, columns: slice, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Positions (in the two slices) of the pairs with a cosine of at least ``least``."""
+        """Positions (in the two slices) of the pairs with a cosine of at least ``least``; of equal slices, each pair once."""
         # sums of 8-bit products stay exact in single precision up to about a thousand dimensions
         kind = np.float32 if self.levels.shape[1] <= 1000 else np.float64
         product = self.levels[rows].astype(kind) @ other.levels[columns].astype(kind).T
         cosine = product * self.step[rows, None] * other.step[columns]
         bound = self.length[rows, None] * other.error[columns] + self.error[rows, None] + 1e-6
         maybe = cosine + bound >= least
-        a, b = np.flatnonzero(maybe.any(axis=1)), np.flatnonzero(maybe.any(axis=0))
-        exact = self.unit[rows][a] @ other.unit[columns][b].T
-        i, j = np.nonzero((exact >= least) & maybe[np.ix_(a, b)])
-        return a[i], b[j]
+        if other is self and rows == columns:
+            maybe = np.triu(maybe, 1)
+        a, b = np.nonzero(maybe)
+        exact = self.cosines(other, a + rows.start, b + columns.start)
+        return a[exact >= least], b[exact >= least]
+
+    def cosines(self, other: QuantisedTile, mine: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Cosines in double precision of the listed pairs only."""
+        exact = np.empty(len(mine))
+        for i in range(0, len(mine), PAIRS):
+            part = slice(i, i + PAIRS)
+            exact[part] = np.einsum("ij,ij->i", self.unit[mine[part]], other.unit[others[part]])
+        return exact
 
 
 def _link_tiles(least: float):
@@ -66,8 +77,6 @@ def _link_tiles(least: float):
             for j in range(split or i, n, BLOCK):
                 columns = slice(j, min(j + BLOCK, n))
                 a, b = tile.links(tile, rows, columns, least)
-                if i == j and not split:
-                    a, b = a[a < b], b[a < b]
                 a, b = a + i, b + j
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roaskit.llm.components import connected_components
 from roaskit.llm.simhash import fingerprint_links, keep_one_per_group, near_copies
-from roaskit.llm.vector_links import link_vectors
+from roaskit.llm.vector_links import QuantisedTile, link_vectors
 from tests.llm import plain
 
 
@@ -75,3 +75,17 @@ def test_vector_links_match_all_pairs(spark):
         got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in link_vectors(table, 0.93, tile_rows).collect()}
         assert got == wanted
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_only_possible_pairs_are_computed_in_full(monkeypatch):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(300, 64))
+    vectors[:20] = vectors[20:40] + draw.normal(size=(20, 64)) * 0.1
+    tile, computed = QuantisedTile(vectors), []
+    full = QuantisedTile.cosines
+    monkeypatch.setattr(QuantisedTile, "cosines", lambda *args: computed.append(len(args[2])) or full(*args))
+    everything = slice(0, 300)
+    a, b = tile.links(tile, everything, everything, 0.93)
+    cosines = np.triu(tile.unit @ tile.unit.T, 1)
+    assert set(zip(a.tolist(), b.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(cosines >= 0.93))))
+    assert len(a) <= sum(computed) <= (cosines >= 0.9).sum()
