@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Keys sampled for each slice to place the cuts between slices.
-KEYS_A_SLICE = 30
+#: Keys sampled for each slice to place the cuts between slices, and the fewest slices.
+KEYS_A_SLICE, LEAST_SLICES = 30, 64
 
 
 class Rule(NamedTuple):
@@ -100,20 +100,21 @@ def rules_table(spark, rules: list[Rule]) -> DataFrame:
     return spark.createDataFrame(rules, "verdict string, host string, path string")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, slices: int = 64, default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, pages_a_slice: int = 500_000, default: str = "allow") -> DataFrame:
     """(page_id, host, path, rule, verdict) for each row of ``pages`` (page_id, url).
 
     ``rules`` has verdict (allow or block), host and path. The longest fitting
     rule, host and path together, decides; of equal rules block does. URLs that no
-    rule fits get ``default`` and a null rule. The sorted keys are cut into
-    ``slices`` at keys sampled from the pages, and a rule goes to every slice its
-    interval meets. Pages of one host are spread by a hash of their id, so that a
+    rule fits get ``default`` and a null rule. The sorted keys are cut into slices of
+    about ``pages_a_slice`` at keys sampled from the pages, one task each, and a rule
+    goes to every slice its interval meets. Pages of one host are spread by a hash of their id, so that a
     host with very many pages fills several slices.
     """
     url = F.col("url")
     keyed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path")).withColumn(
         "sort_key", F.concat(host_key(F.col("host")), F.lit("\x00"), F.hex(F.xxhash64("page_id", "path"))))
     total = keyed.count()
+    slices = max(LEAST_SLICES, -(-total // pages_a_slice))
     drawn = keyed.select("sort_key").sample(min(1.0, KEYS_A_SLICE * slices / max(total, 1)), seed=1)
     keys = sorted(r[0] for r in drawn.limit(4 * KEYS_A_SLICE * slices).collect())
     cuts = sorted({keys[len(keys) * k // slices] for k in range(1, slices)}) if keys else []
@@ -129,7 +130,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, slices: int = 64, default: st
         slice_of("sort_key"), slice_of(F.concat("sort_key", F.lit("\U0010FFFF"))))))
     both = urls.unionByName(spread, allowMissingColumns=True)
     swept = (
-        both.repartition("slice").sortWithinPartitions("slice", "sort_key", F.col("verdict").isNull())
+        both.repartitionById(slices, F.col("slice")).sortWithinPartitions("slice", "sort_key", F.col("verdict").isNull())
         .mapInArrow(_sweep, "page_id long, host string, path string, rule string, verdict string")
     )
     return swept.withColumn("verdict", F.coalesce("verdict", F.lit(default)))

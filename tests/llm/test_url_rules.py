@@ -15,7 +15,9 @@ def test_sweep_matches_a_full_search(spark):
     urls = [f"http://{host().upper()}{draw.choice(paths)}{draw.choice(['', '?q=/x/', '#top', '1'])}" for _ in range(900)]
     urls += ["http://a.b/x/y"] * 300 + [None, "", "no scheme", "ftp://", "http://a", "x://a..b/", "http://A.b\n/x/", "http://u@a:80/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "1 AS host", "2 AS rule")
-    for slices in (1, 9):
-        got = {r["page_id"]: tuple(r)[1:] for r in judge_urls(pages, rules_table(spark, rules), slices).collect()}
+    for pages_a_slice, slices in ((500_000, 64), (10, 121)):
+        judged = judge_urls(pages, rules_table(spark, rules), pages_a_slice)
+        assert judged.rdd.getNumPartitions() == slices
+        got = {r["page_id"]: tuple(r)[1:] for r in judged.collect()}
         assert got == {i: plain.judge(u, rules) for i, u in enumerate(urls)}
     assert judge_urls(pages.limit(0), rules_table(spark, rules)).count() == 0
