@@ -29,6 +29,15 @@ CAMPAIGN_RESULTS = T.StructType(RAW_MARKETING_FIELDS.fields + [
     T.StructField("landed_at", T.TimestampType(), False),
 ])
 
+# Page views of the shop.
+SITE_VISITS = T.StructType([
+    T.StructField("visitor_id", T.LongType(), False),
+    T.StructField("visited_at", T.TimestampType(), False),
+    T.StructField("channel", T.StringType(), True),
+    T.StructField("campaign_id", T.StringType(), True),
+    T.StructField("order_id", T.StringType(), True),
+])
+
 # Landed CSV files as text lines.
 LANDING_LINES = T.StructType([
     T.StructField("file_path", T.StringType(), False),
