@@ -3,7 +3,8 @@
 Finding the latest row of every order is the costly step, and taking the latest
 row is associative: a merge only needs each order's previous latest row and the
 new rows. The latest rows of the raw orders are therefore stored once for each
-state of the raw table, and every delivery reads them instead of the raw rows.
+state of the raw table, and every delivery reads them instead of the raw rows. When
+files are added to the raw table, only those are ranked, against the stored rows.
 A file applied twice adds copies, which never change the latest row, so reruns
 and restarts give the same tables.
 
@@ -30,6 +31,7 @@ from roaskit.sources import landing, tables
 from roaskit.sources.zones import Zones
 
 LATEST_ORDERS = ("staging", "latest_order_rows")
+LATEST_FILES = ("staging", "latest_order_files")
 LATEST_SALES = ("staging", "latest_order_totals")
 CHANGE_LOG = ("staging", "cleaned_transactions_changes")
 ORDER_COLUMNS = schemas.ORDER_COLUMNS
@@ -37,11 +39,40 @@ MARKETING_COLUMNS = schemas.MARKETING_COLUMNS
 
 
 def latest_orders(spark: SparkSession, tables_dir: str, zones: Zones | None = None, state: str | None = None) -> DataFrame:
-    """The latest raw row of every order, computed once for each ``state`` of the raw table's files."""
+    """The latest raw row of every order, computed once for each ``state`` of the raw table's files.
+
+    If files were only added since an earlier state, its latest rows are taken on and
+    no older raw row is read again.
+    """
     zones = zones or Zones(spark)
     state = state or tables.files_id(spark, tables_dir, "transactions")
-    latest = dedup.dedup_latest(tables.read_transactions(spark, tables_dir))
-    return spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(zones.write_load(latest, *LATEST_ORDERS, state))
+    stored = zones.committed_loads(*LATEST_ORDERS)
+    if state not in stored:
+        files = tables.table_files(spark, tables_dir, "transactions")
+        earlier, added = _files_since(files, zones)
+        if earlier in stored:
+            rows = spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(stored[earlier], *added)
+        else:
+            rows = tables.read_transactions(spark, tables_dir)
+        stored[state] = zones.write_load(dedup.dedup_latest(rows), *LATEST_ORDERS, state)
+        zones.write_load(files, *LATEST_FILES, state)
+    return spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(stored[state])
+
+
+def _files_since(files: DataFrame, zones: Zones) -> tuple[str | None, list[str]]:
+    """(state, paths added since) for the fullest stored state whose files are all still there as they were."""
+    lists = zones.committed_loads(*LATEST_FILES)
+    if not lists:
+        return None, []
+    known = zones.spark.read.schema(files.schema).parquet(*lists.values()).withColumn(
+        "state", F.regexp_extract("_metadata.file_path", "load_id=([0-9a-f]+)", 1))
+    same = known.join(files.withColumn("there", F.lit(1)), files.columns, "left")
+    whole = same.groupBy("state").agg(F.count("*").alias("files"), F.count("there").alias("there")).where("files = there")
+    found = whole.orderBy(F.desc("files"), "state").first()
+    if found is None:
+        return None, []
+    added = files.join(known.where(F.col("state") == found["state"]), files.columns, "left_anti")
+    return found["state"], [r["path"] for r in added.select("path").collect()]
 
 
 def sales_totals(latest: DataFrame, changes: DataFrame, zones: Zones, state: str) -> DataFrame:

@@ -30,10 +30,15 @@ def folder_key(tables_dir: str) -> str:
     return hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """path, length and modificationTime of each file of a raw table."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(tables_dir, name))
+    return files.select("path", "length", "modificationTime")
+
+
 def files_id(spark: SparkSession, tables_dir: str, name: str) -> str:
     """An id of the state of a raw table's files: their paths, sizes and modification times, not their contents."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(tables_dir, name))
-    row = files.agg(*(F.sum(F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)")) for seed in (1, 2))).first()
+    row = table_files(spark, tables_dir, name).agg(*(F.sum(F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)")) for seed in (1, 2))).first()
     return hashlib.sha256(f"{row[0]}|{row[1]}".encode()).hexdigest()[:24]
 
 

@@ -81,8 +81,8 @@ def test_full_refresh_from_landed_files_alone(spark, tables_dir, con):
     assert_matches_sql(loads.refresh_all_zones(spark, tables_dir), con, sql)
 
 
-def test_deliveries_read_the_stored_latest_rows(spark, data_root, tmp_path):
-    """The latest rows are stored once, and again only after the raw orders change."""
+def test_deliveries_read_the_stored_latest_rows(spark, data_root, tmp_path, monkeypatch):
+    """The latest rows are stored once. After files are added, only those and the stored rows are ranked."""
     from pyspark.sql import functions as F
 
     from roaskit.sources import tables
@@ -95,8 +95,16 @@ def test_deliveries_read_the_stored_latest_rows(spark, data_root, tmp_path):
     first = incremental.latest_orders(spark, str(tmp_path), zones)
     assert first.inputFiles() == incremental.latest_orders(spark, str(tmp_path), zones).inputFiles()
     # a made-up order lands
+    old_files = set(spark.read.parquet(path).inputFiles())
     raw.limit(1).withColumn("order_id", F.lit("made-up")).write.mode("append").parquet(path)
-    assert incremental.latest_orders(spark, str(tmp_path), zones).count() == first.count() + 1
+    read, ranked = [], incremental.dedup.dedup_latest
+    with monkeypatch.context() as watched:
+        watched.setattr(incremental.dedup, "dedup_latest", lambda rows: read.extend(rows.inputFiles()) or ranked(rows))
+        assert incremental.latest_orders(spark, str(tmp_path), zones).count() == first.count() + 1
+    assert len(set(read) - set(first.inputFiles())) == 1 and not old_files & set(read)
+    # a rewritten table is ranked anew
+    raw.limit(5).write.mode("overwrite").parquet(path)
+    assert incremental.latest_orders(spark, str(tmp_path), zones).count() == raw.limit(5).select("order_id").distinct().count()
 
 
 def test_refreshed_gold_is_scored_by_the_earlier_model(spark, tables_dir):
