@@ -131,7 +131,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3, group_rows: int
     cuts = [BITS * k // (max_distance + 1) for k in range(max_distance + 2)]
     blocks = [
         F.struct(F.lit(k).cast("long").alias("block"),
-                 F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << high - low) - 1)).alias("value"))
+                 F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << high - low) - 1 if high - low < BITS else -1)).alias("value"))
         for k, (low, high) in enumerate(itertools.pairwise(cuts))
     ]
     rows = prints.select("print", F.bit_count("print").alias("ones"), F.inline(F.array(*blocks)))

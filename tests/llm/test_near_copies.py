@@ -53,6 +53,8 @@ def test_near_copies_of_odd_documents(odd_documents):
     assert kept.columns == odd_documents.columns
     assert kept.count() == len({r["root"] for r in found})
     assert near_copies(odd_documents.limit(0)).count() == 0
+    equal = near_copies(odd_documents, max_distance=0).select("print", "component_id").distinct()
+    assert equal.count() == len(set(prints)) == equal.select("component_id").distinct().count()
 
 
 def test_vector_links_match_all_pairs(spark):
