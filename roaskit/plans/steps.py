@@ -24,6 +24,8 @@ from roaskit.sources import csv_files, landing, tables
 from roaskit.sources.zones import Zones
 
 SEED = 20240601
+#: Stands for the last date where a table has none and no row will bear it.
+NO_DATE = "1970-01-01"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +35,6 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _raw(spark, tables_dir).select(*schemas.ORDER_COLUMNS)
 
-
 def require_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw orders, failing the job if any order_id is null."""
     return csv_files.require_not_null(_raw(spark, tables_dir), ["order_id"])
@@ -230,14 +231,16 @@ def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As many clean mock orders as there are raw order rows, ending at the latest parsed order date."""
     raw = _orders(spark, tables_dir)
     stats = raw.agg(F.count(F.lit(1)).alias("n"), F.max(parse_ymd("transaction_date")).alias("end")).first()
-    return synthetic.generate_transactions(spark, int(stats["n"]), end_date=str(stats["end"]), seed=SEED)
+    return synthetic.generate_transactions(spark, int(stats["n"]), end_date=str(stats["end"] or NO_DATE), seed=SEED)
 
 
 def generate_marketing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mock campaign rows: as many per day as the raw rows' busiest day, over their span of days."""
+    """Mock campaign rows: as many per day as the raw rows' busiest day, over their span of days; none without dated rows."""
     c = tables.read_campaign_results(spark, tables_dir).select(parse_ymd("date", "campaign date").alias("d"))
     per_day = c.where(F.col("d").isNotNull()).groupBy("d").count()
     stats = per_day.agg(F.min("d").alias("lo"), F.max("d").alias("hi"), F.max("count").alias("k")).first()
+    if stats["hi"] is None:
+        return synthetic.generate_marketing(spark, 0, end_date=NO_DATE, seed=SEED)
     days = (stats["hi"] - stats["lo"]).days + 1
     return synthetic.generate_marketing(spark, days, int(stats["k"]), end_date=str(stats["hi"]), seed=SEED)
 

@@ -51,3 +51,10 @@ def test_union_and_rounding(spark, tables_dir, con):
     assert landed.where("abs(amount_cents - amount) > 0.005 AND NOT isnan(amount)").count() == 0
     total = con.sql("select count(*) from transactions").fetchall()[0][0] + landed.count()
     assert steps.union_all(spark, tables_dir).count() == total
+
+
+def test_generators_on_empty_tables(spark, data_root, tmp_path):
+    for name in ("transactions", "campaign_results"):
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert steps.generate_transactions(spark, str(tmp_path)).collect() == []
+    assert steps.generate_marketing(spark, str(tmp_path)).collect() == []
