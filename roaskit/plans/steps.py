@@ -35,6 +35,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _raw(spark, tables_dir).select(*schemas.ORDER_COLUMNS)
 
+
 def require_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw orders, failing the job if any order_id is null."""
     return csv_files.require_not_null(_raw(spark, tables_dir), ["order_id"])
