@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from roaskit.plans import audits, core, incremental, loads, modeling, reports, steps, synthetic
+from roaskit.plans import audits, core, incremental, loads, modeling, publishing, reports, steps, synthetic
 
-MODULES = (core, reports, audits, loads, incremental, modeling, synthetic, steps)
+MODULES = (core, reports, audits, loads, incremental, publishing, modeling, synthetic, steps)
 
 
 def jobs() -> dict:
