@@ -63,6 +63,9 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "sample")
+    # as text, which gives the same number back, a negative zero stays one
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    rows = rows.withColumns({name: F.col(name).cast("string") for name in doubles})
     counted_copies(rows).write.parquet(path)
     counted = spark.read.parquet(path)
     size = round(fraction * (counted.agg(F.sum("_copies")).first()[0] or 0))
@@ -71,10 +74,13 @@ def exact_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
         draw: Column = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("exact sample"), "_hash", "_copy"), 1)
         return each_copy(table).withColumn("draw", draw)
 
+    def restored(sample: DataFrame) -> DataFrame:
+        return sample.select(*rows.columns).withColumns({name: F.col(name).cast("double") for name in doubles})
+
     if size == 0:
-        return rows.limit(0)
+        return restored(rows.limit(0))
     cut, more = smallest_draws(drawn(counted.select("_hash", "_copies")), size)
     sure = drawn(counted).where(F.col("draw") < cut).select(*rows.columns)
     # nearly always a single row: others only if two rows draw the same 63 bits
     last = drawn(counted).where(F.col("draw") == cut).orderBy(*rows.columns, "_copy").limit(more)
-    return sure.unionByName(last.select(*rows.columns))
+    return restored(sure.unionByName(last.select(*rows.columns)))

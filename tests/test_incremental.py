@@ -141,7 +141,8 @@ def test_reload_diff_counts_copies(spark, tables_dir):
     from roaskit.plans import audits
 
     def counts(rows):
-        return Counter(tuple(str(v) for v in r[:4]) for r in rows)
+        # adding 0.0 turns a negative zero into zero, which is the same amount
+        return Counter(tuple(str(v + 0.0 if isinstance(v, float) else v) for v in r[:4]) for r in rows)
 
     lines = duckdb.sql(f"select file_path, line_no, line from '{tables_dir}/landing_lines.parquet'").fetchall()
     before = counts(duckdb.sql(f"select order_id, customer_email, amount, transaction_date from '{tables_dir}/transactions.parquet'").fetchall())
