@@ -11,7 +11,9 @@ earlier runs stay until an operator removes them.
 
 Appended loads are written as partitions named by a load id derived from the
 load's content. A load that is already committed is not written again, so a
-rerun adds nothing and nothing is deleted.
+rerun adds nothing and nothing is deleted. ``append`` makes such folders part of
+a zone table: they become partitions of a table beside its current version, and the
+view reads both.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roaskit.session import list_dir, warehouse_dir
 
@@ -61,9 +64,34 @@ class Zones:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{db}.{version}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {db}.{table} AS SELECT * FROM {db}.{version}")
+        self._show(f"SELECT * FROM {db}.{version}", zone, table, version)
         return self.spark.table(f"{db}.{version}")
 
+    def _show(self, select: str, zone: str, table: str, version: str) -> None:
+        """Point the table's plain name at the rows of a query over its current version."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(zone, table)} TBLPROPERTIES ('version' = '{version}') AS {select}")
+
+    def append(self, folder: str, zone: str, table: str, load_id: str, schema: StructType) -> None:
+        """Add the Parquet rows in ``folder`` to ``zone.table``, once for each ``load_id``; no row is copied.
+
+        Columns are matched by name: the table's own ones count, and those that the folder
+        lacks are null. A table that is not there yet gets the columns of ``schema``.
+        Replacing the table later also replaces what was appended to it.
+        """
+        if not self.exists(zone, table):
+            self.replace(self.spark.createDataFrame([], schema), zone, table)
+        db, name = self.database(zone), self.name(zone, table)
+        version = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('version')").first()["value"]
+        loads = version.replace(f"{table}__v", f"{table}__loads__v")
+        columns = self.spark.table(f"{db}.{version}").schema
+        if not self.exists(zone, loads):
+            fields = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns)
+            place = os.path.join(self.loads_path(zone, table), loads)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{loads} ({fields}, load_id string) USING parquet PARTITIONED BY (load_id) LOCATION '{place}'")
+        self.spark.sql(f"ALTER TABLE {db}.{loads} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}') LOCATION '{folder}'")
+        names = ", ".join(f"`{c}`" for c in columns.names)
+        self._show(f"SELECT {names} FROM {db}.{version} UNION ALL SELECT {names} FROM {db}.{loads}", zone, table, version)
+
     def old_versions(self, zone: str, table: str, days: float) -> list[str]:
         """Qualified names of the versions replaced at least ``days`` ago, whichever process wrote them.
 

@@ -4,7 +4,7 @@ The source is a folder where each landed CSV file arrives as one Parquet file
 of its text lines (file_path, line_no, line); the file source takes new files
 in arrival order. Each micro-batch holds whole files, so the all-or-nothing
 rule of the batch loader applies per batch unchanged: accepted rows are
-appended to the raw rows folder and rejected files (all their lines) to the
+appended to the feed's raw zone table and rejected files (all their lines) to the
 quarantine folder, each written once per batch id. Each batch also writes the
 list of all landed files seen so far, and leaves out files on the list of the
 batch before: a landed file counts once, under whatever name it arrives again.
@@ -20,9 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roaskit import schemas
-from roaskit.sources import landing
+from roaskit.plans.loads import RAW_CAMPAIGNS, RAW_ORDERS
 from roaskit.session import persisted
-from roaskit.streaming.batches import newest_snapshot, per_trigger_options, read_batches, write_once
+from roaskit.sources import landing
+from roaskit.sources.tables import folder_key
+from roaskit.sources.zones import Zones
+from roaskit.streaming.batches import newest_path, newest_snapshot, per_trigger_options, read_batches, write_once
 
 SEEN_FILES = T.StructType([T.StructField("file_path", T.StringType())])
 
@@ -40,9 +43,11 @@ def feed_filter(feed: landing.Feed) -> Column:
 
 
 def start_file_ingest(spark: SparkSession, source_dir: str, feed: landing.Feed, out_dir: str, checkpoint: str,
-                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting landed files of one feed from ``source_dir``.
+                      files_per_batch: int | None = None, available_now: bool = True,
+                      raw_table: tuple[str, str] | None = None) -> StreamingQuery:
+    """Start ingesting landed files of one feed from ``source_dir`` into its raw table.
 
+    ``raw_table`` (zone, table) is the table that the batch loads of the feed fill, unless given.
     ``available_now`` processes every file present and stops (a scheduled
     run); otherwise the query keeps running and picks up files as they land.
     """
@@ -53,12 +58,17 @@ def start_file_ingest(spark: SparkSession, source_dir: str, feed: landing.Feed,
         .where(feed_filter(feed))
     )
 
+    table = raw_table or (RAW_ORDERS if feed is landing.ORDERS else RAW_CAMPAIGNS)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch once under its batch id."""
+        """Write one micro-batch once under its batch id and append its rows to the raw table."""
+        rows_dir = os.path.join(out_dir, "rows")
         seen = newest_snapshot(batch.sparkSession, os.path.join(out_dir, "files"), SEEN_FILES, before=batch_id)
         with persisted(batch.join(seen, "file_path", "left_anti").select(*batch.columns)) as new:
             rows, rejected = landing.load_feed(new, feed)
-            write_once(rows, os.path.join(out_dir, "rows"), batch_id)
+            write_once(rows, rows_dir, batch_id)
+            Zones(batch.sparkSession).append(newest_path(batch.sparkSession, rows_dir, before=batch_id + 1), *table,
+                                             f"{folder_key(out_dir)}_{batch_id:012d}", _feed_schema(feed))
             rejected_lines = new.join(rejected.select("file_path"), "file_path", "left_semi")
             write_once(rejected_lines, os.path.join(out_dir, "quarantine"), batch_id)
             write_once(seen.unionByName(new.select("file_path").distinct()), os.path.join(out_dir, "files"), batch_id)
@@ -69,7 +79,7 @@ def start_file_ingest(spark: SparkSession, source_dir: str, feed: landing.Feed,
 
 
 def ingested_rows(spark: SparkSession, out_dir: str, feed: landing.Feed) -> DataFrame:
-    """Every row loaded so far, with the feed's columns, source_file and line_no."""
+    """Every row this stream has loaded so far, with the feed's columns, source_file and line_no."""
     schema = _feed_schema(feed)
     return read_batches(spark, os.path.join(out_dir, "rows"), schema).select(*schema.fieldNames())
 

@@ -6,6 +6,7 @@ import pytest
 
 from roaskit import schemas
 from roaskit.sources import landing
+from roaskit.sources.zones import Zones
 from roaskit.streaming import file_ingest, gold
 
 LANDED = datetime(2026, 7, 1, tzinfo=UTC)
@@ -55,9 +56,12 @@ def test_a_landed_file_counts_once_under_any_name(spark, tmp_path):
     source, out, state = (str(tmp_path / n) for n in ("in", "out", "state"))
     lines = {"a": ["id,email,amount,date", "o1,a@b.c,1,2026-07-01"], "b": ["id,email,amount,date", "broken"]}
     rows = [(f"{landing.ORDERS.prefix}dt=2026-07-01/{name}.csv", i + 1, line) for name, file in lines.items() for i, line in enumerate(file)]
+    zones, table = Zones(spark), ("raw", "streamed_orders")
+    zones.replace(spark.createDataFrame([("o0", "a@b.c", 1.0, "2026-06-30")], schemas.RAW_ORDER_FIELDS), *table)
     for _ in range(2):
         _deliver(spark, source, rows, schemas.LANDING_LINES,
-                 lambda: file_ingest.start_file_ingest(spark, source, landing.ORDERS, out, state))
+                 lambda: file_ingest.start_file_ingest(spark, source, landing.ORDERS, out, state, raw_table=table))
+    assert sorted(r.order_id for r in zones.read(*table).collect()) == ["o0", "o1"]
     assert file_ingest.ingested_rows(spark, out, landing.ORDERS).count() == 1
     assert file_ingest.quarantined_lines(spark, out).count() == 2
 

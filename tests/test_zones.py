@@ -24,3 +24,22 @@ def test_loads_are_written_once(spark):
     assert first == again
     zones.write_load(rows, "raw", "loads", "load-2")
     assert spark.read.parquet(first).collect() == [("a", 1.0)]
+
+
+def test_appended_rows_join_the_table_once_until_it_is_replaced(spark, tmp_path):
+    zones = Zones(spark, prefix="zonetest")
+    schema = spark.createDataFrame([], "k string, v double").schema
+    folders = {name: str(tmp_path / name) for name in "ab"}
+    spark.createDataFrame([("a", 1.0, 7)], "k string, v double, more int").write.parquet(folders["a"])
+    spark.createDataFrame([("b",)], "k string").write.parquet(folders["b"])
+
+    def rows():
+        return sorted(map(tuple, zones.read("raw", "growing").collect()))
+
+    for name in "aab":
+        zones.append(folders[name], "raw", "growing", name, schema)
+    assert rows() == [("a", 1.0), ("b", None)]
+    zones.replace(spark.createDataFrame([("c", 3.0)], schema), "raw", "growing")
+    assert rows() == [("c", 3.0)]
+    zones.append(folders["a"], "raw", "growing", "a", schema)
+    assert rows() == [("a", 1.0), ("c", 3.0)]
