@@ -8,6 +8,8 @@ date text fails the job, while text on dropped rows is never parsed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +50,21 @@ def quarantine_orders(raw: DataFrame, hot_rows: int | None = None) -> DataFrame:
     reason = F.when(F.col("_rn") > 1, F.lit("superseded")).otherwise(rejection_reason())
     return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_rn")
 
+
+def changed_rows(rows: DataFrame) -> DataFrame:
+    """order_id, change and the new values, from staging rows ``old`` and ``new`` of each order (null: none).
+
+    Two nulls compare equal; orders that stay as they are drop out.
+    """
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return rows.where(~F.col("old").eqNullSafe(F.col("new"))).select("order_id", change.alias("change"), "new.*")
+
+
+def staging_changes(changes: DataFrame, values: Callable[[str], list[Column]] = staging_values) -> DataFrame:
+    """Orders whose staging row is inserted, updated or deleted when their latest raw row goes from ``before`` to ``after``."""
+
+    def staged(row: str) -> Column:
+        valid = F.col(row).isNotNull() & is_valid_order(f"{row}.amount", f"{row}.customer_email")
+        return F.when(valid, F.struct(*values(f"{row}.")))
+
+    return changed_rows(changes.select("order_id", staged("before").alias("old"), staged("after").alias("new")))

@@ -9,7 +9,8 @@ A file applied twice adds copies, which never change the latest row, so reruns
 and restarts give the same tables.
 
 Campaign rows are appended as a load whose id is derived from the landed lines;
-a rerun finds the load committed and adds nothing.
+a rerun finds the load committed and adds nothing. The table ``campaign_results_<folder>``
+of the raw zone shows the raw rows and that load together.
 """
 
 from __future__ import annotations
@@ -116,20 +117,6 @@ def merged_staging(latest: DataFrame, changes: DataFrame) -> DataFrame:
     return cleaning.normalize_orders(rows.where(is_valid_order()))
 
 
-def staging_changes(changes: DataFrame) -> DataFrame:
-    """Orders whose staging row a delivery inserts, updates or deletes. Two nulls compare equal."""
-
-    def staged(row: str) -> Column:
-        valid = F.col(row).isNotNull() & is_valid_order(f"{row}.amount", f"{row}.customer_email")
-        return F.when(valid, F.struct(*cleaning.staging_values(f"{row}.")))
-
-    change = (
-        F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
-    )
-    return changes.select("order_id", staged("before").alias("old"), staged("after").alias("new")).where(
-        ~F.col("old").eqNullSafe(F.col("new"))).select("order_id", change.alias("change"), "new.*")
-
-
 @contextmanager
 def _delivery(spark: SparkSession, tables_dir: str, zones: Zones, state: str | None = None) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
     """(landed lines, latest rows, order changes) of the landed files, kept while the block runs.
@@ -154,7 +141,7 @@ def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the staging inserts, updates and deletes the merge makes."""
     zones = Zones(spark)
     with _delivery(spark, tables_dir, zones) as (_, _, changes):
-        return zones.replace(staging_changes(changes), *CHANGE_LOG)
+        return zones.replace(cleaning.staging_changes(changes), *CHANGE_LOG)
 
 
 def appended_campaigns(spark: SparkSession, tables_dir: str, zones: Zones | None = None,
@@ -166,9 +153,9 @@ def appended_campaigns(spark: SparkSession, tables_dir: str, zones: Zones | None
     table = f"campaign_results_{tables.folder_key(tables_dir)}"
     # only the load of the files as they are now counts: a grown or corrected delivery is a load of its own
     load = zones.write_load(loaded.select(*MARKETING_COLUMNS), "raw", table, load_id(lines, landing.MARKETING.prefix))
-    base = tables.read_campaign_results(spark, tables_dir).select(*MARKETING_COLUMNS, F.lit("raw").alias("origin"))
-    appended = spark.read.schema(schemas.RAW_MARKETING_FIELDS).parquet(load).select(*MARKETING_COLUMNS, F.lit("landing").alias("origin"))
-    return base.unionByName(appended)
+    columns = ", ".join(MARKETING_COLUMNS)
+    folders = {"raw": tables.table_path(tables_dir, "campaign_results"), "landing": load}
+    return zones.show(" UNION ALL ".join(f"SELECT {columns}, '{origin}' AS origin FROM parquet.`{f}`" for origin, f in folders.items()), "raw", table)
 
 
 def append_incoming_marketing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ orders either.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,18 +107,18 @@ def _landing_days(lines: DataFrame) -> list[tuple[date, str]]:
     return [(day, f"{lines}|{total}") for day, lines, total in days.orderBy(F.col("day").asc_nulls_last()).collect()]
 
 
-def publish_zone_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish a version of all zones for the raw tables and one more for each landing day; return a summary of each.
+def _versions(publication: Publication, tables_dir: str) -> Iterator[tuple[int, date | None, list[Folder]]]:
+    """(number, landing date, folders) of the version of the raw tables and of one more for each landing day.
 
     A version is known by the content that led to it. A rerun finds the versions
     that are published already and goes on from there, so no file is added twice.
     """
-    publication = Publication(Zones(spark), f"zones_{tables.folder_key(tables_dir)}")
+    spark = publication.spark
     key = hashlib.sha256("".join(tables.files_id(spark, tables_dir, t) for t in ("transactions", "campaign_results")).encode()).hexdigest()[:24]
     folders = publication.find(key) or next_version(
         publication, key, [], tables.read_transactions(spark, tables_dir).select(*schemas.ORDER_COLUMNS),
         tables.read_campaign_results(spark, tables_dir).select(*schemas.MARKETING_COLUMNS))
-    summary = [_summary(publication, 0, None, folders)]
+    yield 0, None, folders
     with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
         for number, (day, content) in enumerate(_landing_days(lines), 1):
             key = hashlib.sha256(f"{key}|{day}|{content}".encode()).hexdigest()[:24]
@@ -124,5 +126,40 @@ def publish_zone_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
             folders = publication.find(key) or next_version(
                 publication, key, folders, landing.load_orders(landed)[0].select(*schemas.ORDER_COLUMNS),
                 landing.load_marketing(landed)[0].select(*schemas.MARKETING_COLUMNS))
-            summary.append(_summary(publication, number, day, folders))
-    return spark.createDataFrame(summary, VERSION)
+            yield number, day, folders
+
+
+def shop_publication(spark: SparkSession, tables_dir: str) -> Publication:
+    """The published versions of the zones that belong to a folder of raw tables."""
+    return Publication(Zones(spark), f"zones_{tables.folder_key(tables_dir)}")
+
+
+def publish_zone_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a version of all zones for the raw tables and one more for each landing day; return a summary of each."""
+    publication = shop_publication(spark, tables_dir)
+    return spark.createDataFrame([_summary(publication, *version) for version in _versions(publication, tables_dir)], VERSION)
+
+
+def staging_difference(publication: Publication, before: list[Folder], after: list[Folder]) -> DataFrame:
+    """order_id, change and new values of the staging rows in which two published versions differ.
+
+    An order lies in the same part of every version, and a part that did not change is
+    the same folder in both, so only parts with different folders are read.
+    """
+    shared = {f.folder for f in before} & {f.folder for f in after}
+
+    def staged(folders: list[Folder], name: str) -> DataFrame:
+        return publication.read("staging", STAGING, [f for f in folders if f.folder not in shared]).select("order_id", F.col("staged").alias(name))
+
+    return cleaning.changed_rows(staged(before, "old").join(staged(after, "new"), "order_id", "full"))
+
+
+def staging_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging orders that each landing day's published version inserted, updated or deleted."""
+    publication = shop_publication(spark, tables_dir)
+    versions = list(_versions(publication, tables_dir))
+    none = staging_difference(publication, versions[0][2], versions[0][2])
+    steps = [(0, None, none), *((number, day, staging_difference(publication, before, after))
+                                for (_, _, before), (number, day, after) in zip(versions, versions[1:]))]
+    return reduce(DataFrame.unionByName, (
+        rows.select(F.lit(number).alias("version"), F.lit(day).cast("date").alias("landing_date"), "*") for number, day, rows in steps))

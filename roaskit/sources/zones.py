@@ -64,12 +64,13 @@ class Zones:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{db}.{version}")
-        self._show(f"SELECT * FROM {db}.{version}", zone, table, version)
-        return self.spark.table(f"{db}.{version}")
+        return self.show(f"SELECT * FROM {db}.{version}", zone, table, version)
 
-    def _show(self, select: str, zone: str, table: str, version: str) -> None:
-        """Point the table's plain name at the rows of a query over its current version."""
+    def show(self, select: str, zone: str, table: str, version: str = "") -> DataFrame:
+        """Let ``zone.table`` show the rows of a query, and return them. ``version`` names the versioned table behind it."""
+        self._ensure(zone)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(zone, table)} TBLPROPERTIES ('version' = '{version}') AS {select}")
+        return self.spark.sql(select)
 
     def append(self, folder: str, zone: str, table: str, load_id: str, schema: StructType) -> None:
         """Add the Parquet rows in ``folder`` to ``zone.table``, once for each ``load_id``; no row is copied.
@@ -90,7 +91,7 @@ class Zones:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{loads} ({fields}, load_id string) USING parquet PARTITIONED BY (load_id) LOCATION '{place}'")
         self.spark.sql(f"ALTER TABLE {db}.{loads} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}') LOCATION '{folder}'")
         names = ", ".join(f"`{c}`" for c in columns.names)
-        self._show(f"SELECT {names} FROM {db}.{version} UNION ALL SELECT {names} FROM {db}.{loads}", zone, table, version)
+        self.show(f"SELECT {names} FROM {db}.{version} UNION ALL SELECT {names} FROM {db}.{loads}", zone, table, version)
 
     def old_versions(self, zone: str, table: str, days: float) -> list[str]:
         """Qualified names of the versions replaced at least ``days`` ago, whichever process wrote them.

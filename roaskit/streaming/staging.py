@@ -5,25 +5,30 @@ lives in the checkpointed state store: the maximum of the ranking struct, the
 same row the batch dedup keeps. Taking the maximum is associative, so rows
 count however late they land and in whatever batches they arrive. Each
 micro-batch emits the orders it changed with their current latest row; the
-staging orders are the newest emitted row per order that passes validation.
+staging orders are the newest emitted row per order that passes validation. Each
+micro-batch also writes what it inserts, updates and deletes in staging.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roaskit import schemas
 from roaskit.functions.checks import is_valid_order
+from roaskit.functions.dates import parse_ymd, try_parse_ymd
 from roaskit.functions.ordering import latest_rank_key
-from roaskit.operators.cleaning import normalize_orders
+from roaskit.operators.cleaning import normalize_orders, staging_changes, staging_values
 from roaskit.streaming.batches import batch_of, newest_path, newest_snapshot, per_trigger_options, read_batches, write_once
 
-
 COMPACT_EVERY = 20
+CHANGES = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("change", T.StringType()), T.StructField("customer_email", T.StringType()),
+    T.StructField("amount", T.DoubleType()), T.StructField("transaction_date", T.StringType())])
 
 
 def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -35,14 +40,38 @@ def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, chec
     compacted snapshot, so reads merge one snapshot and the few batches after it.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch once under its batch id."""
-        record_latest(batch, out_dir, batch_id, compact_every)
+        """Write one micro-batch and its staging changes once under its batch id."""
+        changed = record_latest(batch, out_dir, batch_id, compact_every)
+        previous = latest_orders(batch.sparkSession, out_dir, batch_id - 1, among=changed.select("order_id"))
+        write_once(_batch_changes(changed, previous), os.path.join(out_dir, "staging_changes"), batch_id)
 
     writer = changed_orders(spark, source_dir, files_per_batch).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _written_values(row: str) -> list[Column]:
+    """The staging values with the date as text, since a malformed date must not stop the stream: it may be corrected yet."""
+    date = F.col(f"{row}transaction_date")
+    return [*staging_values(row)[:2], F.coalesce(try_parse_ymd(date).cast("string"), date).alias("transaction_date")]
+
+
+def _batch_changes(changed: DataFrame, previous: DataFrame) -> DataFrame:
+    """The staging changes that these latest rows make to orders whose latest rows were ``previous``."""
+    both = changed.alias("arrived").join(previous.alias("stored"), F.col("arrived.order_id") == F.col("stored.order_id"), "left")
+    before = F.when(F.col("stored.order_id").isNotNull(), F.struct("stored.*"))
+    return staging_changes(both.select("arrived.order_id", before.alias("before"), F.struct("arrived.*").alias("after")), _written_values)
+
+
+def written_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every staging insert, update and delete so far: order_id, change, the new values and batch_id.
+
+    A malformed date fails the read.
+    """
+    changes = read_batches(spark, os.path.join(out_dir, "staging_changes"), CHANGES)
+    return changes.withColumn("transaction_date", parse_ymd("transaction_date", "transaction_date"))
+
+
 def changed_orders(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of the orders with new rows and the latest of all their rows so far."""
     raw = spark.readStream.schema(schemas.TRANSACTIONS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)

@@ -9,6 +9,8 @@ import pytest
 
 from roaskit.operators.history import replaced_sales, standing_sales
 from roaskit.plans import core, incremental
+from roaskit.sources import tables
+from roaskit.sources.zones import Zones
 from tests import landing_rules as ref
 from tests.frames import assert_matches_sql, assert_same_rows, duck, rows_of_spark
 
@@ -64,6 +66,7 @@ def test_append_keeps_every_row_and_is_idempotent(spark, tables_dir, con):
     n = con.sql("select (select count(*) from campaign_results) + (select count(*) from landed_campaigns)").fetchall()[0][0]
     assert first.count() == n
     assert incremental.append_incoming_marketing(spark, tables_dir).count() == n
+    assert Zones(spark).read("raw", f"campaign_results_{tables.folder_key(tables_dir)}").count() == n
 
 
 def test_incremental_gold_equals_full_recomputation(spark, tables_dir, con):
@@ -85,9 +88,6 @@ def test_deliveries_read_the_stored_latest_rows(spark, data_root, tmp_path, monk
     """The latest rows are stored once. After files are added, only those and the stored rows are ranked."""
     from pyspark.sql import functions as F
 
-    from roaskit.sources import tables
-    from roaskit.sources.zones import Zones
-
     raw = tables.read_transactions(spark, os.path.join(data_root, "sf0.001"))
     path = tables.table_path(str(tmp_path), "transactions")
     raw.write.parquet(path)

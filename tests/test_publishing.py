@@ -1,6 +1,7 @@
 """Published zone versions: complete or not there, and only touched parts rewritten. Added rows are made up."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ def test_versions_of_tables(spark, data_root, folder):
     assert_same_rows(rows_of_spark(publishing.staging_orders(publication)), rows_of_spark(incremental.merge_incoming_orders(spark, tables_dir)))
     assert_same_rows(rows_of_spark(publishing.gold(publication)), rows_of_spark(incremental.incremental_gold_refresh(spark, tables_dir)))
     assert last.gold_days == publishing.gold(publication).count()
+    changes = Counter((r.version, r.change) for r in publishing.staging_version_changes(spark, tables_dir).collect())
+    for earlier, later in zip(versions, versions[1:]):
+        assert later.staging_orders - earlier.staging_orders == changes[later.version, "insert"] - changes[later.version, "delete"]
 
 
 @pytest.fixture
@@ -57,6 +61,10 @@ def test_a_delivery_rewrites_only_its_parts_and_totals_are_taken_back_exactly(sp
     after = {f.part: f.folder for f in publication.find() if f.table_name == "staging"}
     assert before.keys() == after.keys() and sum(before[p] != after[p] for p in before) == 1
     assert [(r.raw_order_rows, r.staging_orders) for r in rows] == [(200, 200), (202, 200)]
+    difference = publishing.staging_version_changes(spark, shop)
+    assert [(r.version, str(r.landing_date), r.order_id, r.change, r.amount) for r in difference.collect()] == [(1, "2026-07-01", "o0", "update", 10.37)]
+    # one part in both versions
+    assert len({os.path.dirname(f) for f in difference.inputFiles()}) == 2
     assert rows[1].gold_revenue == pytest.approx(199 * 10.37, abs=1e-9)
 
 

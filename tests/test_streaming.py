@@ -7,7 +7,7 @@ import pytest
 from roaskit import schemas
 from roaskit.sources import landing
 from roaskit.sources.zones import Zones
-from roaskit.streaming import file_ingest, gold
+from roaskit.streaming import file_ingest, gold, staging
 
 LANDED = datetime(2026, 7, 1, tzinfo=UTC)
 
@@ -73,3 +73,19 @@ def test_malformed_lines_name_their_first_fault(spark):
     got = landing.malformed_lines(spark.createDataFrame(rows, schemas.LANDING_LINES)).collect()
     assert {(r.file_path, r.line_no): r.reason for r in got} == {
         (orders, 3): "open_quote", (orders, 4): "field_count", (orders, 5): "null_key", (orders, 6): "bad_number", (campaigns, 2): "bad_number"}
+
+
+def test_each_batch_writes_its_staging_changes(spark, tmp_path):
+    source, out, state = (str(tmp_path / n) for n in ("in", "out", "state"))
+    batches = [
+        [("o1", "A@b.c", 1.0, "2026-1-05"), ("o2", "a@b.c", 2.0, "2026-01-05"), ("o3", "none", 3.0, "2026-01-05")],
+        # an older revision, one that only spells the date otherwise, an invalid one and a valid one
+        [("o1", "a@b.c", 9.0, "2025-12-31"), ("o2", "a@b.c", -2.0, "2026-01-06"), ("o3", "a@b.c", 3.0, "2026-01-06")],
+        [("o1", "a@b.c", 1.0, "2026-1-5"), ("o3", "a@b.c", 4.0, "2026-01-07")],
+    ]
+    for rows in batches:
+        _deliver(spark, source, [(*r, "f", LANDED) for r in rows], schemas.TRANSACTIONS,
+                 lambda: staging.start_latest_orders(spark, source, out, state, compact_every=2))
+    changes = sorted((r.batch_id, r.order_id, r.change, r.amount) for r in staging.written_changes(spark, out).collect())
+    assert changes == [(0, "o1", "insert", 1.0), (0, "o2", "insert", 2.0), (1, "o2", "delete", None), (1, "o3", "insert", 3.0), (2, "o3", "update", 4.0)]
+    assert {(r.order_id, r.amount) for r in staging.staging_orders(spark, out).collect()} == {("o1", 1.0), ("o3", 4.0)}
