@@ -129,14 +129,14 @@ def _versions(publication: Publication, tables_dir: str) -> Iterator[tuple[int,
             yield number, day, folders
 
 
-def shop_publication(spark: SparkSession, tables_dir: str) -> Publication:
+def shop_publication(zones: Zones, tables_dir: str) -> Publication:
     """The published versions of the zones that belong to a folder of raw tables."""
-    return Publication(Zones(spark), f"zones_{tables.folder_key(tables_dir)}")
+    return Publication(zones, f"zones_{tables.folder_key(tables_dir)}")
 
 
 def publish_zone_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish a version of all zones for the raw tables and one more for each landing day; return a summary of each."""
-    publication = shop_publication(spark, tables_dir)
+    publication = shop_publication(Zones(spark), tables_dir)
     return spark.createDataFrame([_summary(publication, *version) for version in _versions(publication, tables_dir)], VERSION)
 
 
@@ -156,7 +156,7 @@ def staging_difference(publication: Publication, before: list[Folder], after: li
 
 def staging_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging orders that each landing day's published version inserted, updated or deleted."""
-    publication = shop_publication(spark, tables_dir)
+    publication = shop_publication(Zones(spark), tables_dir)
     versions = list(_versions(publication, tables_dir))
     none = staging_difference(publication, versions[0][2], versions[0][2])
     steps = [(0, None, none), *((number, day, staging_difference(publication, before, after))
