@@ -80,3 +80,15 @@ def test_a_stop_between_two_tables_leaves_the_earlier_version(spark, shop, monke
     assert publication.find() == before
     assert [r.staging_orders for r in publishing.publish_zone_versions(spark, shop).collect()] == [200, 201]
     assert publishing.staging_orders(publication).count() == 201
+
+
+def _staging_folders(publication):
+    return {f.folder for f in publication.find() if f.table_name == "staging"}
+
+
+def test_version_changes_read_only_changed_orders(spark, shop):
+    _land(spark, shop, {ORDER_FILE: ["o7,a@x,3,2026-06-02", "new,b@x,5,2026-06-01"], ORDER_FILE.replace("07-01", "07-02"): ["new,b@x,-1,2026-06-03"]})
+    difference = publishing.staging_version_changes(spark, shop)
+    assert sorted((r.version, r.order_id, r.change) for r in difference.collect()) == [(1, "new", "insert"), (1, "o7", "update"), (2, "new", "delete")]
+    # two changed orders in each of the two later versions
+    assert spark.read.parquet(*difference.inputFiles()).count() == 4
