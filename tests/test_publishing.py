@@ -92,3 +92,19 @@ def test_version_changes_read_only_changed_orders(spark, shop):
     assert sorted((r.version, r.order_id, r.change) for r in difference.collect()) == [(1, "new", "insert"), (1, "o7", "update"), (2, "new", "delete")]
     # two changed orders in each of the two later versions
     assert spark.read.parquet(*difference.inputFiles()).count() == 4
+
+
+def test_a_delivery_writes_only_its_orders_until_many_have_changed(spark, shop):
+    publishing.publish_zone_versions(spark, shop)
+    publication = Publication(Zones(spark), f"zones_{tables.folder_key(shop)}")
+    before = _staging_folders(publication)
+    files = {ORDER_FILE: ["o7,a@x,3,2026-06-02"]}
+    for day, (rows, written, staged) in enumerate([([], 1, 200), ([f"n{i},b@x,5,2026-06-01" for i in range(60)], 260, 260), (["n0,b@x,-1,2026-06-05"], 1, 259)], 1):
+        files |= {ORDER_FILE.replace("07-01", f"07-0{day}"): rows} if rows else {}
+        _land(spark, shop, files)
+        assert publishing.publish_zone_versions(spark, shop).collect()[-1].staging_orders == staged == publishing.staging_orders(publication).count()
+        after = _staging_folders(publication)
+        assert spark.read.parquet(*after - before).count() == written
+        before = after
+    changes = Counter((r.version, r.change) for r in publishing.staging_version_changes(spark, shop).collect())
+    assert changes == {(1, "update"): 1, (2, "insert"): 60, (3, "delete"): 1}
