@@ -18,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roaskit import schemas
 from roaskit.functions.checks import is_valid_order
-from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators import cleaning, daily, dedup
+from roaskit.operators.dedup import order_changes
 from roaskit.operators.history import replaced_sales, signed_totals, standing_sales
 from roaskit.plans.loads import GOLD, STAGING, load_id
 from roaskit.session import persisted
@@ -35,7 +35,6 @@ LATEST_ORDERS = ("staging", "latest_order_rows")
 LATEST_FILES = ("staging", "latest_order_files")
 LATEST_SALES = ("staging", "latest_order_totals")
 CHANGE_LOG = ("staging", "cleaned_transactions_changes")
-ORDER_COLUMNS = schemas.ORDER_COLUMNS
 MARKETING_COLUMNS = schemas.MARKETING_COLUMNS
 
 
@@ -89,44 +88,19 @@ def sales_totals(latest: DataFrame, changes: DataFrame, zones: Zones, state: str
         *(F.sum(c).alias(c) for c in ("revenue", "endless", "orders")))
 
 
-def order_changes(latest: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """order_id, before, after: the latest raw row of each order with new rows, without and with them.
-
-    ``before`` is null for orders not seen yet. The stored rows are first narrowed
-    to the orders with new rows.
-    """
-    new = dedup.dedup_latest(new_rows)
-    old = latest.join(new.select("order_id"), "order_id", "left_semi")
-
-    def side(name: str) -> tuple[Column, Column]:
-        return (F.struct(*(F.col(f"{name}.{c}") for c in ORDER_COLUMNS)),
-                latest_rank_key(f"{name}.transaction_date", f"{name}.amount", f"{name}.customer_email"))
-
-    (old_row, old_rank), (new_row, new_rank) = side("stored"), side("landed")
-    known = F.col("stored.order_id").isNotNull()
-    both = new.alias("landed").join(old.alias("stored"), F.col("landed.order_id") == F.col("stored.order_id"), "left")
-    return both.select(
-        "landed.order_id", F.when(known, old_row).alias("before"),
-        F.when(known & (old_rank >= new_rank), old_row).otherwise(new_row).alias("after"))
-
-
 def merged_staging(latest: DataFrame, changes: DataFrame) -> DataFrame:
     """Staging orders after a delivery: unchanged orders as stored, the others by their new latest row."""
     unchanged = latest.join(changes.select("order_id"), "order_id", "left_anti")
-    rows = unchanged.select(*ORDER_COLUMNS).unionByName(changes.select("after.*"))
+    rows = unchanged.select(*schemas.ORDER_COLUMNS).unionByName(changes.select("after.*"))
     return cleaning.normalize_orders(rows.where(is_valid_order()))
 
 
 @contextmanager
 def _delivery(spark: SparkSession, tables_dir: str, zones: Zones, state: str | None = None) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """(landed lines, latest rows, order changes) of the landed files, kept while the block runs.
-
-    The changes are counted first, so that the joins with them are planned by their size.
-    """
+    """(landed lines, latest rows, order changes) of the landed files, kept while the block runs."""
     latest = latest_orders(spark, tables_dir, zones, state)
     with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
         with persisted(order_changes(latest, landing.load_orders(lines)[0])) as changes:
-            changes.count()
             yield lines, latest, changes
 
 

@@ -161,3 +161,23 @@ def test_refit_equals_a_fit_from_scratch(spark, tables_dir):
     assert {t: r.coefficient_before for t, r in rows.items()} == pytest.approx(before)
     assert {t: r.coefficient_after for t, r in rows.items()} == pytest.approx(dict(after.terms()))
     assert {r.rows_after for r in rows.values()} == {after.training_rows}
+
+
+@pytest.fixture
+def stored_and_landed(spark):
+    """Latest order rows and a delivery, both made up."""
+    from roaskit import schemas
+
+    stored = [("o1", "a@x", 1.0, "2026-01-02"), ("o2", "a@x", 2.0, "2026-01-02"), ("o3", "a@x", 3.0, "2026-01-02")]
+    landed = [("o1", "a@x", 9.0, "2026-01-01"), ("o2", "a@x", 8.0, "2026-01-03"), ("o2", "a@x", 7.0, "2026-01-03"), ("o4", "a@x", 4.0, "2026-01-01")]
+    return tuple(spark.createDataFrame(rows, schemas.RAW_ORDER_FIELDS) for rows in (stored, landed))
+
+
+def _joins(df):
+    return [word for word in df._jdf.queryExecution().sparkPlan().toString().split() if word.endswith("Join")]
+
+
+def test_order_changes_stream_the_stored_rows_once(stored_and_landed):
+    changes = incremental.order_changes(*stored_and_landed)
+    assert {r.order_id: (r.before and r.before.amount, r.after.amount) for r in changes.collect()} == {"o1": (1.0, 1.0), "o2": (2.0, 8.0), "o4": (None, 4.0)}
+    assert _joins(changes) == ["ShuffledHashJoin"]
