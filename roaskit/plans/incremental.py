@@ -88,13 +88,6 @@ def sales_totals(latest: DataFrame, changes: DataFrame, zones: Zones, state: str
         *(F.sum(c).alias(c) for c in ("revenue", "endless", "orders")))
 
 
-def merged_staging(latest: DataFrame, changes: DataFrame) -> DataFrame:
-    """Staging orders after a delivery: unchanged orders as stored, the others by their new latest row."""
-    unchanged = latest.join(changes.select("order_id"), "order_id", "left_anti")
-    rows = unchanged.select(*schemas.ORDER_COLUMNS).unionByName(changes.select("after.*"))
-    return cleaning.normalize_orders(rows.where(is_valid_order()))
-
-
 @contextmanager
 def _delivery(spark: SparkSession, tables_dir: str, zones: Zones, state: str | None = None) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
     """(landed lines, latest rows, order changes) of the landed files, kept while the block runs."""
@@ -107,8 +100,10 @@ def _delivery(spark: SparkSession, tables_dir: str, zones: Zones, state: str | N
 def merge_incoming_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the landed order files into staging; write and return the merged staging."""
     zones = Zones(spark)
-    with _delivery(spark, tables_dir, zones) as (_, latest, changes):
-        return zones.replace(merged_staging(latest, changes), *STAGING)
+    latest = latest_orders(spark, tables_dir, zones)
+    with persisted(tables.read_landing_lines(spark, tables_dir)) as lines:
+        orders = order_changes(latest, landing.load_orders(lines)[0], unchanged=True).select("after.*")
+        return zones.replace(cleaning.normalize_orders(orders.where(is_valid_order())), *STAGING)
 
 
 def staging_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -181,3 +181,9 @@ def test_order_changes_stream_the_stored_rows_once(stored_and_landed):
     changes = incremental.order_changes(*stored_and_landed)
     assert {r.order_id: (r.before and r.before.amount, r.after.amount) for r in changes.collect()} == {"o1": (1.0, 1.0), "o2": (2.0, 8.0), "o4": (None, 4.0)}
     assert _joins(changes) == ["ShuffledHashJoin"]
+
+
+def test_a_merge_passes_the_stored_rows_once(stored_and_landed):
+    merged = incremental.order_changes(*stored_and_landed, unchanged=True)
+    assert {r.order_id: r.after.amount for r in merged.collect()} == {"o1": 1.0, "o2": 8.0, "o3": 3.0, "o4": 4.0}
+    assert _joins(merged) == ["ShuffledHashJoin"]
