@@ -139,14 +139,19 @@ def orders_voided_by_latest_row(raw: DataFrame) -> DataFrame:
 
 
 def email_spelling_variants(raw: DataFrame) -> DataFrame:
-    """Addresses typed in several spellings that differ only in case or surrounding white space."""
+    """Addresses typed in several spellings that differ only in case or surrounding white space.
+
+    Spellings and orders are counted apart: two distinct counts in one aggregation would
+    make each task hold every row several times.
+    """
     emails = raw.where(F.col("customer_email").isNotNull())
-    normalized = F.lower(strip_white_space("customer_email"))
-    per = emails.groupBy(normalized.alias("normalized")).agg(
-        F.count_distinct("customer_email").alias("spellings"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("order_id").alias("orders"),
-    )
+    normalized = F.lower(strip_white_space("customer_email")).alias("normalized")
+    none, one = (F.lit(n).cast("long") for n in (0, 1))
+    spellings = emails.groupBy("customer_email").agg(F.count(F.lit(1)).alias("rows")).select(
+        normalized, one.alias("spellings"), "rows", none.alias("orders"))
+    orders = emails.where(F.col("order_id").isNotNull()).select(normalized, "order_id").distinct().select(
+        "normalized", none.alias("spellings"), none.alias("rows"), one.alias("orders"))
+    per = spellings.unionByName(orders).groupBy("normalized").agg(*(F.sum(c).alias(c) for c in ("spellings", "rows", "orders")))
     return per.where(F.col("spellings") >= 2)
 
 

@@ -73,3 +73,7 @@ def test_no_python_in_reports(spark, tables_dir, job):
 def test_no_window_without_partition_key(spark, tables_dir, job):
     specs = window_partition_sizes(job(spark, tables_dir))
     assert all(n > 0 for n in specs), specs
+
+
+def test_spelling_variants_hold_each_row_once(spark, tables_dir):
+    assert "Expand" not in plan(audits.email_spelling_variants(spark, tables_dir))
