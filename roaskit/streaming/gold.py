@@ -1,10 +1,9 @@
 """Keep the gold daily table current while order and campaign rows stream in.
 
-Orders: the latest row of each order is kept by the same streaming aggregation
-as the staging stream. Each micro-batch holds the orders it changed; joined to
-their previous latest rows they give what leaves and what enters each date, so a
-revision that invalidates an order removes its revenue and count from its old
-date. Campaign rows are additive: each micro-batch is totalled per date with
+Orders: the latest row of each order is kept as the staging stream keeps it. The
+latest rows of a micro-batch's orders before and after it give what leaves and what
+enters each date, so a revision that invalidates an order removes its revenue and
+count from its old date. Campaign rows are additive: each micro-batch is totalled per date with
 counts of non-null values, so an all-null total stays null.
 
 Each side keeps a snapshot of its per-date totals: a micro-batch adds its
@@ -32,7 +31,7 @@ from roaskit.functions.ratios import safe_divide
 from roaskit.operators.history import replaced_sales, standing_sales
 from roaskit.session import persisted
 from roaskit.streaming.batches import newest_snapshot, per_trigger_options, write_once
-from roaskit.streaming.staging import changed_orders, latest_orders, record_latest
+from roaskit.streaming.staging import raw_orders, record_latest
 
 SALES_TOTALS = T.StructType([
     T.StructField("date_text", T.StringType()),
@@ -51,16 +50,6 @@ SPEND_DELTA = T.StructType([
 ])
 
 
-def sales_deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
-    """date_text, revenue, endless, orders: what changed orders take from and add to each date.
-
-    Both frames have the raw order columns, one row per order; ``previous`` has
-    the rows that the changed ones replace.
-    """
-    both = changed.alias("new").join(previous.alias("old"), F.col("new.order_id") == F.col("old.order_id"), "left")
-    return replaced_sales(both, "old", "new")
-
-
 def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep daily sales current from raw order rows landing in ``source_dir``.
@@ -75,15 +64,13 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
     def sink(batch: DataFrame, batch_id: int) -> None:
         """Add this batch's changes to the previous snapshot and write it once."""
         session = batch.sparkSession
-        changed = record_latest(batch, orders, batch_id)
-        previous = latest_orders(session, orders, batch_id - 1, among=changed.select("order_id"))
-        with persisted(sales_deltas(changed, previous)) as deltas:
+        with persisted(replaced_sales(record_latest(batch, orders, batch_id), "before", "after")) as deltas:
             totals = newest_snapshot(session, root, SALES_TOTALS, before=batch_id).unionByName(deltas).groupBy(
                 "date_text").agg(*[F.sum(c).alias(c) for c in measures])
             write_once(totals, root, batch_id)
             _write_touched_gold(session, out_dir, deltas.select(try_parse_ymd("date_text").alias("date")), "sales", batch_id)
 
-    writer = changed_orders(spark, source_dir, files_per_batch).writeStream.outputMode("update")
+    writer = raw_orders(spark, source_dir, files_per_batch).writeStream
     writer = writer.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,12 +1,11 @@
 """Continuous staging orders from raw order rows arriving in landing order.
 
-The latest row of each order is kept by a streaming aggregation whose state
-lives in the checkpointed state store: the maximum of the ranking struct, the
-same row the batch dedup keeps. Taking the maximum is associative, so rows
-count however late they land and in whatever batches they arrive. Each
-micro-batch emits the orders it changed with their current latest row; the
-staging orders are the newest emitted row per order that passes validation. Each
-micro-batch also writes what it inserts, updates and deletes in staging.
+Each micro-batch writes the latest of its own rows for every order in it. Taking the
+latest row is associative, so the latest of these rows is the one the batch dedup
+keeps, however late rows land and in whatever batches they arrive; the staging orders
+are those that pass validation. No order is kept in a state store: the written rows
+are the state, and the checkpoint holds the progress. Each micro-batch also writes what
+it inserts, updates and deletes in staging.
 """
 
 from __future__ import annotations
@@ -21,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roaskit import schemas
 from roaskit.functions.checks import is_valid_order
 from roaskit.functions.dates import parse_ymd, try_parse_ymd
-from roaskit.functions.ordering import latest_rank_key
 from roaskit.operators.cleaning import normalize_orders, staging_changes, staging_values
+from roaskit.operators.dedup import dedup_latest, order_changes
 from roaskit.streaming.batches import batch_of, newest_path, newest_snapshot, per_trigger_options, read_batches, write_once
 
 COMPACT_EVERY = 20
@@ -41,11 +40,10 @@ def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, chec
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch and its staging changes once under its batch id."""
-        changed = record_latest(batch, out_dir, batch_id, compact_every)
-        previous = latest_orders(batch.sparkSession, out_dir, batch_id - 1, among=changed.select("order_id"))
-        write_once(_batch_changes(changed, previous), os.path.join(out_dir, "staging_changes"), batch_id)
+        changes = record_latest(batch, out_dir, batch_id, compact_every)
+        write_once(staging_changes(changes, _written_values), os.path.join(out_dir, "staging_changes"), batch_id)
 
-    writer = changed_orders(spark, source_dir, files_per_batch).writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = raw_orders(spark, source_dir, files_per_batch).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -56,13 +54,6 @@ def _written_values(row: str) -> list[Column]:
     return [*staging_values(row)[:2], F.coalesce(try_parse_ymd(date).cast("string"), date).alias("transaction_date")]
 
 
-def _batch_changes(changed: DataFrame, previous: DataFrame) -> DataFrame:
-    """The staging changes that these latest rows make to orders whose latest rows were ``previous``."""
-    both = changed.alias("arrived").join(previous.alias("stored"), F.col("arrived.order_id") == F.col("stored.order_id"), "left")
-    before = F.when(F.col("stored.order_id").isNotNull(), F.struct("stored.*"))
-    return staging_changes(both.select("arrived.order_id", before.alias("before"), F.struct("arrived.*").alias("after")), _written_values)
-
-
 def written_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every staging insert, update and delete so far: order_id, change, the new values and batch_id.
 
@@ -72,20 +63,22 @@ def written_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     return changes.withColumn("transaction_date", parse_ymd("transaction_date", "transaction_date"))
 
 
-def changed_orders(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of the orders with new rows and the latest of all their rows so far."""
-    raw = spark.readStream.schema(schemas.TRANSACTIONS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
-    return raw.groupBy("order_id").agg(
-        F.max(F.struct(latest_rank_key().alias("k"), "customer_email", "amount", "transaction_date")).alias("m")
-    ).select("order_id", "m.customer_email", "m.amount", "m.transaction_date")
+def raw_orders(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the raw order rows landing in ``source_dir``."""
+    return spark.readStream.schema(schemas.TRANSACTIONS).options(**per_trigger_options(files_per_batch)).parquet(source_dir)
 
 
 def record_latest(batch: DataFrame, out_dir: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Write a micro-batch of changed orders once, and a compacted snapshot when it is due; returns the batch as written."""
-    write_once(batch, os.path.join(out_dir, "latest"), batch_id)
+    """Write the latest rows of a micro-batch once, and a compacted snapshot when it is due.
+
+    Returns order_id and the latest raw row ``before`` and ``after`` the batch, for the orders in it.
+    """
+    spark = batch.sparkSession
+    write_once(dedup_latest(batch), os.path.join(out_dir, "latest"), batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(batch.sparkSession, out_dir, batch_id)
-    return newest_snapshot(batch.sparkSession, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS, before=batch_id + 1)
+        compact(spark, out_dir, batch_id)
+    arrived = newest_snapshot(spark, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS, before=batch_id + 1)
+    return order_changes(latest_orders(spark, out_dir, batch_id - 1, among=arrived.select("order_id")), arrived)
 
 
 def compact(spark: SparkSession, out_dir: str, upto_batch: int) -> None:
@@ -94,10 +87,10 @@ def compact(spark: SparkSession, out_dir: str, upto_batch: int) -> None:
 
 
 def latest_orders(spark: SparkSession, out_dir: str, upto_batch: int | None = None, among: DataFrame | None = None) -> DataFrame:
-    """The latest raw row per order as of ``upto_batch`` (default: now): the row emitted by the newest batch.
+    """The latest raw row per order as of ``upto_batch`` (default: now).
 
     Reads the newest compacted snapshot plus the batches written after it. With
-    ``among`` (order_id) only those orders are kept, before anything is shuffled.
+    ``among`` (order_id) only those orders are kept, before anything is sorted.
     """
     before = None if upto_batch is None else upto_batch + 1
     snapshot = newest_path(spark, os.path.join(out_dir, "compacted"), before)
@@ -105,14 +98,12 @@ def latest_orders(spark: SparkSession, out_dir: str, upto_batch: int | None = No
     updates = read_batches(spark, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS, after=covered)
     if upto_batch is not None:
         updates = updates.where(F.col("batch_id") <= upto_batch)
+    updates = updates.select(*schemas.ORDER_COLUMNS)
     if snapshot:
-        updates = updates.unionByName(spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(snapshot).withColumn(
-            "batch_id", F.lit(covered).cast("long")))
+        updates = updates.unionByName(spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(snapshot))
     if among is not None:
-        updates = updates.join(among, "order_id", "left_semi")
-    newest = updates.groupBy("order_id").agg(
-        F.max_by(F.struct("customer_email", "amount", "transaction_date"), "batch_id").alias("r"))
-    return newest.select("order_id", "r.customer_email", "r.amount", "r.transaction_date")
+        updates = updates.join(among.hint("shuffle_hash"), "order_id", "left_semi")
+    return dedup_latest(updates)
 
 
 def staging_orders(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -89,3 +89,5 @@ def test_each_batch_writes_its_staging_changes(spark, tmp_path):
     changes = sorted((r.batch_id, r.order_id, r.change, r.amount) for r in staging.written_changes(spark, out).collect())
     assert changes == [(0, "o1", "insert", 1.0), (0, "o2", "insert", 2.0), (1, "o2", "delete", None), (1, "o3", "insert", 3.0), (2, "o3", "update", 4.0)]
     assert {(r.order_id, r.amount) for r in staging.staging_orders(spark, out).collect()} == {("o1", 1.0), ("o3", 4.0)}
+    # the written rows are the state: no order is kept a second time with the progress
+    assert not (tmp_path / "state" / "state").exists()
