@@ -91,3 +91,10 @@ def test_each_batch_writes_its_staging_changes(spark, tmp_path):
     assert {(r.order_id, r.amount) for r in staging.staging_orders(spark, out).collect()} == {("o1", 1.0), ("o3", 4.0)}
     # the written rows are the state: no order is kept a second time with the progress
     assert not (tmp_path / "state" / "state").exists()
+
+
+def test_the_sales_stream_keeps_no_orders_with_its_progress(deliver, tmp_path):
+    deliver(("o1", 5.0, "2026-03-01"), ("o2", 1.0, "2026-03-01"))
+    deliver(("o1", 9.0, "2026-02-27"), ("o2", 2.0, "2026-03-01"))
+    assert deliver.gold() == {date(2026, 3, 1): 7.0}
+    assert (tmp_path / "orders-state" / "commits").exists() and not (tmp_path / "orders-state" / "state").exists()
