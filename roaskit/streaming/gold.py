@@ -1,9 +1,9 @@
 """Keep the gold daily table current while order and campaign rows stream in.
 
 Orders: the latest row of each order is kept as the staging stream keeps it. The
-latest rows of a micro-batch's orders before and after it give what leaves and what
-enters each date, so a revision that invalidates an order removes its revenue and
-count from its old date. Campaign rows are additive: each micro-batch is totalled per date with
+latest rows of a micro-batch enter the totals of their dates, and of each order that
+was there before the older row leaves its own, so a revision that invalidates an order
+removes its revenue and count from its old date. Campaign rows are additive: each micro-batch is totalled per date with
 counts of non-null values, so an all-null total stays null.
 
 Each side keeps a snapshot of its per-date totals: a micro-batch adds its
@@ -26,12 +26,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roaskit import schemas
+from roaskit.functions.checks import is_valid_order
 from roaskit.functions.dates import parse_ymd, try_parse_ymd
+from roaskit.functions.ordering import latest_rank_key
 from roaskit.functions.ratios import safe_divide
-from roaskit.operators.history import replaced_sales, standing_sales
+from roaskit.operators.history import signed_totals, standing_sales
 from roaskit.session import persisted
 from roaskit.streaming.batches import newest_snapshot, per_trigger_options, write_once
-from roaskit.streaming.staging import raw_orders, record_latest
+from roaskit.streaming.staging import latest_orders, raw_orders, record_latest
 
 SALES_TOTALS = T.StructType([
     T.StructField("date_text", T.StringType()),
@@ -55,8 +57,7 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
     """Keep daily sales current from raw order rows landing in ``source_dir``.
 
     Each micro-batch adds its changes to the previous per-date snapshot and writes
-    the new snapshot once under its batch id. Previous rows are read from the order
-    rows written by earlier batches, narrowed to the changed orders.
+    the new snapshot once under its batch id.
     """
     root, orders = os.path.join(out_dir, "sales_totals"), os.path.join(out_dir, "orders")
     measures = SALES_TOTALS.fieldNames()[1:]
@@ -64,7 +65,7 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
     def sink(batch: DataFrame, batch_id: int) -> None:
         """Add this batch's changes to the previous snapshot and write it once."""
         session = batch.sparkSession
-        with persisted(replaced_sales(record_latest(batch, orders, batch_id), "before", "after")) as deltas:
+        with persisted(sales_changes(record_latest(batch, orders, batch_id), orders, batch_id)) as deltas:
             totals = newest_snapshot(session, root, SALES_TOTALS, before=batch_id).unionByName(deltas).groupBy(
                 "date_text").agg(*[F.sum(c).alias(c) for c in measures])
             write_once(totals, root, batch_id)
@@ -76,6 +77,23 @@ def start_sales_deltas(spark: SparkSession, source_dir: str, out_dir: str, check
     return writer.start()
 
 
+def sales_changes(arrived: DataFrame, orders_dir: str, batch_id: int) -> DataFrame:
+    """date_text, revenue, endless, orders: what a micro-batch with these latest rows changes.
+
+    All of its rows are added where they are. Only orders that earlier batches hold are
+    joined and sorted: the older of their two rows is taken out again.
+    """
+    values = [c for c in schemas.ORDER_COLUMNS if c != "order_id"]
+    rows = arrived.select(*values, F.lit(1).cast("long").alias("sign"))
+    if batch_id > 0:
+        known = latest_orders(arrived.sparkSession, orders_dir, batch_id - 1, among=arrived.select("order_id", F.struct(*values).alias("landed")))
+        stored, landed = (F.struct(latest_rank_key(*(f"{row}{c}" for c in ("transaction_date", "amount", "customer_email"))).alias("rank"),
+                                   *(F.col(f"{row}{c}") for c in values)) for row in ("", "landed."))
+        older = known.select(F.least(stored, landed).alias("older")).select(*(f"older.{c}" for c in values), F.lit(-1).cast("long").alias("sign"))
+        rows = rows.unionByName(older)
+    return rows.where(is_valid_order()).groupBy(F.col("transaction_date").alias("date_text")).agg(*signed_totals())
+
+
 def start_spend_deltas(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep daily marketing totals current from raw campaign rows landing in ``source_dir``.

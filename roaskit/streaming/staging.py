@@ -40,7 +40,8 @@ def start_latest_orders(spark: SparkSession, source_dir: str, out_dir: str, chec
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch and its staging changes once under its batch id."""
-        changes = record_latest(batch, out_dir, batch_id, compact_every)
+        arrived = record_latest(batch, out_dir, batch_id, compact_every)
+        changes = order_changes(latest_orders(batch.sparkSession, out_dir, batch_id - 1, among=arrived.select("order_id")), arrived)
         write_once(staging_changes(changes, _written_values), os.path.join(out_dir, "staging_changes"), batch_id)
 
     writer = raw_orders(spark, source_dir, files_per_batch).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -69,16 +70,12 @@ def raw_orders(spark: SparkSession, source_dir: str, files_per_batch: int | None
 
 
 def record_latest(batch: DataFrame, out_dir: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Write the latest rows of a micro-batch once, and a compacted snapshot when it is due.
-
-    Returns order_id and the latest raw row ``before`` and ``after`` the batch, for the orders in it.
-    """
+    """Write the latest rows of a micro-batch once, and a compacted snapshot when it is due; return the rows as written."""
     spark = batch.sparkSession
     write_once(dedup_latest(batch), os.path.join(out_dir, "latest"), batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact(spark, out_dir, batch_id)
-    arrived = newest_snapshot(spark, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS, before=batch_id + 1)
-    return order_changes(latest_orders(spark, out_dir, batch_id - 1, among=arrived.select("order_id")), arrived)
+    return newest_snapshot(spark, os.path.join(out_dir, "latest"), schemas.RAW_ORDER_FIELDS, before=batch_id + 1)
 
 
 def compact(spark: SparkSession, out_dir: str, upto_batch: int) -> None:
@@ -90,7 +87,8 @@ def latest_orders(spark: SparkSession, out_dir: str, upto_batch: int | None = No
     """The latest raw row per order as of ``upto_batch`` (default: now).
 
     Reads the newest compacted snapshot plus the batches written after it. With
-    ``among`` (order_id) only those orders are kept, before anything is sorted.
+    ``among`` (one row per order_id) only those orders are kept, before anything is
+    sorted, and its other columns are added.
     """
     before = None if upto_batch is None else upto_batch + 1
     snapshot = newest_path(spark, os.path.join(out_dir, "compacted"), before)
@@ -102,8 +100,8 @@ def latest_orders(spark: SparkSession, out_dir: str, upto_batch: int | None = No
     if snapshot:
         updates = updates.unionByName(spark.read.schema(schemas.RAW_ORDER_FIELDS).parquet(snapshot))
     if among is not None:
-        updates = updates.join(among.hint("shuffle_hash"), "order_id", "left_semi")
-    return dedup_latest(updates)
+        updates = updates.join(among.hint("shuffle_hash"), "order_id")
+    return dedup_latest(updates, columns=updates.columns)
 
 
 def staging_orders(spark: SparkSession, out_dir: str) -> DataFrame:

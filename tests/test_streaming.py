@@ -98,3 +98,21 @@ def test_the_sales_stream_keeps_no_orders_with_its_progress(deliver, tmp_path):
     deliver(("o1", 9.0, "2026-02-27"), ("o2", 2.0, "2026-03-01"))
     assert deliver.gold() == {date(2026, 3, 1): 7.0}
     assert (tmp_path / "orders-state" / "commits").exists() and not (tmp_path / "orders-state" / "state").exists()
+
+
+def test_sales_changes_join_only_orders_that_were_there_before(spark, tmp_path):
+    batches = [
+        [("o1", 5.0, "2026-03-01"), ("o2", 1.0, "2026-03-01"), ("o3", 2.0, "2026-03-01")],
+        [("o3", 4.0, "2026-03-02")],
+        # a newer row, an older one, an invalid one, a new order and an order of two earlier batches
+        [("o1", 6.0, "2026-03-02"), ("o2", 9.0, "2026-02-27"), ("o3", -1.0, "2026-03-03"), ("o4", 7.0, "2026-03-03")],
+    ]
+    found = []
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame([(i, "a@b.c", amount, day) for i, amount, day in rows], schemas.RAW_ORDER_FIELDS)
+        changes = gold.sales_changes(staging.record_latest(batch, str(tmp_path), number), str(tmp_path), number)
+        found.append({r.date_text: (float(r.revenue), r.orders) for r in changes.collect() if r.revenue or r.orders})
+        plan = changes._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("Join") == (number > 0)
+    assert found == [{"2026-03-01": (8.0, 3)}, {"2026-03-01": (-2.0, -1), "2026-03-02": (4.0, 1)},
+                     {"2026-03-01": (-5.0, -1), "2026-03-02": (2.0, 0), "2026-03-03": (7.0, 1)}]
